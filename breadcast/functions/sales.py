@@ -39,4 +39,4 @@ def uplift(sale: Column, category: Column, cfg: ForecastConfig = DEFAULT) -> Col
 
 def return_rate(delivered: Column, sold: Column) -> Column:
     """100 * (delivered - sold) / delivered, null when nothing was delivered."""
-    return F.when(delivered != 0, F.lit(100.0) * (delivered - sold) / delivered)
+    return F.when(delivered != 0, F.try_divide(F.lit(100.0) * (delivered - sold), delivered))

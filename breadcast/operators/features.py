@@ -196,3 +196,21 @@ def forecast_horizon(prepared: DataFrame) -> DataFrame:
 
 def last_delivery_dates(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy(*SERIES_KEY).agg(F.max("date").alias("last_delivery_date"))
+
+
+def scoring_frame(common: DataFrame, dictionaries: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Per series: its scoring row with both causal feature sets, coded, plus what the forecast needs.
+
+    Extra columns: ``delivery_point_text`` and ``product_text`` (the original key texts)
+    and ``last_delivery_date`` (the date of the series' latest history row).  Both
+    feature sets come from one windowed pass over the common frame.
+    """
+    w = _series_window()
+    both = gap_columns(quantity_columns(common, cfg, causal=True), cfg, causal=True)
+    rows = (
+        both.withColumn("last_delivery_date", F.lag("date", 1).over(w))
+        .where(F.col("scoring"))
+        .withColumn("delivery_point_text", F.col("delivery_point_id"))
+        .withColumn("product_text", F.col("product_id"))
+    )
+    return encode(rows, dictionaries, unseen_as_size=True)
