@@ -23,36 +23,9 @@ from breadcast.jobs.features import (
 from breadcast.jobs.inputs import PREPARED_SQL
 from breadcast.operators import folds as fold_ops
 from breadcast.operators import forecast as ops
+from breadcast.operators.forecast import assemble_forecast
 from breadcast.operators.features import scoring_frame
 
-STANDIN_COLUMNS = (
-    "delivery_point_id",
-    "product_id",
-    "quantity_predictions",
-    "gap",
-    "last_delivery_date",
-    "max_date",
-    "predicted_delivery_date",
-    "predicted_date_avoiding_holidays",
-)
-
-
-def assemble_forecast(scored: DataFrame, horizon: DataFrame, quantity: str, gap: str) -> DataFrame:
-    """Forecast rows from a scored scoring frame: rounded quantity and gap, dates, holiday shift.
-
-    ``scored`` holds one row per series with ``delivery_point_text``, ``product_text``,
-    ``last_delivery_date`` and the raw ``quantity`` and ``gap`` predictions.
-    """
-    rows = scored.select(
-        F.col("delivery_point_text").alias("delivery_point_id"),
-        F.col("product_text").alias("product_id"),
-        ops.whole(F.col(quantity)).alias("quantity_predictions"),
-        ops.whole(F.col(gap)).cast("int").alias("gap"),
-        "last_delivery_date",
-    ).crossJoin(F.broadcast(horizon.select("max_date")))
-    return ops.with_delivery_dates(rows).select(*STANDIN_COLUMNS)
-
-
 def standin(h: History) -> DataFrame:
     scored = scoring_frame(h.common(), h.dictionaries, h.cfg)
     return assemble_forecast(scored, h.horizon, "mean_sales_7day", "mean_num_days_20day")
