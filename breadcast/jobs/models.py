@@ -17,18 +17,28 @@ from breadcast.jobs.features import History, history
 from breadcast.operators import folds as fold_ops
 from breadcast.operators.features import gap_feature_names, quantity_feature_names, scoring_frame
 from breadcast.operators.forecast import FORECAST_COLUMNS
-from breadcast.operators.models import TreeParams, fit_squared_trees as fit_squared, fit_trees, fit_tweedie_trees as fit_tweedie
+from breadcast.operators.models import TreeParams, fit_squared_trees as fit_squared, fit_tweedie_trees as fit_tweedie
 from breadcast.plans.forecasting import forecast_end_to_end as run_forecast, model_forecast
-from breadcast.plans.training import Target, train_models as train
-from breadcast.session import cut_lineage, job_folder
+from breadcast.plans.training import ModelCache, Target, fit_target, train_models as train
+from breadcast.session import cut_lineage, fingerprint, job_folder, shared_folder
 from breadcast.sources import param_store as store_ops
-from breadcast.sources.tables import read_tuning_state
+from breadcast.sources.tables import CATALOG, DELIVERIES, RETURNS, read_tuning_state, table_path
 
 # Parameters of a single fit when none are stored.
 DEFAULT_PARAMS = TreeParams(max_depth=4, num_leaves=30, learning_rate=0.1, n_estimators=100, colsample_bytree=1.0)
 CUTOFF = "2021-01-01"
 
 
+def model_cache(spark: SparkSession) -> ModelCache:
+    """Fitted models shared by the jobs of one set of tables (keyed by the tables' content)."""
+    return ModelCache(spark, shared_folder(spark, "breadcast-model-cache"))
+
+
+def data_key(spark: SparkSession, tables_dir: str, h: History, variant: str) -> str:
+    paths = [table_path(tables_dir, t) for t in (DELIVERIES, RETURNS, CATALOG)]
+    return f"{fingerprint(spark, paths)}|{h.cfg}|{variant}"
+
+
 def _later_than_all(state: DataFrame) -> dt.datetime:
     latest = state.agg(F.max("searched_at")).first()[0]
     return (latest or dt.datetime(1970, 1, 1)) + dt.timedelta(days=1)
@@ -79,10 +89,13 @@ def fit_tweedie_trees(spark: SparkSession, tables_dir: str, params: TreeParams =
     return _scored_series(h, model, feats)
 
 
-def _targets(h: History) -> list[Target]:
+def _targets(spark: SparkSession, tables_dir: str, h: History) -> list[Target]:
+    key = data_key(spark, tables_dir, h, "features")
     return [
-        Target("sale", cut_lineage(h.quantity()), quantity_feature_names(h.cfg), "sale"),
-        Target("days_until_next_date", cut_lineage(h.gap()), gap_feature_names(h.cfg), "days_until_next_date"),
+        Target("sale", cut_lineage(h.quantity()), quantity_feature_names(h.cfg), "sale", key),
+        Target(
+            "days_until_next_date", cut_lineage(h.gap()), gap_feature_names(h.cfg), "days_until_next_date", key
+        ),
     ]
 
 
@@ -94,7 +107,8 @@ def _train(spark: SparkSession, tables_dir: str, now: dt.datetime | None, store_
     h = history(spark, tables_dir)
     store = store_ops.ParameterStore(spark, store_path) if store_path else None
     state = store.read() if store else read_tuning_state(spark, tables_dir)
-    result = train(spark, _targets(h), state, now or _default_now(state), store=store)
+    result = train(spark, _targets(spark, tables_dir, h), state, now or _default_now(state), store=store,
+                   cache=model_cache(spark))
     return h, result
 
 
@@ -121,19 +135,25 @@ def predict_next_delivery(
     return model_forecast(h, result.models).select(*FORECAST_COLUMNS)
 
 
-def _holdout_model(h: History, params: TreeParams, cutoff: str):
+def _causal_target(spark: SparkSession, tables_dir: str, h: History) -> Target:
     rows = cut_lineage(h.quantity(causal=True))
+    return Target("sale", rows, quantity_feature_names(h.cfg), "sale", data_key(spark, tables_dir, h, "causal"))
+
+
+def _holdout_model(spark: SparkSession, tables_dir: str, h: History, params: TreeParams, cutoff: str):
+    target = _causal_target(spark, tables_dir, h)
     start = F.to_date(F.lit(cutoff))
-    train_rows = rows.where(F.col("date") < start)
-    test_rows = rows.where(F.col("date") >= start)
-    model = fit_trees(train_rows, quantity_feature_names(h.cfg), "sale", params)
+    train_rows = target.table.where(F.col("date") < start)
+    test_rows = target.table.where(F.col("date") >= start)
+    model = fit_target(target, train_rows, f"before {cutoff}", params, 42, model_cache(spark))
     return model, train_rows, test_rows
 
 
 def holdout_error(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Quantity-model error from ``cutoff`` on, trained on the rows before it, with a mean baseline."""
     h = history(spark, tables_dir)
-    model, train_rows, test_rows = _holdout_model(h, _stored_or_default(spark, tables_dir, "sale"), cutoff)
+    params = _stored_or_default(spark, tables_dir, "sale")
+    model, train_rows, test_rows = _holdout_model(spark, tables_dir, h, params, cutoff)
     scored = model.predict(test_rows)
     mean_sale = train_rows.agg(F.avg("sale")).first()[0]
     baseline = scored.agg(F.avg(F.abs(F.col("sale") - F.lit(mean_sale))).alias("baseline_mae"))
@@ -143,7 +163,8 @@ def holdout_error(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) ->
 def model_returns_reduction(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The returns reduction of the trained quantity model on the hold-out period."""
     h = history(spark, tables_dir)
-    model, _, test_rows = _holdout_model(h, _stored_or_default(spark, tables_dir, "sale"), cutoff)
+    params = _stored_or_default(spark, tables_dir, "sale")
+    model, _, test_rows = _holdout_model(spark, tables_dir, h, params, cutoff)
     return fold_ops.returns_reduction(model.predict(test_rows), "prediction")
 
 
@@ -151,8 +172,9 @@ def monthly_backtest(spark: SparkSession, tables_dir: str, year: int = 2021, par
     """For each month of ``year``: train on everything before it, measure the error in it."""
     h = history(spark, tables_dir)
     params = _stored_or_default(spark, tables_dir, "sale")
-    rows = cut_lineage(h.quantity(causal=True))
-    feats = quantity_feature_names(h.cfg)
+    target = _causal_target(spark, tables_dir, h)
+    rows = target.table
+    cache = model_cache(spark)
     months = [
         r[0] for r in rows.where(F.year("date") == year).select(F.trunc("date", "month")).distinct().collect()
     ]
@@ -160,7 +182,7 @@ def monthly_backtest(spark: SparkSession, tables_dir: str, year: int = 2021, par
     def run(month):
         start = F.lit(month)
         end = F.add_months(start, 1)
-        model = fit_trees(rows.where(F.col("date") < start), feats, "sale", params)
+        model = fit_target(target, rows.where(F.col("date") < start), f"before {month}", params, 42, cache)
         test = model.predict(rows.where((F.col("date") >= start) & (F.col("date") < end)))
         r = test.agg(
             F.count(F.lit(1)), F.avg(F.abs(F.col("sale") - F.col("prediction"))),
@@ -223,4 +245,8 @@ FROM t LEFT JOIN best b USING (target)
 
 def forecast_end_to_end(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Every stage from raw tables to forecast and documents, written below a fresh run folder."""
-    return run_forecast(spark, tables_dir, job_folder(spark, "forecast"), now=now)
+    h = history(spark, tables_dir)
+    return run_forecast(
+        spark, tables_dir, job_folder(spark, "forecast"), now=now, cache=model_cache(spark),
+        data_key=data_key(spark, tables_dir, h, "features"),
+    )

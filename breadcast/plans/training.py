@@ -11,6 +11,7 @@ checkpointed once and shared by every fit.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import statistics
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breadcast.operators.folds import expanding_folds
-from breadcast.operators.models import BoostedTrees, TreeParams, fit_trees, mean_absolute_error
-from breadcast.session import cut_lineage
+from breadcast.operators.models import BoostedTrees, TreeParams, fit_trees, load_model, mean_absolute_error, save_model
+from breadcast.session import cut_lineage, path_exists, touch
 from breadcast.sources.param_store import (
     PARAMETER_SPACE,
     ParameterStore,
@@ -39,12 +40,47 @@ CV_SCHEMA = (
 
 @dataclass
 class Target:
-    """One model target: its feature table, model inputs and label."""
+    """One model target: its feature table, model inputs and label.
+
+    ``data_key`` identifies the table's content (for instance a fingerprint of the
+    source files); with it, fitted models are kept in a ``ModelCache`` and reused.
+    """
 
     name: str
     table: DataFrame
     feature_cols: list[str]
     label: str
+    data_key: str | None = None
+
+
+class ModelCache:
+    """Fitted models kept in a shared folder, keyed by what determines the fit."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def get_or_fit(self, key: str, fit) -> BoostedTrees:
+        path = f"{self.root}/{hashlib.sha1(key.encode()).hexdigest()}"
+        if path_exists(self.spark, f"{path}/_COMPLETE"):
+            return load_model(path)
+        model = fit()
+        save_model(model, path)
+        touch(self.spark, f"{path}/_COMPLETE")
+        return model
+
+
+def fit_target(
+    target: Target, rows: DataFrame, rows_key: str, params: TreeParams, seed: int, cache: ModelCache | None
+) -> BoostedTrees:
+    """Fits ``params`` on ``rows`` of ``target``, through the cache when the target has a data key."""
+    def fit():
+        return fit_trees(rows, target.feature_cols, target.label, params, seed)
+
+    if cache is None or target.data_key is None:
+        return fit()
+    key = f"{target.data_key}|{target.name}|{rows_key}|{sorted(params.as_row().items())}|{seed}"
+    return cache.get_or_fit(key, fit)
 
 
 @dataclass
@@ -68,6 +104,7 @@ def cross_validate(
     parallelism: int = 8,
     seed: int = 42,
     refit: dict | None = None,
+    cache: ModelCache | None = None,
 ) -> tuple[DataFrame, BoostedTrees | None]:
     """Scores every candidate on every expanding fold; optionally refits ``refit`` on all rows meanwhile.
 
@@ -79,9 +116,9 @@ def cross_validate(
         cand, k = task
         params = TreeParams.from_row(cand)
         if k is None:
-            return cand["candidate_id"], None, fit_trees(folded, target.feature_cols, target.label, params, seed)
+            return cand["candidate_id"], None, fit_target(target, folded, "all", params, seed, cache)
         train, test = _fold_split(folded, k)
-        model = fit_trees(train, target.feature_cols, target.label, params, seed)
+        model = fit_target(target, train, f"fold{k}of{splits}", params, seed, cache)
         return cand["candidate_id"], k, mean_absolute_error(model.predict(test), target.label)
 
     tasks = [(c, k) for c in candidates for k in range(splits)]
@@ -130,6 +167,7 @@ def train_models(
     max_age_days: int = 7,
     parallelism: int = 8,
     seed: int = 42,
+    cache: ModelCache | None = None,
 ) -> TrainingResult:
     """Per target: search the grid when the stored parameters are stale or missing, else reuse them.
 
@@ -148,17 +186,19 @@ def train_models(
     for target in targets:
         if due.get(target.name, True):
             candidates = parameter_candidates(space)
-            cv, _ = cross_validate(spark, target, candidates, parallelism=parallelism, seed=seed)
+            cv, _ = cross_validate(spark, target, candidates, parallelism=parallelism, seed=seed, cache=cache)
             best = winner(cv)
             if store is not None:
                 store.save(target.name, best, now)
             result.searched.append(target.name)
-            result.models[target.name] = fit_trees(
-                target.table, target.feature_cols, target.label, TreeParams.from_row(best), seed
+            result.models[target.name] = fit_target(
+                target, target.table, "all", TreeParams.from_row(best), seed, cache
             )
         else:
             cand = stored[target.name]
-            cv, model = cross_validate(spark, target, [cand], parallelism=parallelism, seed=seed, refit=cand)
+            cv, model = cross_validate(
+                spark, target, [cand], parallelism=parallelism, seed=seed, refit=cand, cache=cache
+            )
             result.models[target.name] = model
         tables.append(ranked(cv).withColumn("target", F.lit(target.name)))
     out = tables[0]
