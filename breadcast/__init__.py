@@ -1,0 +1 @@
+"""breadcast: replenishment forecasting for bakery deliveries on Apache Spark."""

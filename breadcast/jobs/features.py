@@ -27,12 +27,13 @@ class History:
     horizon: DataFrame
     cfg: ForecastConfig
 
-    _common: DataFrame | None = None
-
     def common(self) -> DataFrame:
-        if self._common is None:
-            self._common = cut_lineage(ops.common_features(self.prepared, self.horizon, self.holidays))
-        return self._common
+        """Prepared rows plus scoring rows with gaps and calendar.
+
+        Left lazy: the feature windows then share one exchange with the gap window,
+        whereas a checkpoint planned adaptively would lose the partitioning.
+        """
+        return ops.common_features(self.prepared, self.horizon, self.holidays)
 
     def quantity(self, causal: bool = False) -> DataFrame:
         return ops.quantity_features(self.common(), self.dictionaries, self.cfg, causal)

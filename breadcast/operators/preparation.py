@@ -123,3 +123,8 @@ def net_sales_cases(days: DataFrame) -> DataFrame:
     return F.broadcast(cases).join(counts, "net_sales_case", "left").select(
         "net_sales_case", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
     )
+
+
+def sort_series(df: DataFrame) -> DataFrame:
+    """Rows in series order (point, product, date) for output; operators themselves use windows."""
+    return df.orderBy(*DAY_KEY)

@@ -1,0 +1,2 @@
+"""Multi-stage plans: model training with the weekly parameter search, and the
+restartable end-to-end forecast."""
