@@ -45,7 +45,7 @@ class History:
 def history(spark: SparkSession, tables_dir: str, cfg: ForecastConfig = DEFAULT) -> History:
     prepared = cut_lineage(prepare_series(loaded_events(spark, tables_dir, cfg), cfg))
     holidays = cut_lineage(holidays_covering(prepared, "date", years_after=1))
-    dictionaries = cut_lineage(build_label_dictionaries(prepared))
+    dictionaries = build_label_dictionaries(prepared)
     return History(prepared, holidays, dictionaries, ops.forecast_horizon(prepared), cfg)
 
 

@@ -100,6 +100,11 @@ def approx_median_gap_by_product(spark: SparkSession, tables_dir: str) -> DataFr
     return ops.approx_median_gap_by_product(with_gaps(prepared_days(spark, tables_dir)))
 
 
+def sellout_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the share of delivery days of forecast series with no return at all."""
+    return ops.sellout_rate_by_product(prepared_days(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _RATE = "CASE WHEN sum(deliveries) <> 0 THEN 100.0 * (sum(deliveries) - sum(sale_without_increase)) / sum(deliveries) END"
@@ -212,3 +217,10 @@ SELECT category_description, CASE WHEN date IN (SELECT date FROM hol) THEN 1 ELS
        avg(sale_without_increase) AS mean_sold
 FROM p GROUP BY 1, 2
 """
+
+SELLOUT_RATE_BY_PRODUCT_SQL = f"""
+WITH {_P}
+SELECT product_id, count(*) AS delivery_days, count(CASE WHEN returns = 0 THEN 1 END) AS sellout_days,
+       100.0 * count(CASE WHEN returns = 0 THEN 1 END) / count(*) AS sellout_rate
+FROM p GROUP BY product_id
+"""

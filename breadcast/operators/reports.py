@@ -184,3 +184,16 @@ def approx_median_gap_by_product(days_with_gaps: DataFrame) -> DataFrame:
     gaps = days_with_gaps.where(F.col("days_until_next_date").isNotNull())
     q = approx_quantiles(gaps, "product_id", "days_until_next_date", (0.5,))
     return q.select("product_id", F.col("n").alias("gaps"), F.col("q")[0].cast("int").alias("median_gap"))
+
+
+def sellout_rate_by_product(days: DataFrame) -> DataFrame:
+    """Share of a product's delivery days on which nothing came back (a possible shortfall).
+
+    The counterpart of the return rate: the safety uplift trades returns against
+    days on which a shop may have run out.
+    """
+    sold_out = F.col("returns") == 0
+    return days.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("delivery_days"),
+        F.count(F.when(sold_out, 1)).alias("sellout_days"),
+    ).withColumn("sellout_rate", F.lit(100.0) * F.col("sellout_days") / F.col("delivery_days"))

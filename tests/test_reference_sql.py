@@ -53,6 +53,7 @@ JOBS = [
     (reports, "weekday_profile"),
     (reports, "seasonal_profile"),
     (reports, "holiday_effect"),
+    (reports, "sellout_rate_by_product"),
 ]
 
 
