@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import statistics
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from breadcast.operators.folds import expanding_folds
 from breadcast.operators.models import BoostedTrees, TreeParams, fit_trees, load_model, mean_absolute_error, save_model
-from breadcast.session import cut_lineage, path_exists, touch
+from breadcast.session import cut_lineage, path_exists, subfolders, touch
 from breadcast.sources.param_store import (
     PARAMETER_SPACE,
     ParameterStore,
@@ -54,19 +55,32 @@ class Target:
 
 
 class ModelCache:
-    """Fitted models kept in a shared folder, keyed by what determines the fit."""
+    """Fitted models kept in a shared folder, keyed by what determines the fit.
+
+    Every write goes to a new version folder, marked complete only after the
+    model is saved, so concurrent or interrupted writers never damage a version
+    another job reads; a version that fails to load is passed over.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _versions(self, base: str) -> list[str]:
+        found = [base] if path_exists(self.spark, f"{base}/_COMPLETE") else []
+        return found + [v for v in subfolders(self.spark, base) if path_exists(self.spark, f"{v}/_COMPLETE")]
+
     def get_or_fit(self, key: str, fit) -> BoostedTrees:
-        path = f"{self.root}/{hashlib.sha1(key.encode()).hexdigest()}"
-        if path_exists(self.spark, f"{path}/_COMPLETE"):
-            return load_model(path)
+        base = f"{self.root}/{hashlib.sha1(key.encode()).hexdigest()}"
+        for version in self._versions(base):
+            try:
+                return load_model(version)
+            except Exception:
+                continue
         model = fit()
-        save_model(model, path)
-        touch(self.spark, f"{path}/_COMPLETE")
+        version = f"{base}/v-{uuid.uuid4().hex}"
+        save_model(model, version)
+        touch(self.spark, f"{version}/_COMPLETE")
         return model
 
 

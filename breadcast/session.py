@@ -83,3 +83,11 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().toString()):
             digest.update(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}".encode())
     return digest.hexdigest()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly inside ``path`` (none when it does not exist)."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
