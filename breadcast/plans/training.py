@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from breadcast.operators.folds import expanding_folds
 from breadcast.operators.models import BoostedTrees, TreeParams, fit_trees, load_model, mean_absolute_error, save_model
-from breadcast.session import cut_lineage, path_exists, subfolders, touch
+from breadcast.session import cut_lineage, path_exists, read_text, subfolders, touch, write_text
 from breadcast.sources.param_store import (
     PARAMETER_SPACE,
     ParameterStore,
@@ -70,38 +70,104 @@ class ModelCache:
         found = [base] if path_exists(self.spark, f"{base}/_COMPLETE") else []
         return found + [v for v in subfolders(self.spark, base) if path_exists(self.spark, f"{v}/_COMPLETE")]
 
-    def get_or_fit(self, key: str, fit) -> BoostedTrees:
-        base = f"{self.root}/{hashlib.sha1(key.encode()).hexdigest()}"
+    def _base(self, key: str) -> str:
+        return f"{self.root}/{hashlib.sha1(key.encode()).hexdigest()}"
+
+    def _load(self, base: str) -> BoostedTrees | None:
         for version in self._versions(base):
             try:
                 return load_model(version)
             except Exception:
                 continue
-        model = fit()
+        return None
+
+    def _store(self, base: str, model: BoostedTrees) -> None:
         version = f"{base}/v-{uuid.uuid4().hex}"
         save_model(model, version)
         touch(self.spark, f"{version}/_COMPLETE")
+
+    def get_or_fit(self, key: str, fit) -> BoostedTrees:
+        base = self._base(key)
+        model = self._load(base)
+        if model is None:
+            model = fit()
+            self._store(base, model)
         return model
 
+    def ensure(self, key: str, fit) -> "BoostedTrees | DeferredModel":
+        """Makes sure the model is stored; loads it only when it is first used."""
+        base = self._base(key)
+        if self._versions(base):
+            return DeferredModel(lambda: self.get_or_fit(key, fit))
+        model = fit()
+        self._store(base, model)
+        return model
+
+    def value(self, key: str, compute) -> float:
+        """A number derived from a fit (such as a fold score), computed once."""
+        path = f"{self._base(key)}/value-{hashlib.sha1(key.encode()).hexdigest()[:8]}.txt"
+        stored = read_text(self.spark, path)
+        if stored is not None:
+            return float(stored)
+        result = float(compute())
+        write_text(self.spark, path, repr(result))
+        return result
+
+
+class DeferredModel:
+    """A stored model that is read from the cache the first time it predicts."""
+
+    def __init__(self, load):
+        self._load = load
+        self._model = None
+
+    def get(self) -> BoostedTrees:
+        if self._model is None:
+            self._model = self._load()
+        return self._model
+
+    def predict(self, *args, **kwargs):
+        return self.get().predict(*args, **kwargs)
+
+
+def _cache_key(target: Target, rows_key: str, params: TreeParams, seed: int) -> str:
+    return f"{target.data_key}|{target.name}|{rows_key}|{sorted(params.as_row().items())}|{seed}"
+
 
 def fit_target(
-    target: Target, rows: DataFrame, rows_key: str, params: TreeParams, seed: int, cache: ModelCache | None
-) -> BoostedTrees:
-    """Fits ``params`` on ``rows`` of ``target``, through the cache when the target has a data key."""
+    target: Target,
+    rows: DataFrame,
+    rows_key: str,
+    params: TreeParams,
+    seed: int,
+    cache: ModelCache | None,
+    deferred: bool = False,
+):
+    """Fits ``params`` on ``rows`` of ``target``, through the cache when the target has a data key.
+
+    With ``deferred`` a model already in the cache is only read when it first predicts.
+    """
     def fit():
         return fit_trees(rows, target.feature_cols, target.label, params, seed)
 
     if cache is None or target.data_key is None:
         return fit()
-    key = f"{target.data_key}|{target.name}|{rows_key}|{sorted(params.as_row().items())}|{seed}"
-    return cache.get_or_fit(key, fit)
+    key = _cache_key(target, rows_key, params, seed)
+    return cache.ensure(key, fit) if deferred else cache.get_or_fit(key, fit)
 
 
-@dataclass
-class TrainingResult:
-    cv: DataFrame
-    models: dict[str, BoostedTrees] = field(default_factory=dict)
-    searched: list[str] = field(default_factory=list)
+def fold_score(
+    target: Target, train: DataFrame, test: DataFrame, rows_key: str, params: TreeParams, seed: int,
+    cache: ModelCache | None,
+) -> float:
+    """MAE on ``test`` of the model fitted on ``train``; kept with the cached model."""
+    def score():
+        model = fit_target(target, train, rows_key, params, seed, cache)
+        return mean_absolute_error(model.predict(test), target.label)
+
+    if cache is None or target.data_key is None:
+        return score()
+    return cache.value(_cache_key(target, rows_key, params, seed) + "|mae", score)
 
 
 def _fold_split(folded: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
@@ -130,10 +196,9 @@ def cross_validate(
         cand, k = task
         params = TreeParams.from_row(cand)
         if k is None:
-            return cand["candidate_id"], None, fit_target(target, folded, "all", params, seed, cache)
+            return cand["candidate_id"], None, fit_target(target, folded, "all", params, seed, cache, deferred=True)
         train, test = _fold_split(folded, k)
-        model = fit_target(target, train, f"fold{k}of{splits}", params, seed, cache)
-        return cand["candidate_id"], k, mean_absolute_error(model.predict(test), target.label)
+        return cand["candidate_id"], k, fold_score(target, train, test, f"fold{k}of{splits}", params, seed, cache)
 
     tasks = [(c, k) for c in candidates for k in range(splits)]
     if refit is not None:

@@ -91,3 +91,24 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file (replacing it)."""
+    p, fs = _fs_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None when it does not exist."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
