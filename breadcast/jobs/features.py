@@ -116,7 +116,7 @@ def gap_scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.gap_scoring_rows(h.common(), h.dictionaries, h.cfg)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _YEARS = "SELECT range AS year FROM range((SELECT year(min(date)) FROM p), (SELECT year(max(date)) FROM p) + 2)"
 

@@ -83,7 +83,7 @@ def returns_reduction(spark: SparkSession, tables_dir: str, cutoff: str = "2021-
     return fold_ops.returns_reduction(_holdout_rows(history(spark, tables_dir), cutoff), "mean_sales_7day")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _LAST_N = """
 SELECT delivery_point_id, product_id, max(date) AS last_delivery_date,

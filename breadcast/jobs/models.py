@@ -196,7 +196,7 @@ def monthly_backtest(spark: SparkSession, tables_dir: str, year: int = 2021, par
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _GRID_SQL = """
 cs(colsample_bytree, i1) AS (VALUES (0.3, 0), (0.5, 1), (0.7, 2), (1.0, 3)),

@@ -105,7 +105,7 @@ def sellout_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sellout_rate_by_product(prepared_days(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _RATE = "CASE WHEN sum(deliveries) <> 0 THEN 100.0 * (sum(deliveries) - sum(sale_without_increase)) / sum(deliveries) END"
 _P = f"p AS ({PREPARED_DAYS_SQL})"

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB running it."""
+"""Every job with a expected-result SQL statement returns the same rows as DuckDB running it."""
 
 import pytest
 
@@ -59,7 +59,7 @@ JOBS = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_job_matches_reference_sql(spark, data_root, folder, module, name):
+def test_job_matches_expected_sql(spark, data_root, folder, module, name):
     tables = data_root / folder
     df = getattr(module, name)(spark, str(tables))
     expected = duck_rows(tables, getattr(module, name.upper() + "_SQL"), df.columns)
