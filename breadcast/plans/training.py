@@ -170,6 +170,13 @@ def fold_score(
     return cache.value(_cache_key(target, rows_key, params, seed) + "|mae", score)
 
 
+@dataclass
+class TrainingResult:
+    cv: DataFrame
+    models: dict = field(default_factory=dict)
+    searched: list[str] = field(default_factory=list)
+
+
 def _fold_split(folded: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     train = folded.where(F.col("test_fold").isNull() | (F.col("test_fold") < k))
     test = folded.where(F.col("test_fold") == k)
