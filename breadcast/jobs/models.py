@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breadcast.config import DEFAULT, ForecastConfig
 from breadcast.jobs.features import History, history
 from breadcast.operators import folds as fold_ops
 from breadcast.operators.features import gap_feature_names, quantity_feature_names, scoring_frame
@@ -34,9 +35,10 @@ def model_cache(spark: SparkSession) -> ModelCache:
     return ModelCache(spark, shared_folder(spark, "breadcast-model-cache"))
 
 
-def data_key(spark: SparkSession, tables_dir: str, h: History, variant: str) -> str:
+def data_key(spark: SparkSession, tables_dir: str, cfg: ForecastConfig, variant: str) -> str:
+    """Names the feature tables built from ``tables_dir``: the source files' content, the settings, the variant."""
     paths = [table_path(tables_dir, t) for t in (DELIVERIES, RETURNS, CATALOG)]
-    return f"{fingerprint(spark, paths)}|{h.cfg}|{variant}"
+    return f"{fingerprint(spark, paths)}|{cfg}|{variant}"
 
 
 def _later_than_all(state: DataFrame) -> dt.datetime:
@@ -90,7 +92,7 @@ def fit_tweedie_trees(spark: SparkSession, tables_dir: str, params: TreeParams =
 
 
 def _targets(spark: SparkSession, tables_dir: str, h: History) -> list[Target]:
-    key = data_key(spark, tables_dir, h, "features")
+    key = data_key(spark, tables_dir, h.cfg, "features")
     return [
         Target("sale", cut_lineage(h.quantity()), quantity_feature_names(h.cfg), "sale", key),
         Target(
@@ -137,7 +139,7 @@ def predict_next_delivery(
 
 def _causal_target(spark: SparkSession, tables_dir: str, h: History) -> Target:
     rows = cut_lineage(h.quantity(causal=True))
-    return Target("sale", rows, quantity_feature_names(h.cfg), "sale", data_key(spark, tables_dir, h, "causal"))
+    return Target("sale", rows, quantity_feature_names(h.cfg), "sale", data_key(spark, tables_dir, h.cfg, "causal"))
 
 
 def _holdout_model(spark: SparkSession, tables_dir: str, h: History, params: TreeParams, cutoff: str):
@@ -245,8 +247,7 @@ FROM t LEFT JOIN best b USING (target)
 
 def forecast_end_to_end(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Every stage from raw tables to forecast and documents, written below a fresh run folder."""
-    h = history(spark, tables_dir)
     return run_forecast(
         spark, tables_dir, job_folder(spark, "forecast"), now=now, cache=model_cache(spark),
-        data_key=data_key(spark, tables_dir, h, "features"),
+        data_key=data_key(spark, tables_dir, DEFAULT, "features"),
     )
