@@ -24,6 +24,7 @@ from breadcast.plans.training import ModelCache, Target, fit_target, train_model
 from breadcast.session import cut_lineage, fingerprint, job_folder, shared_folder
 from breadcast.sources import param_store as store_ops
 from breadcast.sources.tables import CATALOG, DELIVERIES, RETURNS, read_tuning_state, table_path
+from breadcast.operators.onerow import attach
 
 # Parameters of a single fit when none are stored.
 DEFAULT_PARAMS = TreeParams(max_depth=4, num_leaves=30, learning_rate=0.1, n_estimators=100, colsample_bytree=1.0)
@@ -159,7 +160,7 @@ def holdout_error(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) ->
     scored = model.predict(test_rows)
     mean_sale = train_rows.agg(F.avg("sale")).first()[0]
     baseline = scored.agg(F.avg(F.abs(F.col("sale") - F.lit(mean_sale))).alias("baseline_mae"))
-    return fold_ops.holdout_error(scored, "sale", "prediction").crossJoin(baseline)
+    return attach(fold_ops.holdout_error(scored, "sale", "prediction"), baseline)
 
 
 def model_returns_reduction(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from breadcast.functions.calendar import season
 from breadcast.operators.ordering import global_row_number
+from breadcast.operators.onerow import attach
 
 # Labelled columns, in the order the dictionaries are listed.
 ENCODED_COLUMNS = ("season", "product_id", "delivery_point_id")
@@ -61,7 +62,7 @@ def encode(df: DataFrame, dictionaries: DataFrame, columns=ENCODED_COLUMNS, unse
         code: Column = F.col("_code")
         if unseen_as_size:
             size = dictionaries.where(F.col("dictionary") == name).agg(F.count(F.lit(1)).cast("int").alias("_size"))
-            out = out.crossJoin(F.broadcast(size))
+            out = attach(out, size)
             code = F.coalesce(code, F.col("_size"))
         cols = [code.alias(name) if c == name else F.col(c) for c in df.columns]
         out = out.select(*cols)

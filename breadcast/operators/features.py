@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from breadcast.config import DEFAULT, SERIES_KEY, ForecastConfig
 from breadcast.functions.calendar import calendar_columns
 from breadcast.operators.dictionaries import encode
+from breadcast.operators.onerow import attach
 
 CALENDAR_COLUMNS = ("dayOfWeek", "month", "quarter", "season", "week_in_month", "holidays")
 
@@ -91,7 +92,7 @@ def with_calendar(df: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def with_scoring_rows(prepared: DataFrame, horizon: DataFrame) -> DataFrame:
     """Prepared rows plus one row per series dated ``next_day`` (``scoring`` = true), values null."""
-    series = prepared.select(*SERIES_KEY).distinct().crossJoin(F.broadcast(horizon.select("next_day")))
+    series = attach(prepared.select(*SERIES_KEY).distinct(), horizon.select("next_day"))
     nxt = series.select(
         *SERIES_KEY,
         F.col("next_day").alias("date"),
