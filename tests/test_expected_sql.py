@@ -2,7 +2,7 @@
 
 import pytest
 
-from breadcast.jobs import features, forecast, loading, preparation, reports
+from breadcast.jobs import features, forecast, loading, models, preparation, reports
 from conftest import duck_rows, rows_of
 
 JOBS = [
@@ -54,6 +54,8 @@ JOBS = [
     (reports, "seasonal_profile"),
     (reports, "holiday_effect"),
     (reports, "sellout_rate_by_product"),
+    (models, "load_best_params"),
+    (models, "needs_search"),
 ]
 
 
