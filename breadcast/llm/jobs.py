@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breadcast.llm import language_id, packing, piece_codec, token_files, toxicity
+from breadcast.llm import language_id, near_duplicates, packing, piece_codec, repeated_passages, token_files, toxicity
 from breadcast.llm.pieces import tokenizer_path
 from breadcast.session import job_folder
 
@@ -61,3 +61,14 @@ def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
     folder = job_folder(spark, "token-files")
     token_files.write_token_files(read_table(spark, tables, "documents"), folder, tokenizer_path("word_bpe_49k.json"))
     return token_files.read_token_files(spark, folder)
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Component of every document among those at least 85% alike in their three-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, tables, "documents"), n_words=3, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words or more that stand earlier."""
+    cut = repeated_passages.remove_repeated(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
