@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breadcast.llm import language_id, near_duplicates, packing, piece_codec, repeated_passages, token_files, toxicity
+from breadcast.llm import language_id, near_duplicates, packing, piece_codec, repeated_passages, similar_vectors, token_files, toxicity
 from breadcast.llm.pieces import tokenizer_path
 from breadcast.session import job_folder
 
@@ -72,3 +72,8 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the passages of 20 words or more that stand earlier."""
     cut = repeated_passages.remove_repeated(read_table(spark, tables, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and component of every embedding among those with a cosine of 0.95 or more."""
+    return similar_vectors.similar_vectors(read_table(spark, tables, "embeddings"))

@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     Repeated rows of one ``doc_id`` each get its result.
     """
     summary = cut_lineage(summaries(docs, n_words))
-    distinct = summary.where("set_id is not null").groupBy("set_id", "n_shingles")
+    distinct = summary.where("set_id is not null and doc_id is not null").groupBy("set_id", "n_shingles")
     firsts = cut_lineage(distinct.agg(F.min(F.struct("doc_id", "minwise")).alias("f")).select("f.doc_id", "f.minwise", "set_id", "n_shingles"))
     path = lambda t: F.xxhash64(F.lit(t), *[F.col("minwise")[t * DEPTH + k] for k in range(DEPTH)])
     rows = firsts.select(F.col("doc_id").alias("id"), F.explode(F.array(*[path(t) for t in range(TREES)])).alias("node"))
