@@ -2,17 +2,19 @@
 
 In each of ``TREES`` independent trees, documents branch ``DEPTH`` times by a minwise shingle, so two
 documents of similarity s stay together in one tree with probability s ** DEPTH; over all trees, more
-than 0.999 of the pairs at the threshold meet in some node.
+than 0.999 of the pairs at the threshold meet in some node.  Documents with the same shingles are one
+from the start.
 
-Only links that join something are looked for.  First every node's documents are compared with its
-first and last; then documents that are still apart from their node's first are compared with all
-others in the node that belong elsewhere.  Large groups of near copies thus cost a few comparisons
-for each document and yet no link between two groups is missed.  Documents with the same shingles are
-one from the start.  Every comparison that counts is made on the full sets.
+A node is compared exhaustively, on full sets, in blocks of at most ``BLOCK`` documents.  A large node
+of near copies has several blocks; which documents share one differs from tree to tree.  Documents that
+are then still apart from most of their node are compared with all of it.  Only links that hold a
+component together leave a task, so a large group of copies does not turn into all its pairs.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +25,7 @@ from breadcast.llm.words import grams, mix, word_hashes
 from breadcast.session import cut_lineage
 
 TREES, DEPTH = 10, 3
-#: Of the TREES * DEPTH minwise shingles, pairs that share fewer are not compared in full; at a similarity of 0.8 about one pair in 100,000 does.
-LEAST_SHARED = 14
+BLOCK = 256
 
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TEXTS_AT_ONCE = 512
@@ -100,23 +101,65 @@ def _sets(docs: DataFrame, n_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "id long, items binary")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs ``a, b`` those whose full sets are at least ``percent`` per cent alike."""
+def _alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of up to ``2 * BLOCK`` sets are at least ``percent`` per cent alike, as a matrix."""
+    sizes = np.array([len(s) for s in sets])
+    _, item, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sets)), sizes), uses[item] > 1
+    item, owner = (np.cumsum(uses > 1) - 1)[item[common]], owner[common]
+    order = np.argsort(item, kind="stable")
+    item, owner = item[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(item[-1]) + 1 if len(item) else 0, 8192):  # a strip of the sets' incidence matrix at a time
+        a, b = np.searchsorted(item, [low, low + 8192])
+        strip = np.zeros((len(sets), 8192), np.float32)
+        strip[owner[a:b], item[a:b] - low] = 1
+        shared += strip @ strip.T
+    return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+
+def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links enough to hold every component of the matrix together."""
+    unseen, links = np.ones(len(linked), bool), []
+    for start in range(len(linked)):
+        if unseen[start]:
+            unseen[start], waiting = False, [start]
+            while waiting:
+                here = waiting.pop()
+                new = np.flatnonzero(linked[here] & unseen)
+                unseen[new] = False
+                waiting += new.tolist()
+                links += [(here, other) for other in new.tolist()]
+    return links
+
+
+def _links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the documents under each ``key`` (``key, id``) whose sets are alike."""
 
     def compare(batches):
-        for batch in batches:
-            kept = []
-            for a, b in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
-                x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("left")), "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("items").alias("right")), "b")
-    # size alone rules out pairs whose smaller set is less than `percent` per cent of the larger
-    sized = both.where(100 * F.least(F.length("left"), F.length("right")) >= percent * F.greatest(F.length("left"), F.length("right")))
-    return sized.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, block in groupby(rows, key=lambda row: row[0]):
+            held = {row[1]: np.frombuffer(row[2], np.uint64) for row in block}
+            ids = list(held)
+            if links := _forest(_alike(list(held.values()), percent)):
+                yield pa.RecordBatch.from_arrays([pa.array([ids[k] for k in side]) for side in zip(*links)], ["a", "b"])
+
+    dealt = blocks.join(sets, "id").select("key", "id", "items").repartition("key").sortWithinPartitions("key")
+    return dealt.mapInArrow(compare, "a long, b long")
+
+
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``key, id``: in nodes of several blocks, each document outside the main component with every block."""
+    large = members.where("n_blocks > 1").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    large = cut_lineage(large)
+    main = large.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(F.max_by("component", "n").alias("main"))
+    outside = large.join(main, "node").where("component != main")
+    strays = outside.join(outside.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_parts")), "node")
+    strays = strays.withColumn("part", F.pmod(F.xxhash64("id"), "n_parts"))
+    asked = strays.select("node", "id", "part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
+    parts = strays.select("node", "n_parts").distinct()
+    others = large.join(parts, "node").select("node", "id", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"), "block")
+    return asked.unionByName(others).select(F.xxhash64("node", "block", "part").alias("key"), "id").distinct()
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
@@ -130,42 +173,26 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     summary = cut_lineage(summaries(docs, n_words))
     distinct = summary.where("set_id is not null and doc_id is not null").groupBy("set_id", "n_shingles")
     firsts = cut_lineage(distinct.agg(F.min(F.struct("doc_id", "minwise")).alias("f")).select("f.doc_id", "f.minwise", "set_id", "n_shingles"))
+
     path = lambda t: F.xxhash64(F.lit(t), *[F.col("minwise")[t * DEPTH + k] for k in range(DEPTH)])
     rows = firsts.select(F.col("doc_id").alias("id"), F.explode(F.array(*[path(t) for t in range(TREES)])).alias("node"))
-    nodes = rows.groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = cut_lineage(rows.join(nodes, "node"))
+    nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+    nodes = nodes.groupBy("n", "who").agg(F.min("node").alias("node"))  # trees often find the same few documents
+    n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    members = rows.join(nodes, "node").select("node", "id", n_blocks.alias("n_blocks"), F.pmod(F.xxhash64("node", "id"), n_blocks).cast("int").alias("block"))
+    members = cut_lineage(members)
 
-    pairs = members.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("id").alias("b")), F.struct(F.col("id").alias("a"), F.col("high").alias("b")))).alias("p"))
-    pairs = pairs.select("p.*").where("a < b").distinct()
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = cut_lineage(_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), n_words).dropDuplicates(["id"]))
-    links = cut_lineage(_confirmed(_promising(pairs, firsts), sets, percent))
+    links = cut_lineage(_links(members.select(F.xxhash64("node", "block").alias("key"), "id"), sets, percent))
     found = connected_components(links)
-
-    named = _named(members, found, "id", "component")
-    placed = cut_lineage(_named(named, found, "low", "low_component"))
-    apart = placed.where("component != low_component").select("node", F.col("id").alias("a"), F.col("component").alias("own"))
-    others = apart.join(placed.select("node", F.col("id").alias("b"), "component"), "node").where("own != component")
-    others = others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = cut_lineage(_confirmed(_promising(others, firsts), sets, percent))
+    more = cut_lineage(_links(_apart(members, found), sets, percent))
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 
-    joined = _named(firsts.withColumnRenamed("doc_id", "first_id"), found, "first_id", "component_id").select("set_id", "n_shingles", "component_id")
-    result = summary.select("doc_id", "n_shingles", "set_id").join(joined, ["set_id", "n_shingles"], "left")
+    named = firsts.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "set_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    )
+    result = summary.select("doc_id", "n_shingles", "set_id").join(named, ["set_id", "n_shingles"], "left")
     component = F.coalesce("component_id", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
-
-
-def _named(rows: DataFrame, components: DataFrame, by: str, name: str) -> DataFrame:
-    """Adds ``name``: the component of the id in column ``by``, itself where it has no link."""
-    known = components.select(F.col("id").alias(by), F.col("component").alias(name))
-    return rows.join(known, by, "left").withColumn(name, F.coalesce(name, by))
-
-
-def _promising(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Leaves out pairs that share too few minwise shingles to be near copies."""
-    side = lambda by, name: firsts.select(F.col("doc_id").alias(by), F.col("minwise").alias(name))
-    both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
-    shared = F.size(F.filter(F.zip_with("x", "y", lambda p, q: p == q), lambda same: same))
-    return both.where(shared >= LEAST_SHARED).select("a", "b")
