@@ -9,8 +9,9 @@ those before it for its matching statistics, spans that match at least a window
 segment is added to the automaton.
 
 Anchors that occur more than once are looked up in a bitset of at most ``MOST_BITS`` bits, which is
-broadcast.  A false hit there only shuffles a segment for nothing.  Windows of anchors that occur very
-often are dealt out by their whole content instead, so that no shard outgrows a task.
+broadcast.  A false hit there only shuffles a segment for nothing.  Anchors that occur more than
+``CROWDED`` times would make a shard outgrow its task: their windows are reduced to a hash each, and all
+but the first of equal ones are marked by an aggregation, which combines them before the shuffle.
 """
 
 from __future__ import annotations
@@ -170,12 +171,8 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
             anchor, owner, at, n, hashes, first = _anchors(part, window)
             hit = _has(repeated.value, anchor)
             anchor, owner, at, n = anchor[hit], owner[hit], at[hit], n[hit]
-            split = _has(crowded.value, anchor)
-            alone = np.repeat(at[split] - np.cumsum(n[split]) + n[split], n[split]) + np.arange(n[split].sum())
-            if len(alone):
-                owner = np.concatenate([owner[~split], np.repeat(owner[split], n[split])])
-                anchor = np.concatenate([anchor[~split], grams(hashes, window)[alone]])
-                at, n = np.concatenate([at[~split], alone]), np.concatenate([n[~split], np.ones(len(alone), np.int64)])
+            alone = ~_has(crowded.value, anchor)
+            anchor, owner, at, n = anchor[alone], owner[alone], at[alone], n[alone]
             short = hashes.astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -187,6 +184,17 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
                 ["anchor", "doc_id", "start", "words"],
             )
 
+    def single_windows(batches):
+        for ids, part in _batches(batches):
+            anchor, owner, at, n, hashes, first = _anchors(part, window)
+            hit = _has(repeated.value, anchor) & _has(crowded.value, anchor)
+            owner, at, n = np.repeat(owner[hit], n[hit]), at[hit], n[hit]
+            at = np.repeat(at - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams(hashes, window)[at].view(np.int64)), ids.take(pa.array(owner)), pa.array((at - first[owner]).astype(np.int64))],
+                ["words", "doc_id", "start"],
+            )
+
     def mark(batches):
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         done = []
@@ -201,6 +209,11 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     found = texts.mapInArrow(segments, "anchor long, doc_id long, start long, words binary")
     sharded = found.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     spans = sharded.mapInArrow(mark, "doc_id long, start long, end long")
+    if not counted.where(F.col("n") > CROWDED).isEmpty():
+        windows = cut_lineage(texts.mapInArrow(single_windows, "words long, doc_id long, start long").distinct())
+        first = windows.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+        later = windows.join(first, ["doc_id", "start"], "left_anti")
+        spans = spans.unionByName(later.select("doc_id", "start", (F.col("start") + window).alias("end")))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
