@@ -206,15 +206,20 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*done)], ["doc_id", "start", "end"])
 
-    found = texts.mapInArrow(segments, "anchor long, doc_id long, start long, words binary")
-    sharded = found.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    segmented = texts.mapInArrow(segments, "anchor long, doc_id long, start long, words binary")
+    sharded = segmented.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     spans = sharded.mapInArrow(mark, "doc_id long, start long, end long")
-    if not counted.where(F.col("n") > CROWDED).isEmpty():
-        windows = cut_lineage(texts.mapInArrow(single_windows, "words long, doc_id long, start long").distinct())
-        first = windows.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
-        later = windows.join(first, ["doc_id", "start"], "left_anti")
-        spans = spans.unionByName(later.select("doc_id", "start", (F.col("start") + window).alias("end")))
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    if counted.where(F.col("n") > CROWDED).isEmpty():
+        return found
+    windows = cut_lineage(texts.mapInArrow(single_windows, "words long, doc_id long, start long"))
+    first = windows.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    first = first.groupBy("doc_id").agg(F.collect_set("start").alias("first"))
+    starts = windows.groupBy("doc_id").agg(F.collect_set("start").alias("starts")).join(first, "doc_id", "left")
+    later = F.array_except("starts", F.coalesce("first", F.array().cast("array<long>")))
+    span = lambda start: F.struct(start.alias("start"), (start + window).alias("end"))
+    both = found.unionByName(starts.select("doc_id", F.transform(later, span).alias("spans")))
+    return both.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def remove_repeated(docs: DataFrame, window: int = 20) -> DataFrame:
