@@ -13,17 +13,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breadcast.config import DEFAULT, ForecastConfig
 from breadcast.jobs.features import History, history
 from breadcast.operators import folds as fold_ops
 from breadcast.operators.features import gap_feature_names, quantity_feature_names, scoring_frame
-from breadcast.operators.forecast import FORECAST_COLUMNS
-from breadcast.operators.models import TreeParams, fit_squared_trees as fit_squared, fit_tweedie_trees as fit_tweedie
+from breadcast.operators.forecast import FORECAST_COLUMNS, forecast_documents, write_forecast_documents
+from breadcast.operators.models import TreeParams, fit_trees, save_model
+from breadcast.operators.models import fit_squared_trees as fit_squared, fit_tweedie_trees as fit_tweedie
 from breadcast.plans.forecasting import forecast_end_to_end as run_forecast, model_forecast
-from breadcast.plans.training import ModelCache, Target, fit_target, train_models as train
-from breadcast.session import cut_lineage, fingerprint, job_folder, shared_folder
+from breadcast.plans.training import Target, train_models as train
+from breadcast.session import cut_lineage, job_folder
 from breadcast.sources import param_store as store_ops
-from breadcast.sources.tables import CATALOG, DELIVERIES, RETURNS, read_tuning_state, table_path
+from breadcast.sources.tables import read_tuning_state
 from breadcast.operators.onerow import attach
 
 # Parameters of a single fit when none are stored.
@@ -31,17 +31,6 @@ DEFAULT_PARAMS = TreeParams(max_depth=4, num_leaves=30, learning_rate=0.1, n_est
 CUTOFF = "2021-01-01"
 
 
-def model_cache(spark: SparkSession) -> ModelCache:
-    """Fitted models shared by the jobs of one set of tables (keyed by the tables' content)."""
-    return ModelCache(spark, shared_folder(spark, "breadcast-model-cache"))
-
-
-def data_key(spark: SparkSession, tables_dir: str, cfg: ForecastConfig, variant: str) -> str:
-    """Names the feature tables built from ``tables_dir``: the source files' content, the settings, the variant."""
-    paths = [table_path(tables_dir, t) for t in (DELIVERIES, RETURNS, CATALOG)]
-    return f"{fingerprint(spark, paths)}|{cfg}|{variant}"
-
-
 def _later_than_all(state: DataFrame) -> dt.datetime:
     latest = state.agg(F.max("searched_at")).first()[0]
     return (latest or dt.datetime(1970, 1, 1)) + dt.timedelta(days=1)
@@ -92,13 +81,10 @@ def fit_tweedie_trees(spark: SparkSession, tables_dir: str, params: TreeParams =
     return _scored_series(h, model, feats)
 
 
-def _targets(spark: SparkSession, tables_dir: str, h: History) -> list[Target]:
-    key = data_key(spark, tables_dir, h.cfg, "features")
+def _targets(h: History) -> list[Target]:
     return [
-        Target("sale", cut_lineage(h.quantity()), quantity_feature_names(h.cfg), "sale", key),
-        Target(
-            "days_until_next_date", cut_lineage(h.gap()), gap_feature_names(h.cfg), "days_until_next_date", key
-        ),
+        Target("sale", cut_lineage(h.quantity()), quantity_feature_names(h.cfg), "sale"),
+        Target("days_until_next_date", cut_lineage(h.gap()), gap_feature_names(h.cfg), "days_until_next_date"),
     ]
 
 
@@ -106,49 +92,59 @@ def _default_now(state: DataFrame) -> dt.datetime:
     return store_ops.latest_complete_search(state) or dt.datetime(2022, 1, 1)
 
 
-def _train(spark: SparkSession, tables_dir: str, now: dt.datetime | None, store_path: str | None):
-    h = history(spark, tables_dir)
-    store = store_ops.ParameterStore(spark, store_path) if store_path else None
-    state = store.read() if store else read_tuning_state(spark, tables_dir)
-    result = train(spark, _targets(spark, tables_dir, h), state, now or _default_now(state), store=store,
-                   cache=model_cache(spark))
-    return h, result
+def _train(spark: SparkSession, tables_dir: str, now: dt.datetime | None, store_path: str | None, validate: bool = True):
+    """Trains both models and keeps them, with the dictionaries and the parameter store, in a folder of this run."""
+    h, folder = history(spark, tables_dir), job_folder(spark, "training")
+    store = store_ops.ParameterStore(spark, store_path or f"{folder}/parameter_store")
+    if not store_path:
+        store.seed_from(read_tuning_state(spark, tables_dir))
+    state = store.read()
+    result = train(spark, _targets(h), state, now or _default_now(state), store=store, validate=validate)
+    h.dictionaries.write.parquet(f"{folder}/dictionaries")
+    for target, model in result.models.items():
+        save_model(model, f"{folder}/models/{target}")
+    return h, result, folder
 
 
 def train_models(
     spark: SparkSession, tables_dir: str, now: dt.datetime | None = None, store_path: str | None = None
 ) -> DataFrame:
     """Cross-validation results of both targets (search or reuse per target), winners refitted."""
-    _, result = _train(spark, tables_dir, now, store_path)
-    return result.cv
+    return _train(spark, tables_dir, now, store_path)[1].cv
 
 
 def refit_cached(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """With fresh stored parameters: fold MAEs of the stored candidate per target, then a refit."""
-    cv = train_models(spark, tables_dir, now)
-    return cv.select("target", "candidate_id", "split0_mae", "split1_mae", "split2_mae", "split3_mae",
-                     "mean_mae", "std_mae")
+    state = read_tuning_state(spark, tables_dir)
+    if not store_ops.needs_search(state, now or _default_now(state)).where("search").isEmpty():
+        raise ValueError("the stored parameters are too old to be reused at this moment")
+    return train_models(spark, tables_dir, now).select(
+        "target", "candidate_id", "split0_mae", "split1_mae", "split2_mae", "split3_mae", "mean_mae", "std_mae"
+    )
 
 
 def predict_next_delivery(
     spark: SparkSession, tables_dir: str, now: dt.datetime | None = None, store_path: str | None = None
 ) -> DataFrame:
-    """Next delivery quantity and date per series from the trained models."""
-    h, result = _train(spark, tables_dir, now, store_path)
-    return model_forecast(h, result.models).select(*FORECAST_COLUMNS)
+    """Next delivery quantity and date per series from the trained models; written as a table and as documents."""
+    h, result, folder = _train(spark, tables_dir, now, store_path, validate=False)
+    model_forecast(h, result.models).select(*FORECAST_COLUMNS).write.parquet(f"{folder}/forecast")
+    forecast = spark.read.parquet(f"{folder}/forecast")
+    write_forecast_documents(forecast_documents(forecast), f"{folder}/documents")
+    return forecast
 
 
-def _causal_target(spark: SparkSession, tables_dir: str, h: History) -> Target:
+def _causal_target(h: History) -> Target:
     rows = cut_lineage(h.quantity(causal=True))
-    return Target("sale", rows, quantity_feature_names(h.cfg), "sale", data_key(spark, tables_dir, h.cfg, "causal"))
+    return Target("sale", rows, quantity_feature_names(h.cfg), "sale")
 
 
-def _holdout_model(spark: SparkSession, tables_dir: str, h: History, params: TreeParams, cutoff: str):
-    target = _causal_target(spark, tables_dir, h)
+def _holdout_model(h: History, params: TreeParams, cutoff: str):
+    target = _causal_target(h)
     start = F.to_date(F.lit(cutoff))
     train_rows = target.table.where(F.col("date") < start)
     test_rows = target.table.where(F.col("date") >= start)
-    model = fit_target(target, train_rows, f"before {cutoff}", params, 42, model_cache(spark))
+    model = fit_trees(train_rows, target.feature_cols, target.label, params)
     return model, train_rows, test_rows
 
 
@@ -156,7 +152,7 @@ def holdout_error(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) ->
     """Quantity-model error from ``cutoff`` on, trained on the rows before it, with a mean baseline."""
     h = history(spark, tables_dir)
     params = _stored_or_default(spark, tables_dir, "sale")
-    model, train_rows, test_rows = _holdout_model(spark, tables_dir, h, params, cutoff)
+    model, train_rows, test_rows = _holdout_model(h, params, cutoff)
     scored = model.predict(test_rows)
     mean_sale = train_rows.agg(F.avg("sale")).first()[0]
     baseline = scored.agg(F.avg(F.abs(F.col("sale") - F.lit(mean_sale))).alias("baseline_mae"))
@@ -167,7 +163,7 @@ def model_returns_reduction(spark: SparkSession, tables_dir: str, cutoff: str =
     """The returns reduction of the trained quantity model on the hold-out period."""
     h = history(spark, tables_dir)
     params = _stored_or_default(spark, tables_dir, "sale")
-    model, _, test_rows = _holdout_model(spark, tables_dir, h, params, cutoff)
+    model, _, test_rows = _holdout_model(h, params, cutoff)
     return fold_ops.returns_reduction(model.predict(test_rows), "prediction")
 
 
@@ -175,9 +171,8 @@ def monthly_backtest(spark: SparkSession, tables_dir: str, year: int = 2021, par
     """For each month of ``year``: train on everything before it, measure the error in it."""
     h = history(spark, tables_dir)
     params = _stored_or_default(spark, tables_dir, "sale")
-    target = _causal_target(spark, tables_dir, h)
+    target = _causal_target(h)
     rows = target.table
-    cache = model_cache(spark)
     months = [
         r[0] for r in rows.where(F.year("date") == year).select(F.trunc("date", "month")).distinct().collect()
     ]
@@ -185,7 +180,7 @@ def monthly_backtest(spark: SparkSession, tables_dir: str, year: int = 2021, par
     def run(month):
         start = F.lit(month)
         end = F.add_months(start, 1)
-        model = fit_target(target, rows.where(F.col("date") < start), f"before {month}", params, 42, cache)
+        model = fit_trees(rows.where(F.col("date") < start), target.feature_cols, target.label, params)
         test = model.predict(rows.where((F.col("date") >= start) & (F.col("date") < end)))
         r = test.agg(
             F.count(F.lit(1)), F.avg(F.abs(F.col("sale") - F.col("prediction"))),
@@ -246,9 +241,11 @@ FROM t LEFT JOIN best b USING (target)
 """
 
 
-def forecast_end_to_end(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Every stage from raw tables to forecast and documents, written below a fresh run folder."""
-    return run_forecast(
-        spark, tables_dir, job_folder(spark, "forecast"), now=now, cache=model_cache(spark),
-        data_key=data_key(spark, tables_dir, DEFAULT, "features"),
-    )
+def forecast_end_to_end(
+    spark: SparkSession, tables_dir: str, now: dt.datetime | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Every stage from raw tables to forecast and documents, written below ``work_dir`` (by default a new folder).
+
+    A run that was stopped goes on where it was when its ``work_dir`` is passed again.
+    """
+    return run_forecast(spark, tables_dir, work_dir or job_folder(spark, "forecast"), now=now)

@@ -58,9 +58,9 @@ def product_reach_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.product_reach_by_month(daily_deliveries(loaded_events(spark, tables_dir)))
 
 
-def delivery_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active spells of every series, split at breaks of more than two weeks."""
-    return ops.delivery_spells(daily_deliveries(loaded_events(spark, tables_dir)))
+def delivery_spells(spark: SparkSession, tables_dir: str, gap_days: int = 14) -> DataFrame:
+    """Active spells of every series, split at breaks of more than ``gap_days``."""
+    return ops.delivery_spells(daily_deliveries(loaded_events(spark, tables_dir)), gap_days)
 
 
 def series_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ FROM p GROUP BY 1, 2
 
 SELLOUT_RATE_BY_PRODUCT_SQL = f"""
 WITH {_P}
-SELECT product_id, count(*) AS delivery_days, count(CASE WHEN returns = 0 THEN 1 END) AS sellout_days,
-       100.0 * count(CASE WHEN returns = 0 THEN 1 END) / count(*) AS sellout_rate
+SELECT product_id, count(*) AS delivery_days, count(CASE WHEN coalesce(raw_returns, 0) = 0 THEN 1 END) AS sellout_days,
+       100.0 * count(CASE WHEN coalesce(raw_returns, 0) = 0 THEN 1 END) / count(*) AS sellout_rate
 FROM p GROUP BY product_id
 """

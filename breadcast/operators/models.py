@@ -23,7 +23,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,31 +68,31 @@ def assemble(df: DataFrame, feature_cols: list[str], out: str = "features") -> D
 
 @dataclass
 class BoostedTrees:
-    """A fitted booster: predicts into ``prediction`` from the named feature columns."""
+    """A fitted booster: predicts into ``prediction`` from the named feature columns.
+
+    With ``log_base`` the trees add up to the logarithm of the prediction, starting there.
+    """
 
     feature_cols: list[str]
     params: TreeParams
-    gbt: object | None = None
-    trees: list | None = None
-    base: float = 0.0
-    power: float = 1.5
+    gbt: GBTRegressionModel
+    log_base: float | None = None
 
-    def predict(self, df: DataFrame, out: str = "prediction", checkpoint_every: int = 25) -> DataFrame:
-        cols = df.columns
+    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         data = assemble(df, self.feature_cols, "_features")
-        if self.gbt is not None:
-            scored = self.gbt.setFeaturesCol("_features").setPredictionCol(out).transform(data)
-            return scored.select(*cols, out)
-        data = data.withColumn("_score", F.lit(self.base))
-        for i, tree in enumerate(self.trees):
-            data = (
-                tree.setFeaturesCol("_features").setPredictionCol("_t").transform(data)
-                .withColumn("_score", F.col("_score") + F.lit(self.params.learning_rate) * F.col("_t"))
-                .drop("_t")
-            )
-            if (i + 1) % checkpoint_every == 0:
-                data = cut_lineage(data)
-        return data.select(*cols, F.exp("_score").alias(out))
+        scored = self.gbt.setFeaturesCol("_features").setPredictionCol(out).transform(data).select(*df.columns, out)
+        return scored if self.log_base is None else scored.withColumn(out, F.exp(F.lit(self.log_base) + F.col(out)))
+
+
+def ensemble(trees: list[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+    """One model that adds up the trees' predictions, each times ``weight``."""
+    sc = _active_session().sparkContext
+    jvm = sc._jvm.org.apache.spark.ml
+    java_trees = sc._gateway.new_array(jvm.regression.DecisionTreeRegressionModel, len(trees))
+    weights = sc._gateway.new_array(sc._jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        java_trees[i], weights[i] = tree._java_obj, float(weight)
+    return GBTRegressionModel(jvm.regression.GBTRegressionModel(jvm.util.Identifiable.randomUID("boosted"), java_trees, weights))
 
 
 def fit_squared_trees(train: DataFrame, feature_cols: list[str], label: str, params: TreeParams, seed: int = 42) -> BoostedTrees:
@@ -110,7 +110,7 @@ def fit_squared_trees(train: DataFrame, feature_cols: list[str], label: str, par
         seed=seed,
         cacheNodeIds=False,
     )
-    return BoostedTrees(list(feature_cols), params, gbt=gbt.fit(data))
+    return BoostedTrees(list(feature_cols), params, gbt.fit(data))
 
 
 def _feature_subset(n: int, share: float, rng: random.Random) -> list[int]:
@@ -143,7 +143,7 @@ def fit_tweedie_trees(
     base = math.log(mean) if mean and mean > 0 else math.log(1e-6)
     a, b = 1.0 - power, 2.0 - power
     cur = cut_lineage(data.withColumn("f", F.lit(base)))
-    trees = []
+    trees, old = [], None
     for i in range(int(params.n_estimators)):
         if losses is not None:
             losses.append(_tweedie_deviance(cur, a, b))
@@ -163,19 +163,16 @@ def fit_tweedie_trees(
             seed=seed + i,
         ).fit(step)
         trees.append(tree)
+        if old is not None:  # the fit has read `cur`, so it no longer depends on the round before
+            old.unpersist()
         nxt = tree.setFeaturesCol("sub").setPredictionCol("t").transform(step).select(
             "features", "y", (F.col("f") + F.lit(params.learning_rate) * F.col("t")).alias("f")
         )
         old = cur
-        if (i + 1) % checkpoint_every == 0:
-            cur = cut_lineage(nxt)
-        else:
-            cur = nxt.cache()
-            cur.count()
-        old.unpersist()
+        cur = cut_lineage(nxt) if (i + 1) % checkpoint_every == 0 else nxt.cache()
     if losses is not None:
         losses.append(_tweedie_deviance(cur, a, b))
-    return BoostedTrees(list(feature_cols), params, trees=trees, base=base, power=power)
+    return BoostedTrees(list(feature_cols), params, ensemble(trees, params.learning_rate), log_base=base)
 
 
 def _tweedie_deviance(df: DataFrame, a: float, b: float) -> float:
@@ -195,38 +192,20 @@ def mean_absolute_error(scored: DataFrame, label: str, prediction: str = "predic
 
 
 def save_model(model: BoostedTrees, path: str) -> None:
-    """Writes a fitted booster with Spark ML's model writers (one folder per tree for Tweedie)."""
+    """Writes a fitted booster; its description comes last, so a folder that has one is complete."""
     import json
 
-    spark = _active_session()
-    meta = {
-        "feature_cols": model.feature_cols,
-        "params": model.params.as_row(),
-        "base": model.base,
-        "power": model.power,
-        "kind": "gbt" if model.gbt is not None else "newton",
-        "trees": 0 if model.trees is None else len(model.trees),
-    }
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
-    if model.gbt is not None:
-        model.gbt.write().overwrite().save(f"{path}/gbt")
-    else:
-        for i, tree in enumerate(model.trees):
-            tree.write().overwrite().save(f"{path}/tree_{i:05d}")
+    meta = {"feature_cols": model.feature_cols, "params": model.params.as_row(), "log_base": model.log_base}
+    model.gbt.write().overwrite().save(f"{path}/gbt")
+    described = _active_session().createDataFrame([(json.dumps(meta),)], "meta string")
+    described.coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
 
 def load_model(path: str) -> BoostedTrees:
     import json
 
-    from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
-
-    spark = _active_session()
-    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    params = TreeParams(**meta["params"])
-    if meta["kind"] == "gbt":
-        return BoostedTrees(meta["feature_cols"], params, gbt=GBTRegressionModel.load(f"{path}/gbt"))
-    trees = [DecisionTreeRegressionModel.load(f"{path}/tree_{i:05d}") for i in range(meta["trees"])]
-    return BoostedTrees(meta["feature_cols"], params, trees=trees, base=meta["base"], power=meta["power"])
+    meta = json.loads(_active_session().read.text(f"{path}/meta").first()[0])
+    return BoostedTrees(meta["feature_cols"], TreeParams(**meta["params"]), GBTRegressionModel.load(f"{path}/gbt"), meta["log_base"])
 
 
 def _active_session():

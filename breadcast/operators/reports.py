@@ -192,7 +192,7 @@ def sellout_rate_by_product(days: DataFrame) -> DataFrame:
     The counterpart of the return rate: the safety uplift trades returns against
     days on which a shop may have run out.
     """
-    sold_out = F.col("returns") == 0
+    sold_out = F.coalesce("raw_returns", F.lit(0.0)) == 0
     return days.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("delivery_days"),
         F.count(F.when(sold_out, 1)).alias("sellout_days"),

@@ -24,7 +24,7 @@ from breadcast.operators.forecast import FORECAST_COLUMNS, forecast_documents
 from breadcast.operators.loading import load_events
 from breadcast.operators.preparation import prepare_series
 from breadcast.plans.forecasting import model_forecast
-from breadcast.plans.training import ModelCache, Target, TrainingResult, train_models
+from breadcast.plans.training import Target, TrainingResult, train_models
 from breadcast.session import cut_lineage
 from breadcast.sources.files import read_catalog_file, read_event_files
 
@@ -70,7 +70,6 @@ def train_model(
     engineered: dict,
     state: DataFrame,
     now: dt.datetime,
-    cache: ModelCache | None = None,
 ) -> TrainingResult:
     """Searches or reuses parameters per target and refits both models."""
     cfg = engineered["history"].cfg
@@ -81,7 +80,7 @@ def train_model(
             "days_until_next_date",
         ),
     ]
-    return train_models(spark, targets, state, now, max_age_days=cfg.max_param_age_days, cache=cache)
+    return train_models(spark, targets, state, now, max_age_days=cfg.max_param_age_days)
 
 
 def make_predictions(trained: TrainingResult, engineered: dict) -> dict[str, DataFrame]:

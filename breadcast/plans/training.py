@@ -11,18 +11,17 @@ checkpointed once and shared by every fit.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import statistics
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breadcast.operators.folds import expanding_folds
-from breadcast.operators.models import BoostedTrees, TreeParams, fit_trees, load_model, mean_absolute_error, save_model
-from breadcast.session import cut_lineage, path_exists, read_text, subfolders, touch, write_text
+from breadcast.operators.models import BoostedTrees, TreeParams, fit_trees, mean_absolute_error
+from breadcast.session import cut_lineage
 from breadcast.sources.param_store import (
     PARAMETER_SPACE,
     ParameterStore,
@@ -41,138 +40,23 @@ CV_SCHEMA = (
 
 @dataclass
 class Target:
-    """One model target: its feature table, model inputs and label.
-
-    ``data_key`` identifies the table's content (for instance a fingerprint of the
-    source files); with it, fitted models are kept in a ``ModelCache`` and reused.
-    """
+    """One model target: its feature table, model inputs and label."""
 
     name: str
     table: DataFrame
     feature_cols: list[str]
     label: str
-    data_key: str | None = None
-
-
-class ModelCache:
-    """Fitted models kept in a shared folder, keyed by what determines the fit.
-
-    Every write goes to a new version folder, marked complete only after the
-    model is saved, so concurrent or interrupted writers never damage a version
-    another job reads; a version that fails to load is passed over.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _versions(self, base: str) -> list[str]:
-        found = [base] if path_exists(self.spark, f"{base}/_COMPLETE") else []
-        return found + [v for v in subfolders(self.spark, base) if path_exists(self.spark, f"{v}/_COMPLETE")]
-
-    def _base(self, key: str) -> str:
-        return f"{self.root}/{hashlib.sha1(key.encode()).hexdigest()}"
-
-    def _load(self, base: str) -> BoostedTrees | None:
-        for version in self._versions(base):
-            try:
-                return load_model(version)
-            except Exception:
-                continue
-        return None
-
-    def _store(self, base: str, model: BoostedTrees) -> None:
-        version = f"{base}/v-{uuid.uuid4().hex}"
-        save_model(model, version)
-        touch(self.spark, f"{version}/_COMPLETE")
-
-    def get_or_fit(self, key: str, fit) -> BoostedTrees:
-        base = self._base(key)
-        model = self._load(base)
-        if model is None:
-            model = fit()
-            self._store(base, model)
-        return model
-
-    def ensure(self, key: str, fit) -> "BoostedTrees | DeferredModel":
-        """Makes sure the model is stored; loads it only when it is first used."""
-        base = self._base(key)
-        if self._versions(base):
-            return DeferredModel(lambda: self.get_or_fit(key, fit))
-        model = fit()
-        self._store(base, model)
-        return model
-
-    def value(self, key: str, compute) -> float:
-        """A number derived from a fit (such as a fold score), computed once."""
-        path = f"{self._base(key)}/value-{hashlib.sha1(key.encode()).hexdigest()[:8]}.txt"
-        stored = read_text(self.spark, path)
-        if stored is not None:
-            return float(stored)
-        result = float(compute())
-        write_text(self.spark, path, repr(result))
-        return result
-
-
-class DeferredModel:
-    """A stored model that is read from the cache the first time it predicts."""
 
-    def __init__(self, load):
-        self._load = load
-        self._model = None
 
-    def get(self) -> BoostedTrees:
-        if self._model is None:
-            self._model = self._load()
-        return self._model
-
-    def predict(self, *args, **kwargs):
-        return self.get().predict(*args, **kwargs)
-
-
-def _cache_key(target: Target, rows_key: str, params: TreeParams, seed: int) -> str:
-    return f"{target.data_key}|{target.name}|{rows_key}|{sorted(params.as_row().items())}|{seed}"
-
-
-def fit_target(
-    target: Target,
-    rows: DataFrame,
-    rows_key: str,
-    params: TreeParams,
-    seed: int,
-    cache: ModelCache | None,
-    deferred: bool = False,
-):
-    """Fits ``params`` on ``rows`` of ``target``, through the cache when the target has a data key.
-
-    With ``deferred`` a model already in the cache is only read when it first predicts.
-    """
-    def fit():
-        return fit_trees(rows, target.feature_cols, target.label, params, seed)
-
-    if cache is None or target.data_key is None:
-        return fit()
-    key = _cache_key(target, rows_key, params, seed)
-    return cache.ensure(key, fit) if deferred else cache.get_or_fit(key, fit)
-
-
-def fold_score(
-    target: Target, train: DataFrame, test: DataFrame, rows_key: str, params: TreeParams, seed: int,
-    cache: ModelCache | None,
-) -> float:
-    """MAE on ``test`` of the model fitted on ``train``; kept with the cached model."""
-    def score():
-        model = fit_target(target, train, rows_key, params, seed, cache)
-        return mean_absolute_error(model.predict(test), target.label)
-
-    if cache is None or target.data_key is None:
-        return score()
-    return cache.value(_cache_key(target, rows_key, params, seed) + "|mae", score)
+def fold_score(target: Target, train: DataFrame, test: DataFrame, params: TreeParams, seed: int) -> float:
+    """MAE on ``test`` of a model fitted on ``train``."""
+    model = fit_trees(train, target.feature_cols, target.label, params, seed)
+    return mean_absolute_error(model.predict(test), target.label)
 
 
 @dataclass
 class TrainingResult:
-    cv: DataFrame
+    cv: DataFrame | None
     models: dict = field(default_factory=dict)
     searched: list[str] = field(default_factory=list)
 
@@ -191,7 +75,6 @@ def cross_validate(
     parallelism: int = 8,
     seed: int = 42,
     refit: dict | None = None,
-    cache: ModelCache | None = None,
 ) -> tuple[DataFrame, BoostedTrees | None]:
     """Scores every candidate on every expanding fold; optionally refits ``refit`` on all rows meanwhile.
 
@@ -203,9 +86,9 @@ def cross_validate(
         cand, k = task
         params = TreeParams.from_row(cand)
         if k is None:
-            return cand["candidate_id"], None, fit_target(target, folded, "all", params, seed, cache, deferred=True)
+            return cand["candidate_id"], None, fit_trees(folded, target.feature_cols, target.label, params, seed)
         train, test = _fold_split(folded, k)
-        return cand["candidate_id"], k, fold_score(target, train, test, f"fold{k}of{splits}", params, seed, cache)
+        return cand["candidate_id"], k, fold_score(target, train, test, params, seed)
 
     tasks = [(c, k) for c in candidates for k in range(splits)]
     if refit is not None:
@@ -253,12 +136,13 @@ def train_models(
     max_age_days: int = 7,
     parallelism: int = 8,
     seed: int = 42,
-    cache: ModelCache | None = None,
+    validate: bool = True,
 ) -> TrainingResult:
     """Per target: search the grid when the stored parameters are stale or missing, else reuse them.
 
     A searched target's winner is appended to ``store`` with ``searched_at = now``; each
-    target's chosen parameters are refitted on all its rows.
+    target's chosen parameters are refitted on all its rows.  Without ``validate``, reused
+    parameters are not cross-validated again: only the final models are fitted.
     """
     grid = spark.createDataFrame(
         [tuple(c[k] for k in ("candidate_id", *PARAMETER_COLUMNS)) for c in parameter_candidates(space)],
@@ -272,23 +156,24 @@ def train_models(
     for target in targets:
         if due.get(target.name, True):
             candidates = parameter_candidates(space)
-            cv, _ = cross_validate(spark, target, candidates, parallelism=parallelism, seed=seed, cache=cache)
+            cv, _ = cross_validate(spark, target, candidates, parallelism=parallelism, seed=seed)
             best = winner(cv)
             if store is not None:
                 store.save(target.name, best, now)
             result.searched.append(target.name)
-            result.models[target.name] = fit_target(
-                target, target.table, "all", TreeParams.from_row(best), seed, cache
+            result.models[target.name] = fit_trees(
+                target.table, target.feature_cols, target.label, TreeParams.from_row(best), seed
             )
-        else:
+        elif validate:
             cand = stored[target.name]
-            cv, model = cross_validate(
-                spark, target, [cand], parallelism=parallelism, seed=seed, refit=cand, cache=cache
-            )
+            cv, model = cross_validate(spark, target, [cand], parallelism=parallelism, seed=seed, refit=cand)
             result.models[target.name] = model
+        else:
+            params = TreeParams.from_row(stored[target.name])
+            result.models[target.name] = fit_trees(target.table, target.feature_cols, target.label, params, seed)
+            continue
         tables.append(ranked(cv).withColumn("target", F.lit(target.name)))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    result.cv = out.select("target", *[c for c in out.columns if c != "target"])
+    if tables:
+        out = reduce(DataFrame.unionByName, tables)
+        result.cv = out.select("target", *[c for c in out.columns if c != "target"])
     return result

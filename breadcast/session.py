@@ -44,16 +44,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder below the configured checkpoint folder that outlives one application.
-
-    Falls back to the application's own checkpoint folder when none is configured.
-    """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    root = (configured or checkpoint_root(spark)).rstrip("/")
-    return f"{root}/{name}"
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -63,52 +53,3 @@ def _fs_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p))
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    p, fs = _fs_path(spark, path)
-    fs.create(p, True).close()
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Identifies the current content of input files by their paths, sizes and modification times."""
-    import hashlib
-
-    digest = hashlib.sha1()
-    for path in sorted(paths):
-        p, fs = _fs_path(spark, path)
-        if not fs.exists(p):
-            digest.update(f"{path}:missing".encode())
-            continue
-        for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().toString()):
-            digest.update(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}".encode())
-    return digest.hexdigest()
-
-
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the folders directly inside ``path`` (none when it does not exist)."""
-    p, fs = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small text file (replacing it)."""
-    p, fs = _fs_path(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None when it does not exist."""
-    p, fs = _fs_path(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()

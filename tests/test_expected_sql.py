@@ -3,7 +3,7 @@
 import pytest
 
 from breadcast.jobs import features, forecast, loading, models, preparation, reports
-from conftest import duck_rows, rows_of
+from table_rows import duck_rows, rows_of
 
 JOBS = [
     (loading, "load_events"),

@@ -125,26 +125,3 @@ def test_gap_model_finds_the_fixed_gap(learnable):
     )
     assert got.where(F.col("gap") != F.col("p")).count() == 0
     assert scored.count() == 60
-
-
-def test_model_cache_fits_once(spark, learnable, tmp_path):
-    from breadcast.plans.training import DeferredModel, ModelCache
-
-    train, test = _holdout(learnable.quantity(causal=True))
-    calls = []
-
-    def fit():
-        calls.append(1)
-        return fit_squared_trees(train, quantity_feature_names(), "sale", TreeParams(n_estimators=3))
-
-    cache = ModelCache(spark, str(tmp_path / "cache"))
-    first = cache.get_or_fit("k", fit)
-    again = cache.get_or_fit("k", fit)
-    deferred = cache.ensure("k", fit)
-    assert len(calls) == 1 and isinstance(deferred, DeferredModel)
-    p1 = sorted(r[0] for r in first.predict(test).select("prediction").collect())
-    p2 = sorted(r[0] for r in again.predict(test).select("prediction").collect())
-    p3 = sorted(r[0] for r in deferred.predict(test).select("prediction").collect())
-    assert p1 == pytest.approx(p2) and p1 == pytest.approx(p3)
-    assert cache.value("k|mae", lambda: 1.5) == 1.5
-    assert cache.value("k|mae", lambda: 9.0) == 1.5
