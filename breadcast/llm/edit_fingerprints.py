@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 COORDINATES = 128
 BLOCK = 256
 _STEPS, _RUN = 2 * BLOCK, 4
-_BLOCKS_AT_ONCE = 8192
+_BLOCKS_AT_ONCE = 4096
 
 _random = np.random.default_rng(20)
 _COINS = _random.integers(0, 2, (_STEPS + _RUN, 256)).astype(np.int64)
@@ -84,9 +84,9 @@ def fingerprints(texts: list[str]) -> list[str]:
 @F.pandas_udf(T.StringType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """Column function: the fingerprint of each whole text, null counting as empty."""
-    values, found = texts.fillna("").tolist(), []
-    for at in range(0, len(values), 1000):
-        found += fingerprints(values[at : at + 1000])
+    found = []
+    for at in range(0, len(texts), 200):  # a few at a time, for the memory of the arrays behind them
+        found += fingerprints(texts.iloc[at : at + 200].fillna("").tolist())
     return pd.Series(found, dtype=object)
 
 

@@ -14,13 +14,15 @@ follow it exactly when the pair, encoded by itself, stays this pair.  This gives
 from __future__ import annotations
 
 import re
+from array import array
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 _MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -44,7 +46,7 @@ class PieceCodec:
         for value, i in self.byte_ids.items():
             self.bytes[i] = bytes([value])
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # ids as little-endian 32-bit integers
 
     def merged(self, text: str) -> list[str]:
         """``text`` by the merge rule itself: join the best-scored neighbours until none join."""
@@ -89,31 +91,36 @@ class PieceCodec:
                 piece = table[end]
                 found.append(piece)
                 end -= len(piece)
-            self.words[word] = [i for piece in reversed(found) for i in self.piece_ids(piece)]
+            self.words[word] = array("i", [i for piece in reversed(found) for i in self.piece_ids(piece)]).tobytes()
             before = word
 
     def piece_ids(self, piece: str) -> list[int]:
         known = self.ids.get(piece)
         return [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.marked_words(text) for text in texts]
         new = {word for words in split for word in words if word not in self.words}
         if new and len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words.clear()
             new = {word for words in split for word in words}
         self.learn(new)
-        return [[i for word in words for i in self.words[word]] for words in split]
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     @staticmethod
     def marked_words(text: str) -> list[str]:
         return _MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else []
 
     def decode(self, ids: list[int]) -> str:
-        text = b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace")
+        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if text[:1] == " " else text
 
 
+def _id_lists(encoded: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(ids) // 4 for ids in encoded], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+
+
 _codecs: dict[int, PieceCodec] = {}
 
 
@@ -135,7 +142,7 @@ def _with_column(df: DataFrame, source: str, target: str, kind: str, model_file:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                values = pa.array(convert(codec, part.column(source).to_pylist()), pa.list_(pa.int32()) if kind != "string" else pa.string())
+                values = convert(codec, part.column(source).to_pylist())
                 columns = {name: part.column(name) for name in part.schema.names} | {target: values}
                 yield pa.RecordBatch.from_pydict({name: columns[name] for name in schema.names})
 
@@ -147,9 +154,9 @@ def encode_texts(df: DataFrame, model_file: str, text_col: str = "text", ids_col
 
     A null or empty text has no ids.
     """
-    return _with_column(df, text_col, ids_col, "array<int>", model_file, lambda codec, texts: codec.encode([t or "" for t in texts]))
+    return _with_column(df, text_col, ids_col, "array<int>", model_file, lambda codec, texts: _id_lists(codec.encode([t or "" for t in texts])))
 
 
 def decode_ids(df: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Adds ``text_col`` (replacing a column of that name): the text that the ids stand for; null ids give ''."""
-    return _with_column(df, ids_col, text_col, "string", model_file, lambda codec, rows: [codec.decode(r or []) for r in rows])
+    return _with_column(df, ids_col, text_col, "string", model_file, lambda codec, rows: pa.array([codec.decode(r or []) for r in rows], pa.string()))
