@@ -14,7 +14,7 @@ follow it exactly when the pair, encoded by itself, stays this pair.  This gives
 from __future__ import annotations
 
 import re
-from array import array
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +41,11 @@ class PieceCodec:
         self.ids = {piece: i for i, piece in enumerate(pieces) if i not in special}
         self.scores = {piece: scores[i] for piece, i in self.ids.items()}
         self.byte_ids = {int(pieces[i][3:5], 16): i for i in special if processor.is_byte(i)}
-        self.longest = max(map(len, self.ids))
+        self.ends = {piece[k:] for piece in self.ids for k in range(len(piece))}
         self.bytes = [b"" if i in special else piece.replace(MARK, " ").encode() for i, piece in enumerate(pieces)]
         for value, i in self.byte_ids.items():
             self.bytes[i] = bytes([value])
+        self.piece_bytes = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}  # ids as little-endian 32-bit integers
 
@@ -62,41 +63,47 @@ class PieceCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def follows(self, last: str, piece: str) -> bool:
-        key = (last, piece)
-        known = self.pairs.get(key)
-        if known is None:
-            if len(self.pairs) >= REMEMBERED_WORDS:
-                self.pairs.clear()
-            known = self.pairs[key] = self.merged(last + piece) == ([last, piece] if last else [piece])
+        """Whether ``piece`` may follow ``last``: the two, encoded together, stay as they are."""
+        if len(self.pairs) >= REMEMBERED_WORDS:
+            self.pairs.clear()
+        known = self.pairs[last, piece] = self.merged(last + piece) == ([last, piece] if last else [piece])
         return known
 
     def learn(self, words: set[str]) -> None:
-        """Encodes new words in sorted order, reusing the forward table over each shared prefix."""
+        """Encodes new words in sorted order, reusing the forward table over each shared prefix.
+
+        Exactly one piece ends each prefix, so the search for it may go from short to long and stops
+        where no piece of the model ends in these characters.
+        """
+        ids, ends, known_pair, follows, ids_of = self.ids, self.ends, self.pairs.get, self.follows, self.ids_of
         table, before = [""], ""
         for word in sorted(words):
-            shared = 0
-            for a, b in zip(word, before):
-                if a != b:
-                    break
-                shared += 1
+            shared = len(commonprefix((before, word)))
             del table[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                start, piece = end - 1, word[end - 1]
+                while True:
+                    if piece in ids or start == end - 1:
+                        fits = known_pair((table[start], piece))
+                        if fits or fits is None and follows(table[start], piece):
+                            break
+                    start -= 1
                     piece = word[start:end]
-                    if (piece in self.ids or start == end - 1) and self.follows(table[start], piece):
-                        table.append(piece)
-                        break
+                    if start < 0 or piece not in ends:
+                        raise ValueError(f"no piece ends {word[:end]!r}")
+                table.append(piece)
             end, found = len(word), []
             while end:
                 piece = table[end]
-                found.append(piece)
+                found.append(ids_of(piece))
                 end -= len(piece)
-            self.words[word] = array("i", [i for piece in reversed(found) for i in self.piece_ids(piece)]).tobytes()
+            found.reverse()
+            self.words[word] = b"".join(found)
             before = word
 
-    def piece_ids(self, piece: str) -> list[int]:
-        known = self.ids.get(piece)
-        return [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
+    def ids_of(self, piece: str) -> bytes:
+        """The id of a piece, or those of the bytes of a character that the model lacks."""
+        return self.piece_bytes.get(piece) or b"".join(self.byte_ids[b].to_bytes(4, "little") for b in piece.encode())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.marked_words(text) for text in texts]
