@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from breadcast.session import cut_lineage
+
 # (month, day) of the fixed holidays that move to a substitute day when on a Sunday.
 FIXED_WITH_SUBSTITUTE = ((1, 1), (1, 2), (2, 15), (2, 16), (5, 1), (5, 2), (11, 11))
 # (month, day) of the fixed holidays without a substitute day.
@@ -86,7 +88,7 @@ def holidays_covering(dates: DataFrame, date_col: str = "date", years_after: int
     years = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence(F.col("lo"), F.col("hi") + years_after)).alias("year")
     )
-    return holidays_for_years(years)
+    return holidays_for_years(cut_lineage(years))  # read by each rule, found once
 
 
 def next_open_day(calendar: DataFrame) -> DataFrame:

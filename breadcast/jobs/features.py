@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from breadcast.config import DEFAULT, ForecastConfig
 from breadcast.functions.calendar import calendar_columns
-from breadcast.functions.holidays import holidays_covering
+from breadcast.functions.holidays import holiday_calendar as holidays_of, holidays_covering
 from breadcast.jobs.inputs import PREPARED_SQL, loaded_events
 from breadcast.operators import features as ops
-from breadcast.operators.dictionaries import decode, label_dictionaries as build_label_dictionaries
+from breadcast.operators.dictionaries import label_dictionaries as build_label_dictionaries
 from breadcast.operators.preparation import prepare_series
-from breadcast.session import cut_lineage
+from breadcast.session import cut_lineage, job_folder, stored
 
 
 @dataclass
@@ -49,10 +49,18 @@ def history(spark: SparkSession, tables_dir: str, cfg: ForecastConfig = DEFAULT)
     return History(prepared, holidays, dictionaries, ops.forecast_horizon(prepared), cfg)
 
 
-def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holidays from the first prepared year through the year after the last."""
-    prepared = prepare_series(loaded_events(spark, tables_dir))
-    return holidays_covering(prepared, "date", years_after=1)
+def holiday_calendar(
+    spark: SparkSession, tables_dir: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
+    """Holidays of the given years; by default from the first prepared year through the year after the last."""
+    if first_year is None or last_year is None:
+        year = F.year("date")
+        found = prepare_series(loaded_events(spark, tables_dir)).agg(F.min(year), F.max(year) + 1).first()
+        if found[0] is None:  # nothing prepared: no years
+            found = (1, 0)
+        first_year = found[0] if first_year is None else first_year
+        last_year = found[1] if last_year is None else last_year
+    return holidays_of(spark, first_year, last_year)
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +81,11 @@ def label_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quantity feature table."""
-    return history(spark, tables_dir).quantity()
+    """The quantity feature table; a new job folder receives it with the gap features and the dictionaries."""
+    h, folder = history(spark, tables_dir), job_folder(spark, "features")
+    stored(h.dictionaries, f"{folder}/dictionaries")
+    stored(h.gap(), f"{folder}/gap")
+    return stored(h.quantity(), f"{folder}/quantity")
 
 
 def gap_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,9 +110,7 @@ def forecast_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_delivery_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest date of every kept series, with original ID texts."""
-    h = history(spark, tables_dir)
-    last = h.quantity().groupBy("delivery_point_id", "product_id").agg(F.max("date").alias("last_delivery_date"))
-    return decode(last, h.dictionaries)
+    return ops.last_delivery_dates(prepare_series(loaded_events(spark, tables_dir)))
 
 
 def quantity_scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from breadcast.operators import folds as fold_ops
 from breadcast.operators import forecast as ops
 from breadcast.operators.forecast import assemble_forecast
 from breadcast.operators.features import scoring_frame
+from breadcast.session import job_folder, stored
 
 def standin(h: History) -> DataFrame:
     scored = scoring_frame(h.common(), h.dictionaries, h.cfg)
@@ -42,8 +43,11 @@ def overdue_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stand-in forecast as one JSON document per delivery point."""
-    return ops.forecast_documents(standin(history(spark, tables_dir)))
+    """The stand-in forecast as one JSON document per delivery point; a new job folder receives them as text files."""
+    folder = job_folder(spark, "documents")
+    documents = stored(ops.forecast_documents(standin(history(spark, tables_dir))), f"{folder}/table")
+    ops.write_forecast_documents(documents, f"{folder}/text")
+    return documents
 
 
 def expanding_folds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,20 @@ from breadcast.jobs.inputs import CATALOG_CODES_SQL, EVENT_DAY_SQL, EVENTS_SQL,
 from breadcast.operators import loading as ops
 from breadcast.operators.ordering import running_max_before
 from breadcast.functions.calendar import event_day
+from breadcast.session import job_folder, stored
 from breadcast.sources.tables import read_catalog, read_deliveries, read_events
 
 
 def load_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Event rows that pass the loading rules, with product name and category."""
-    return ops.load_events(read_events(spark, tables_dir), read_catalog(spark, tables_dir))
+    """Event rows that pass the loading rules, with product name and category.
+
+    A new job folder receives them as ``events``, the rejected rows with their reason as
+    ``quarantine`` and the catalog codes rejected as repeated as ``repeated_codes``.
+    """
+    events, catalog, folder = read_events(spark, tables_dir), read_catalog(spark, tables_dir), job_folder(spark, "load")
+    stored(ops.quarantined_events(events, catalog), f"{folder}/quarantine")
+    stored(ops.catalog_duplicates(catalog), f"{folder}/repeated_codes")
+    return stored(ops.load_events(events, catalog), f"{folder}/events")
 
 
 LOAD_EVENTS_SQL = LOADED_EVENTS_SQL

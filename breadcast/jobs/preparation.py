@@ -13,6 +13,7 @@ from breadcast.jobs.inputs import (
     prepared_days,
 )
 from breadcast.operators import preparation as ops
+from breadcast.session import job_folder, stored
 
 
 def daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +63,8 @@ FROM ({DAILY_DELIVERIES_BASE_SQL}) d GROUP BY delivery_point_id, product_id
 
 
 def prepare_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The prepared table: daily totals of frequent series with net sales and uplift."""
-    return ops.prepare_series(loaded_events(spark, tables_dir))
+    """The prepared table: daily totals of frequent series with net sales and uplift; written to a new job folder."""
+    return stored(ops.prepare_series(loaded_events(spark, tables_dir)), f"{job_folder(spark, 'prepare')}/prepared")
 
 
 PREPARE_SERIES_SQL = PREPARED_SQL

@@ -10,6 +10,9 @@ the planner broadcasts it by its measured size.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,18 +31,6 @@ REASONS = (
     "kept",
 )
 
-LOADED_COLUMNS = (
-    "source",
-    "customer_id",
-    "delivery_point_id",
-    "date",
-    "product_id",
-    "quantity",
-    "product_name",
-    "category_description",
-    "loaded_at",
-)
-
 
 def catalog_by_code(catalog: DataFrame) -> DataFrame:
     """One row per catalog code: how often it is listed and, when listed once, its name and category."""
@@ -75,14 +66,27 @@ def judge_events(events: DataFrame, catalog: DataFrame, cfg: ForecastConfig = DE
     return joined.withColumn("reason", load_verdict(cfg)).drop("procut_code")
 
 
+def forecast_products(catalog: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Catalog codes whose events are loaded: listed once, complete and in a forecast category."""
+    return (
+        catalog_by_code(catalog)
+        .where((F.col("listings") == 1) & F.col("product_name").isNotNull())
+        .where(F.col("category_description").isin(*cfg.categories))
+        .drop("listings")
+    )
+
+
 def load_events(events: DataFrame, catalog: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Event rows that pass every rule, with product name and category attached.
 
     ``date`` becomes the calendar day; IDs stay as untrimmed text; repeated rows stay.
+    The rules stand here as filters that reach the scan and an inner join, so rows
+    that break one are dropped before any is joined; ``judge_events`` names the rule.
     """
+    complete = reduce(and_, (F.col(c).isNotNull() for c in EVENT_COLUMNS))
+    dated = events.where(complete).withColumn("day", event_day("date")).where(F.col("day").isNotNull())
     return (
-        judge_events(events, catalog, cfg)
-        .where(F.col("reason") == "kept")
+        dated.join(forecast_products(catalog, cfg), F.col("product_id") == F.col("procut_code"))
         .select(
             "source",
             "customer_id",

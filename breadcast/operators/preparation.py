@@ -1,11 +1,10 @@
 """Daily series: delivered and returned totals per point, product and day, and net sales.
 
-Plan shape: both event sides are summed per (point, product, day) with
-map-side partial aggregation, so the shuffle carries at most one row per key
-and map task.  Delivery and return totals hash-partition on the same key, so
-matching them is a co-partitioned join.  The frequency rule counts days per
-series with a window partitioned by the series key, and the feature windows
-downstream reuse that partitioning.
+Plan shape: deliveries and returns are summed in one aggregation per (point,
+product, day) with map-side partial sums, so the shuffle carries at most one
+row per key and map task and no join is needed to match them.  The frequency
+rule counts days per series with a window partitioned by the series key, and
+the feature windows downstream reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -69,6 +68,17 @@ def series_counts(loaded: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame
     )
 
 
+def day_totals(loaded: DataFrame) -> DataFrame:
+    """Delivered and returned totals of every series and day, from one pass over both sources."""
+    is_delivery = F.col("source") == "delivery"
+    return loaded.groupBy(*DAY_KEY).agg(
+        F.sum(F.when(is_delivery, F.col("quantity"))).alias("deliveries"),
+        F.count(F.when(is_delivery, 1)).alias("delivery_rows"),
+        F.sum(F.when(~is_delivery, F.col("quantity"))).alias("raw_returns"),
+        F.max("category_description").alias("category_description"),
+    )
+
+
 def series_days(loaded: DataFrame, cfg: ForecastConfig = DEFAULT, frequent_only: bool = True) -> DataFrame:
     """Every delivery day of the series with its same-day return total and net sales.
 
@@ -76,9 +86,7 @@ def series_days(loaded: DataFrame, cfg: ForecastConfig = DEFAULT, frequent_only:
     (the uncleaned same-day return total, null when none).  With ``frequent_only``
     only series with more than ``cfg.min_series_days`` delivery days remain.
     """
-    deliveries = daily_deliveries(loaded).drop("event_rows")
-    returns = daily_returns(loaded).select(*DAY_KEY, F.col("returns").alias("raw_returns"))
-    days = deliveries.join(returns, DAY_KEY, "left")
+    days = day_totals(loaded).where(F.col("delivery_rows") > 0).drop("delivery_rows")
     if frequent_only:
         per_series = F.count(F.lit(1)).over(Window.partitionBy(*SERIES_KEY))
         days = days.withColumn("_days", per_series).where(F.col("_days") > cfg.min_series_days).drop("_days")

@@ -1,30 +1,27 @@
 """Streaming jobs that keep daily tables current as event rows arrive.
 
 Event files land in a folder in arrival order.  Each job reads them with
-Structured Streaming, applies the loading rules against the (static)
-catalog, and keeps running totals in Spark's state store with
-``outputMode("update")`` - no watermark, because late rows must still change
-the total of their own day.  The state holds one row per key (series day,
-category day, ...), which grows with the keys, not with the rows.
-
-Each micro-batch's changed rows are written by ``foreachBatch`` to an
-upsert log, one folder per batch id; a replayed batch after a restart
-rewrites its own folder, so nothing is lost or counted twice.  The current
-table is the latest row of every key across the log.
+Structured Streaming and, for every micro-batch, applies the loading rules
+against the catalog, sums the batch per key and writes these partial totals to
+a folder named by the batch id.  A replayed batch after a restart rewrites its
+own folder, so nothing is lost or counted twice.  Reading the table adds the
+partial totals up.  The stream itself keeps no state, so late rows of any age
+still count towards their own day and memory does not grow with the keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from breadcast.config import DEFAULT, ForecastConfig
 from breadcast.functions.sales import clean_returns, net_sale, uplift
 from breadcast.operators.loading import load_events
-from breadcast.operators.preparation import PREPARED_COLUMNS
+from breadcast.operators.preparation import PREPARED_COLUMNS, day_totals
 from breadcast.sources.tables import EVENT_SCHEMA
 
 DAY_KEY = ["delivery_point_id", "product_id", "date"]
@@ -38,20 +35,24 @@ def event_stream(spark: SparkSession, landing_dir: str, source: str, files_per_b
     return reader.parquet(landing_dir).withColumn("source", F.lit(source))
 
 
-class UpsertLog:
-    """A table kept as a log of per-batch changed rows; the latest row per key is current."""
+# How partial values of one key are put together; all others are added up.
+MERGED_BY = {"category_description": F.max, "loaded_at": F.min}
+
+
+class TotalsLog:
+    """A table kept as the partial totals of every batch, put together per key when read."""
 
     def __init__(self, path: str, key: list[str]):
         self.path = path.rstrip("/")
         self.key = key
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+    def write_batch(self, totals: DataFrame, batch_id: int) -> None:
+        totals.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        latest = Window.partitionBy(*self.key).orderBy(F.col("batch_id").desc())
-        return log.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+        log = spark.read.parquet(self.path).drop("batch_id")
+        values = [c for c in log.columns if c not in self.key]
+        return log.groupBy(*self.key).agg(*[MERGED_BY.get(c, F.sum)(c).alias(c) for c in values])
 
 
 @dataclass
@@ -59,7 +60,7 @@ class StreamJob:
     """A started streaming query and the table it maintains."""
 
     query: StreamingQuery
-    table: UpsertLog
+    table: TotalsLog
 
     def run_available(self) -> None:
         self.query.processAllAvailable()
@@ -68,11 +69,13 @@ class StreamJob:
         self.query.stop()
 
 
-def start_upserts(totals: DataFrame, table: UpsertLog, checkpoint_dir: str, name: str) -> StreamJob:
+def start_upserts(
+    events: DataFrame, totals: Callable[[DataFrame], DataFrame], table: TotalsLog, checkpoint_dir: str, name: str
+) -> StreamJob:
+    """Starts adding the ``totals`` of every arriving batch of ``events`` to ``table``."""
     query = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(table.write_batch)
+        events.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, batch_id: table.write_batch(totals(batch), batch_id))
         .queryName(name)
         .start()
     )
@@ -84,7 +87,7 @@ def _loaded(events: DataFrame, catalog: DataFrame, cfg: ForecastConfig) -> DataF
 
 
 def daily_delivery_totals(deliveries: DataFrame, catalog: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Running delivered total and row count per point, product and day."""
+    """Delivered total and row count per point, product and day."""
     return (
         _loaded(deliveries, catalog, cfg)
         .groupBy(*DAY_KEY)
@@ -93,22 +96,12 @@ def daily_delivery_totals(deliveries: DataFrame, catalog: DataFrame, cfg: Foreca
 
 
 def daily_series_totals(events: DataFrame, catalog: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Running delivery and return totals per series day, from both event streams."""
-    is_delivery = F.col("source") == "delivery"
-    return (
-        _loaded(events, catalog, cfg)
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.sum(F.when(is_delivery, F.col("quantity"))).alias("deliveries"),
-            F.count(F.when(is_delivery, 1)).alias("delivery_rows"),
-            F.sum(F.when(~is_delivery, F.col("quantity"))).alias("raw_returns"),
-            F.max("category_description").alias("category_description"),
-        )
-    )
+    """Delivery and return totals per series day, from both event streams."""
+    return day_totals(_loaded(events, catalog, cfg))
 
 
 def daily_series_view(totals: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """The daily series table from the running totals: days with a delivery, net sales computed."""
+    """The daily series table from the totals: days with a delivery, net sales computed."""
     days = totals.where(F.col("delivery_rows") > 0)
     returns = clean_returns(F.col("raw_returns"), cfg)
     sold = net_sale(F.col("deliveries"), returns)
@@ -122,7 +115,7 @@ def daily_series_view(totals: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataF
 
 
 def category_day_totals(events: DataFrame, catalog: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Running delivered and returned totals per category and day."""
+    """Delivered and returned totals per category and day."""
     is_delivery = F.col("source") == "delivery"
     return (
         _loaded(events, catalog, cfg)
@@ -144,7 +137,7 @@ def category_day_view(totals: DataFrame) -> DataFrame:
 
 
 def weekly_point_totals(deliveries: DataFrame, catalog: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Running delivered totals per product, Monday-to-Sunday week of the delivery day, and point.
+    """Delivered totals per product, Monday-to-Sunday week of the delivery day, and point.
 
     Keeping the point in the key lets the weekly view count distinct points exactly.
     """

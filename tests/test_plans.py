@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from breadcast.jobs import features, forecast, loading, preparation, reports
+from breadcast.jobs import features, forecast, inputs, loading, reports
 
 JOBS = [
-    (preparation, "prepare_series"),
-    (features, "build_features"),
+    (inputs, "prepared_days"),
+    (features, "causal_quantity_features"),
     (features, "gap_features"),
     (forecast, "standin_forecast"),
     (reports, "return_rate_by_location"),
@@ -35,6 +35,16 @@ def test_report_scans_only_needed_columns(spark, data_root):
 
 
 def test_series_windows_are_partitioned(spark, data_root):
-    plan = _plan(features.build_features(spark, str(data_root / "sf0.001")))
+    plan = _plan(features.history(spark, str(data_root / "sf0.001")).quantity())
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert windows and all(w.strip() for w in windows)
+
+
+def test_incomplete_rows_are_dropped_at_the_scan(spark, data_root):
+    plan = _plan(inputs.loaded_events(spark, str(data_root / "sf0.001")))
+    assert plan.count("PushedFilters: [IsNotNull(customer_id), IsNotNull(delivery_point_id), IsNotNull(date)") == 2
+
+
+def test_returns_match_deliveries_without_a_join(spark, data_root):
+    plan = inputs.prepared_days(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bJoin ", plan)) <= 2  # only the catalog, at most once for each source
