@@ -152,8 +152,19 @@ def train_models(
     due = {r["target"]: r["search"] for r in needs_search(state, now, max_age_days).collect()}
     stored = {r["target"]: r.asDict() for r in load_best_params(state, now, grid).collect()}
     result = TrainingResult(cv=None)
+    if not validate:
+        reused = [t for t in targets if not due.get(t.name, True)]
+
+        def refit(target: Target) -> BoostedTrees:
+            params = TreeParams.from_row(stored[target.name])
+            return fit_trees(target.table, target.feature_cols, target.label, params, seed)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            result.models.update(zip([t.name for t in reused], pool.map(refit, reused)))
     tables = []
     for target in targets:
+        if target.name in result.models:
+            continue
         if due.get(target.name, True):
             candidates = parameter_candidates(space)
             cv, _ = cross_validate(spark, target, candidates, parallelism=parallelism, seed=seed)
@@ -164,14 +175,10 @@ def train_models(
             result.models[target.name] = fit_trees(
                 target.table, target.feature_cols, target.label, TreeParams.from_row(best), seed
             )
-        elif validate:
+        else:
             cand = stored[target.name]
             cv, model = cross_validate(spark, target, [cand], parallelism=parallelism, seed=seed, refit=cand)
             result.models[target.name] = model
-        else:
-            params = TreeParams.from_row(stored[target.name])
-            result.models[target.name] = fit_trees(target.table, target.feature_cols, target.label, params, seed)
-            continue
         tables.append(ranked(cv).withColumn("target", F.lit(target.name)))
     if tables:
         out = reduce(DataFrame.unionByName, tables)
