@@ -1,14 +1,16 @@
 """Near-duplicate embeddings by NN-descent: a neighbour graph refined through neighbours of neighbours.
 
-The first lists come from ``TREES`` random partitions of the space.  Each refinement then brings every
+The first lists come from random partitions of the space, so many that two vectors at the linking
+threshold share a cell with a chance of ``MEETING_CHANCE``, however large the table.  Each refinement then brings every
 vector's neighbours, in both directions, together at that vector, compares them with each other and
 keeps the nearest ``NEIGHBOURS`` of each.  A list in which every neighbour is a near duplicate is
 saturated: its vector may have many more.  It is enlarged by a link to the smallest near duplicate
 met in each comparison, which ties a dense cluster together, and the cluster's links are then counted
 exactly, block against block.
 
-Recall is audited on ``AUDITED`` vectors against all others; while too many links are missed, more
-random partitions and refinements are added.  No comparison holds more than ``BLOCK`` vectors, so a
+Recall is audited on one vector of each of ``AUDITED`` components against all others, so a pair weighs
+as much as a large cluster.  While too many links are missed, more random partitions and refinements
+are added; a result that still misses too many is an error.  No comparison holds more than ``BLOCK`` vectors, so a
 cluster of any size is spread over tasks.
 """
 
@@ -24,9 +26,12 @@ from pyspark.sql import functions as F
 from breadcast.llm.components import connected_components
 from breadcast.session import cut_lineage
 
-TREES, NEIGHBOURS, REFINEMENTS = 12, 6, 2
+LEAST_TREES, NEIGHBOURS, REFINEMENTS = 12, 6, 2
+MEETING_CHANCE = 0.9999
 BLOCK, LEAF = 512, 64
 AUDITED, LEAST_RECALL, MOST_ROUNDS = 1000, 0.99, 6
+#: The audit leaves out links so close to the threshold that rounding decides on them.
+ROUNDING = 1e-9
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -43,21 +48,28 @@ def usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(good).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
 
 
-def _codes(vectors: DataFrame, round_: int, count: int) -> DataFrame:
-    """``key, id, vector``: each vector under the cell it lies in, in each of the random partitions."""
+def _partitions(count: int, least: float) -> tuple[int, int]:
+    """How many random partitions ``count`` vectors need, and by how many planes each is cut."""
     bits = min(60, max(1, math.ceil(math.log2(max(2, count / LEAF)))))
+    together = (1 - math.acos(max(-1.0, min(1.0, least))) / math.pi) ** bits
+    apart = min(max(1 - together, 1e-9), 1 - 1e-9)
+    return max(LEAST_TREES, math.ceil(math.log(1 - MEETING_CHANCE) / math.log(apart))), bits
+
+
+def _codes(vectors: DataFrame, round_: int, trees: int, bits: int) -> DataFrame:
+    """``key, id, vector``: each vector under the cell it lies in, in each of the random partitions."""
 
     def place(batches):
         for batch in batches:
             sizes = np.diff(batch.column("vector").offsets.to_numpy())
-            keys = np.empty((batch.num_rows, TREES), np.int64)
+            keys = np.empty((batch.num_rows, trees), np.int64)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
                 unit = _matrix(batch.column("vector").take(pa.array(rows)))
-                planes = np.random.default_rng([round_, int(size)]).normal(size=(size, TREES * bits))
-                sides = (unit @ planes > 0).reshape(len(rows), TREES, bits)
+                planes = np.random.default_rng([round_, int(size)]).normal(size=(size, trees * bits))
+                sides = (unit @ planes > 0).reshape(len(rows), trees, bits)
                 keys[rows] = sides @ (1 << np.arange(bits, dtype=np.int64))
-            lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * TREES, keys.ravel())
+            lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * trees, keys.ravel())
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), lists], ["id", "vector", "cells"])
 
     placed = vectors.mapInArrow(place, f"id long, vector {vectors.schema['vector'].dataType.simpleString()}, cells array<long>")
@@ -130,10 +142,11 @@ def _refined(graph: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
 
 
 def _recall(vectors: DataFrame, components: DataFrame, least: float) -> float:
-    """Share of the audited vectors' true links that lie inside a component."""
+    """Mean share of an audited vector's true links that lie inside its component, each component weighing alike."""
     known = vectors.join(components, "id", "left").select("id", "vector", F.coalesce("component", "id").alias("component"))
-    sample = known.orderBy(F.xxhash64("id")).limit(AUDITED).toArrow()
-    audited = vectors.sparkSession.sparkContext.broadcast(sample)
+    one_each = known.groupBy("component").agg(F.min_by("id", F.xxhash64("id")).alias("id"))
+    chosen = one_each.orderBy(F.xxhash64("id")).limit(AUDITED).select("id")
+    audited = vectors.sparkSession.sparkContext.broadcast(known.join(F.broadcast(chosen), "id").toArrow())
 
     def count(batches):
         asked = audited.value.combine_chunks()
@@ -142,17 +155,17 @@ def _recall(vectors: DataFrame, components: DataFrame, least: float) -> float:
         ids, own = asked.column("id").to_numpy(), asked.column("component").to_numpy()
         for batch in batches:
             there = np.diff(batch.column("vector").offsets.to_numpy())
-            true = kept = 0
             for size in np.intersect1d(sizes, there):
                 a, b = np.flatnonzero(sizes == size), np.flatnonzero(there == size)
-                linked = _matrix(lists.take(pa.array(a))) @ _matrix(batch.column("vector").take(pa.array(b))).T >= least
+                near = _matrix(lists.take(pa.array(a))) @ _matrix(batch.column("vector").take(pa.array(b))).T
+                linked = near >= least + ROUNDING
                 linked &= ids[a][:, None] != batch.column("id").to_numpy()[b]
-                true += int(linked.sum())
-                kept += int((linked & (own[a][:, None] == batch.column("component").to_numpy()[b])).sum())
-            yield pa.RecordBatch.from_pylist([{"true": true, "kept": kept}])
+                kept = linked & (own[a][:, None] == batch.column("component").to_numpy()[b])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(linked.sum(axis=1)), pa.array(kept.sum(axis=1))], ["id", "n", "kept"])
 
-    row = known.mapInArrow(count, "true long, kept long").agg(F.sum("true"), F.sum("kept")).first()
-    return row[1] / row[0] if row[0] else 1.0
+    links = known.mapInArrow(count, "id long, n long, kept long").groupBy("id").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"))
+    recall = links.where("n > 0").agg(F.avg(F.col("kept") / F.col("n"))).first()[0]
+    return 1.0 if recall is None else recall
 
 
 def _link_counts(members: DataFrame, least: float) -> DataFrame:
@@ -180,11 +193,13 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     Vectors are linked from a cosine of ``least`` on; a component is named by its smallest ``vec_id``,
     the one that is kept.  Vectors that are null or zero or hold null or non-finite components, and
     vectors of different lengths, are not linked.  Repeated rows of one ``vec_id`` count as one.
+    Raises ``RuntimeError`` if the audit still finds too many links missed after ``MOST_ROUNDS`` rounds.
     """
     vectors = cut_lineage(usable(embeddings).dropDuplicates(["id"]))
     count, candidates, components = vectors.count(), None, None
+    trees, bits = _partitions(count, least)
     for round_ in range(MOST_ROUNDS if count else 0):
-        new = _compared(_codes(vectors, round_, count), least)
+        new = _compared(_codes(vectors, round_, trees, bits), least)
         candidates = cut_lineage(new if candidates is None else candidates.unionByName(new))
         for _ in range(REFINEMENTS):
             closer = _refined(cut_lineage(_nearest(candidates)), vectors, least)
@@ -192,8 +207,12 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
             candidates = _nearest(met).unionByName(met.where(F.col("similarity") >= least)).distinct()
         links = candidates.where(F.col("similarity") >= least).select(F.col("id").alias("a"), F.col("other").alias("b"))
         components = connected_components(links)
-        if _recall(vectors, components, least) >= LEAST_RECALL:
+        recall = _recall(vectors, components, least)
+        if recall >= LEAST_RECALL:
             break
+    else:
+        if count:
+            raise RuntimeError(f"only {recall:.1%} of the audited links were found, {LEAST_RECALL:.0%} are needed")
     ids = embeddings.select(F.col("vec_id").cast("long").alias("id"))
     if components is None:
         return ids.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))

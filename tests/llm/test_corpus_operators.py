@@ -166,6 +166,25 @@ def test_similar_vectors_match_brute_force(spark):
     assert {row["vec_id"]: (row["n_links"], row["component_id"]) for row in got} == expected
 
 
+def test_missed_pairs_count_beside_a_large_group(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    group, pairs = np.repeat(rng.normal(size=(1, 16)), 300, axis=0), np.repeat(rng.normal(size=(10, 16)), 2, axis=0)
+    rows = list(enumerate([*group.tolist(), *pairs.tolist()]))
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    only_group = spark.createDataFrame([(k, 0) for k in range(300)], "id long, component long")
+    assert similar_vectors._recall(similar_vectors.usable(embeddings), only_group, 0.95) < 0.1
+    monkeypatch.setattr(similar_vectors, "MOST_ROUNDS", 1)
+    monkeypatch.setattr(similar_vectors, "_recall", lambda *_: 0.5)
+    with pytest.raises(RuntimeError):
+        similar_vectors.similar_vectors(embeddings)
+
+
+@pytest.mark.parametrize("count", [500, 10**5, 10**7, 10**9])
+def test_vectors_at_the_threshold_share_a_cell_in_tables_of_any_size(count):
+    trees, bits = similar_vectors._partitions(count, 0.95)
+    assert (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** trees <= 0.0001001
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 60)], "a long, b long")
     found = {row["id"]: row["component"] for row in connected_components(links).collect()}
