@@ -1,17 +1,19 @@
 """Near-duplicate embeddings by NN-descent: a neighbour graph refined through neighbours of neighbours.
 
 The first lists come from random partitions of the space, so many that two vectors at the linking
-threshold share a cell with a chance of ``MEETING_CHANCE``, however large the table.  Each refinement then brings every
-vector's neighbours, in both directions, together at that vector, compares them with each other and
-keeps the nearest ``NEIGHBOURS`` of each.  A list in which every neighbour is a near duplicate is
-saturated: its vector may have many more.  It is enlarged by a link to the smallest near duplicate
-met in each comparison, which ties a dense cluster together, and the cluster's links are then counted
-exactly, block against block.
+threshold share a cell with a chance of ``MEETING_CHANCE``, however large the table.  Each refinement
+then brings every vector's neighbours, in both directions, together at that vector, compares them with
+each other and keeps the nearest ``NEIGHBOURS`` of each.  A list in which every neighbour is a near duplicate is
+saturated: its vector may have many more.  Each comparison therefore also gives links enough to hold
+together all that it found linked, and a component's links are then counted exactly, block against block.
+
+A cell of more than ``BLOCK`` vectors is first compared in blocks.  Then each vector outside the cell's
+main component is compared with all of its blocks, so no link between components that share a cell is lost.
 
 Recall is audited on one vector of each of ``AUDITED`` components against all others, so a pair weighs
 as much as a large cluster.  While too many links are missed, more random partitions and refinements
-are added; a result that still misses too many is an error.  No comparison holds more than ``BLOCK`` vectors, so a
-cluster of any size is spread over tasks.
+are added; a result that still misses too many is an error.  No comparison holds more than a few blocks,
+so a cluster of any size is spread over tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breadcast.llm.components import connected_components
+from breadcast.llm.near_duplicates import _apart, _forest
 from breadcast.session import cut_lineage
 
 LEAST_TREES, NEIGHBOURS, REFINEMENTS = 12, 6, 2
@@ -78,8 +81,18 @@ def _codes(vectors: DataFrame, round_: int, trees: int, bits: int) -> DataFrame:
     )
 
 
-def _compared(groups: DataFrame, least: float) -> DataFrame:
-    """Compares the vectors under each ``key`` in blocks: ``id, other, similarity`` of the nearest and of the smallest linked."""
+def _crowded(cells: DataFrame) -> DataFrame:
+    """``node, id, n_blocks, block`` of the vectors in cells (``key, id``) that are compared in several blocks."""
+    sizes = cells.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks")).where("n_blocks > 1")
+    block = F.pmod(F.xxhash64("key", "id"), "n_blocks").cast("int")
+    return cells.join(sizes, "key").select(F.col("key").alias("node"), "id", "n_blocks", block.alias("block"))
+
+
+def _compared(groups: DataFrame, least: float, most: int) -> DataFrame:
+    """Compares the vectors under each ``key``, ``most`` at a time: ``id, other, similarity``.
+
+    Gives the nearest of each vector, and links enough to hold together all vectors that were found linked.
+    """
 
     def blocks(batches):
         key, held = None, []
@@ -93,9 +106,9 @@ def _compared(groups: DataFrame, least: float) -> DataFrame:
                     yield pa.Table.from_batches(held).combine_chunks()
                     held = []
                 key = keys[a]
-                for at in range(a, b, BLOCK):
-                    held.append(batch.slice(at, min(BLOCK, b - at)))
-                    if sum(h.num_rows for h in held) >= BLOCK:
+                for at in range(a, b, most):
+                    held.append(batch.slice(at, min(most, b - at)))
+                    if sum(h.num_rows for h in held) >= most:
                         yield pa.Table.from_batches(held).combine_chunks()
                         held = []
         if held:
@@ -113,9 +126,10 @@ def _compared(groups: DataFrame, least: float) -> DataFrame:
             k = min(NEIGHBOURS, len(ids) - 1)
             best = np.argpartition(-near, k - 1, axis=1)[:, :k]
             linked = near >= least
-            lowest = np.flatnonzero(linked.any(axis=1))
-            rows = np.concatenate([np.repeat(np.arange(len(ids)), k), lowest])
-            others = np.concatenate([best.ravel(), linked[lowest].argmax(axis=1)])
+            tied = np.flatnonzero(linked.any(axis=1))
+            parents, children = tied[np.array(_forest(linked[np.ix_(tied, tied)]), int).reshape(-1, 2).T]
+            rows = np.concatenate([np.repeat(np.arange(len(ids)), k), children])
+            others = np.concatenate([best.ravel(), parents])
             found.append((ids[rows], ids[others], near[rows, others]))
             n += len(rows)
             if n > 100_000:
@@ -138,7 +152,11 @@ def _nearest(candidates: DataFrame) -> DataFrame:
 def _refined(graph: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
     """Candidates from comparing, at every vector, its neighbours and those it is a neighbour of."""
     members = graph.select(F.col("id").alias("key"), F.col("other").alias("id")).unionByName(graph.select(F.col("other").alias("key"), "id"))
-    return _compared(members.distinct().join(vectors, "id").select("key", "id", "vector"), least)
+    return _compared(members.distinct().join(vectors, "id").select("key", "id", "vector"), least, BLOCK)
+
+
+def _components(candidates: DataFrame, least: float) -> DataFrame:
+    return connected_components(candidates.where(F.col("similarity") >= least).select(F.col("id").alias("a"), F.col("other").alias("b")))
 
 
 def _recall(vectors: DataFrame, components: DataFrame, least: float) -> float:
@@ -199,14 +217,19 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     count, candidates, components = vectors.count(), None, None
     trees, bits = _partitions(count, least)
     for round_ in range(MOST_ROUNDS if count else 0):
-        new = _compared(_codes(vectors, round_, trees, bits), least)
+        cells = _codes(vectors, round_, trees, bits)
+        new = _compared(cells, least, BLOCK)
         candidates = cut_lineage(new if candidates is None else candidates.unionByName(new))
         for _ in range(REFINEMENTS):
             closer = _refined(cut_lineage(_nearest(candidates)), vectors, least)
             met = cut_lineage(candidates.unionByName(closer))
             candidates = _nearest(met).unionByName(met.where(F.col("similarity") >= least)).distinct()
-        links = candidates.where(F.col("similarity") >= least).select(F.col("id").alias("a"), F.col("other").alias("b"))
-        components = connected_components(links)
+        components = _components(candidates, least)
+        crowded = cut_lineage(_crowded(cells.select("key", "id")))
+        if not crowded.isEmpty():
+            asked = _apart(crowded, components).join(vectors, "id").select("key", "id", "vector")
+            candidates = cut_lineage(candidates.unionByName(_compared(asked, least, 4 * BLOCK)))
+            components = _components(candidates, least)
         recall = _recall(vectors, components, least)
         if recall >= LEAST_RECALL:
             break

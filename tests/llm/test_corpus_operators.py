@@ -166,6 +166,17 @@ def test_similar_vectors_match_brute_force(spark):
     assert {row["vec_id"]: (row["n_links"], row["component_id"]) for row in got} == expected
 
 
+def test_one_link_joins_two_dense_groups(spark):
+    spread = np.linspace(0, 0.05, 300)
+    angles = np.column_stack([spread, 0.05 + 0.3174 + spread[::-1]]).ravel()  # of both groups, only the last are linked
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert expected.tolist() == [299] * 598 + [300] * 2
+    rows = [(k, v) for k, v in enumerate(vectors.tolist())]
+    got = similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {row["vec_id"]: (row["n_links"], row["component_id"]) for row in got} == {k: (n, 0) for k, n in enumerate(expected)}
+
+
 def test_missed_pairs_count_beside_a_large_group(spark, monkeypatch):
     rng = np.random.default_rng(3)
     group, pairs = np.repeat(rng.normal(size=(1, 16)), 300, axis=0), np.repeat(rng.normal(size=(10, 16)), 2, axis=0)
