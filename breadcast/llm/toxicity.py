@@ -85,7 +85,8 @@ def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def train(samples: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
     """Fits dictionaries on two thirds of (text, label) pairs and the calibration on the others.
 
-    ``toxic_share`` is the share of toxic documents that scores are to assume.
+    ``toxic_share`` is the share of toxic documents that scores are to assume.  Without samples to
+    calibrate on, nothing is known to be toxic: the model gives every text a score of 0.
     """
     learned = [s for k, s in enumerate(samples) if k % 3]
     toxic, ordinary = [t for t, y in learned if y], [t for t, y in learned if not y]
@@ -102,7 +103,7 @@ def train(samples: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
 
     pieces = [w.decode("utf-8", "replace") for text in ordinary[:1500] for w in windows(text)]
     model = ToxicityModel(
-        _dictionary(ORDINARY_BYTES, pieces[:80_000], k=48, d=8), _dictionary(TOXIC_BYTES, [telling_parts(t) for t in toxic], k=24, d=6), np.zeros(3)
+        _dictionary(ORDINARY_BYTES, pieces[:80_000], k=48, d=8), _dictionary(TOXIC_BYTES, [telling_parts(t) for t in toxic], k=24, d=6), np.array([0, 0, -np.inf])
     )
     others, compressors = samples[::3], model.compressors()
     labels = np.array([y for _, y in others], float)
@@ -120,13 +121,18 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> Toxicity
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Adds ``score``, 0 to 1 (replacing a column of that name), from each whole ``text`` alone; null counts as empty."""
+    """Adds ``score``, 0 to 1 (replacing a column of that name), from each whole ``text`` alone; null counts as empty.
+
+    A model that was trained without samples gives 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:
         compressors = shared.value.compressors()
         found = np.array([savings(t or "", compressors) for t in texts], float).reshape(-1, 2)
+        if np.isneginf(shared.value.weights[2]):
+            return pd.Series(np.zeros(len(found)))
         return pd.Series(1 / (1 + np.exp(-np.clip(found @ shared.value.weights[:2] + shared.value.weights[2], -30, 30))))
 
     return docs.withColumn("score", toxicity("text"))

@@ -36,7 +36,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps documents that are not likely toxic, by the labels of the table ``labels``."""
+    """Keeps documents that are not likely toxic, by the labels of the table ``labels``; without any usable label, all stay."""
     model = toxicity.learn(docs, read_table(spark, tables, "labels"))
     return toxicity.score(_rows(docs), model).where(F.col("score") < REJECTED_TOXICITY).select("_row.*")
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from breadcast.llm import (
     chat_format, edit_fingerprints, language_id, near_duplicates, packing, piece_codec, pieces, repeated_passages,
     similar_vectors, token_files, toxicity,
@@ -212,6 +213,15 @@ def test_language_network_learns_its_samples(spark):
     assert found == ["v", "c", "und", "und", "und", "und"]
 
 
+@pytest.mark.parametrize("labels", [[], [(0, None)], [(99, 1)]])
+def test_without_usable_labels_no_document_counts_as_toxic(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents(spark, [words(1, 30), *ODD_TEXTS])
+    assert corpus_pipeline.not_toxic(spark, docs, str(tmp_path)).count() == docs.count()
+    model = toxicity.learn(docs, spark.read.parquet(str(tmp_path / "labels.parquet")))
+    assert {row["score"] for row in toxicity.score(docs, model).collect()} == {0.0}
+
+
 def test_toxicity_finds_words_of_toxic_samples(spark):
     def text(k, insult):
         split = words(k, 60).split()
