@@ -1,6 +1,6 @@
 """Fingerprints of whole texts that stay alike under small edits.
 
-Each block of a text is embedded by a random walk over its characters: at every step the walk
+A text is embedded by one random walk over all its characters: at every step the walk
 writes the character it stands on, and a coin shared by all texts - one per step and character -
 decides whether it moves on.  After an insertion or deletion the walks of two texts soon meet again,
 so texts at a small edit distance get embeddings at a small Hamming distance.  A fingerprint samples
@@ -19,11 +19,11 @@ from pyspark.sql import types as T
 COORDINATES = 128
 BLOCK = 256
 _STEPS, _RUN = 2 * BLOCK, 4
-_BLOCKS_AT_ONCE = 4096
 
 _random = np.random.default_rng(20)
 _COINS = _random.integers(0, 2, (_STEPS + _RUN, 256)).astype(np.int64)
-_COINS[:, 0] = 0  # 0 stands for the end of a block
+_COINS[:, 0] = 0  # 0 stands for the end of a text
+_COINS[_STEPS:] = _COINS[:_RUN]  # coins repeat after _STEPS steps
 _SHARES = _random.random(COORDINATES)
 _MIX = _random.integers(1, 1 << 32, _RUN, dtype=np.uint64) | np.uint64(1)
 
@@ -41,53 +41,61 @@ def _sampled_blocks(n_blocks: int) -> np.ndarray:
 _sampled = _sampled_blocks(64)
 
 
-def embed(codes: np.ndarray) -> np.ndarray:
-    """The walks over blocks: ``codes`` is (blocks, BLOCK + 1) bytes, each row ending in 0."""
-    flat, place = np.ascontiguousarray(codes).ravel(), np.arange(len(codes)) * codes.shape[1]
-    walked = np.empty((_STEPS + _RUN, len(codes)), np.uint8)
+def embed(codes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Walks on from each ``place`` in ``codes``: the next ``_STEPS + _RUN`` characters written, and the places after ``_STEPS``."""
+    place, walked = place.copy(), np.empty((_STEPS + _RUN, len(place)), np.uint8)
     for step, coins in enumerate(_COINS):
-        here = flat.take(place)
+        if step == _STEPS:
+            reached = place.copy()
+        here = codes.take(place)
         walked[step] = here
         place += coins.take(here)
-    return walked
+    return walked, reached
+
+
+def _letters(texts: list[str]) -> np.ndarray:
+    """One byte, 1 to 255, for each character, and a 0 after each text."""
+    letters = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+    codes = (((letters * np.uint32(2654435761)) >> np.uint32(8)) % np.uint32(255) + np.uint32(1)).astype(np.uint8)
+    codes[np.cumsum([len(t) + 1 for t in texts]) - 1] = 0
+    return codes
 
 
 def fingerprints(texts: list[str]) -> list[str]:
     """A hexadecimal fingerprint for each whole text; the empty text has one of its own."""
     global _sampled
+    if not texts:
+        return []
     lengths = np.array([len(t) for t in texts])
+    codes = np.concatenate([_letters(texts[at : at + 200]) for at in range(0, len(texts), 200)])  # a few at a time, for memory
+    order = np.argsort(-lengths, kind="stable")  # the walks still under way are always the first ones
+    place, lengths = (np.cumsum(lengths + 1) - lengths - 1)[order], lengths[order]
     blocks = np.maximum(1, -(-lengths // BLOCK))
-    first = np.concatenate([[0], np.cumsum(blocks)])
-    letters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = ((letters * np.uint32(2654435761)) >> np.uint32(8)) % np.uint32(255) + np.uint32(1)
-    codes = np.zeros((first[-1], BLOCK + 1), np.uint8)
-    starts = np.cumsum(lengths) - lengths
-    within = np.arange(len(letters)) - np.repeat(starts, lengths)
-    codes[np.repeat(first[:-1], lengths) + within // BLOCK, within % BLOCK] = letters
-    if blocks.max(initial=0) > len(_sampled):
-        _sampled = _sampled_blocks(int(blocks.max()))
-    chosen = _sampled[blocks - 1]
-    in_block = np.clip(lengths[:, None] - chosen * BLOCK, 0, BLOCK)
-    step = (_SHARES * 2 * in_block).astype(np.int64)
-    row = first[:-1, None] + chosen
-    values = np.zeros(row.shape, np.uint64)
-    for at in range(0, first[-1], _BLOCKS_AT_ONCE):
-        walked = embed(codes[at : at + _BLOCKS_AT_ONCE])
-        here = (row >= at) & (row < at + _BLOCKS_AT_ONCE)
-        r, s = row[here] - at, step[here]
-        values[here] = sum(walked[s + k, r].astype(np.uint64) * _MIX[k] for k in range(_RUN))
-    values ^= values >> np.uint64(23)
-    folded = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8)
-    return [row.tobytes().hex() for row in folded]
+    if blocks[0] > len(_sampled):
+        _sampled = _sampled_blocks(int(blocks[0]))
+    chosen = _sampled[blocks - 1].astype(np.int32)
+    row, coordinate = np.divmod(np.argsort(chosen, axis=None, kind="stable").astype(np.int32), np.int32(COORDINATES))
+    ends = np.cumsum(np.bincount(chosen.ravel(), minlength=blocks[0]))
+    found = np.empty(chosen.shape, np.uint8)
+    for block in range(blocks[0]):
+        walked, place = embed(codes, place[: np.searchsorted(-blocks, -block)])
+        here = slice(ends[block - 1] if block else 0, ends[block])
+        r, c = row[here], coordinate[here]
+        step = (_SHARES[c] * 2 * np.clip(lengths[r] - block * BLOCK, 0, BLOCK)).astype(np.int64)
+        values = np.zeros(len(r), np.uint64)
+        for k in range(_RUN):
+            values += walked[step + k, r].astype(np.uint64) * _MIX[k]
+        values ^= values >> np.uint64(23)
+        found[r, c] = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8)
+    prints = np.empty_like(found)
+    prints[order] = found
+    return [p.tobytes().hex() for p in prints]
 
 
 @F.pandas_udf(T.StringType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """Column function: the fingerprint of each whole text, null counting as empty."""
-    found = []
-    for at in range(0, len(texts), 200):  # a few at a time, for the memory of the arrays behind them
-        found += fingerprints(texts.iloc[at : at + 200].fillna("").tolist())
-    return pd.Series(found, dtype=object)
+    return pd.Series(fingerprints(texts.fillna("").tolist()), dtype=object)
 
 
 def likeness(a: Column, b: Column) -> Column:

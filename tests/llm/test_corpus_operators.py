@@ -119,6 +119,13 @@ def test_fingerprints_follow_the_edit_distance(spark):
     assert {(row["doc_id"], row["near_doc_id"]) for row in found} >= {(1, 0), (3, 0), (5, 4)}
 
 
+def test_fingerprints_stay_alike_after_an_inserted_sentence():
+    texts = [words(100 + k, 900) for k in range(20)]
+    longer = [f"{text[:200]} A sentence was put in near the start. {text[200:]}" for text in texts]
+    prints = [np.frombuffer(bytes.fromhex(p), np.uint8) for p in edit_fingerprints.fingerprints(texts + longer)]
+    assert np.mean([a == b for a, b in zip(prints[:20], prints[20:])]) > 0.25
+
+
 def test_near_duplicates_match_brute_force(spark, copies):
     rows = near_duplicates.near_duplicates(documents(spark, copies), n_words=3, percent=80).orderBy("doc_id").collect()
     got = {row["doc_id"]: row["component_id"] for row in rows}
