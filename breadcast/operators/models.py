@@ -1,14 +1,22 @@
 """Boosted regression trees for next quantity and next gap, on Spark ML.
 
-* ``regression`` (squared loss) is Spark's ``GBTRegressor``.  Spark fits each
-  tree to the negative gradient of (y - F)^2, which is twice the residual, so
-  the step size is half the learning rate to take the same step as a
-  residual-fitting booster.
-* ``tweedie`` (variance power 1.5, log link) is Newton boosting built from
-  Spark's own ``DecisionTreeRegressor``: every round fits a tree to -g/h with
-  weight h, whose leaf values are then exactly the Newton steps
-  -sum(g)/sum(h), and adds ``learning_rate`` times it to the log prediction.
-  Each round samples ``colsample_bytree`` of the features for the whole tree.
+Both losses share one booster.  Each round fits a Spark ``RandomForestRegressor``
+to the working response -g/h with weight h, where g and h are the first two
+derivatives of the loss at the current prediction, so that leaf values are
+Newton steps:
+
+* ``regression`` (squared loss): the response is the residual, every weight is 1.
+* ``tweedie`` (variance power 1.5, log link): the trees add up to the logarithm
+  of the prediction.
+
+A round grows up to ``TREES_PER_ROUND`` trees side by side.  Spark trains the trees of
+a forest together, one job per level whatever their number, and finds the split
+points of the features once per fit, so a model of 1,000 trees takes 50 short
+series of jobs instead of 1,000.  Trees of one round differ by their bootstrap
+sample of rows and by the ``colsample_bytree`` share of features tried at each
+split.  ``k`` trees of a round are averaged and move the prediction by
+``1 - (1 - learning_rate)**k`` of the way, as far as ``k`` steps one after the
+other towards the same response would.
 
 ``num_leaves`` has no Spark counterpart; it caps the depth at
 ``ceil(log2(num_leaves))``, the shallowest depth that can hold that many leaves.
@@ -18,19 +26,21 @@ Training data stays distributed; only trees and scores reach the driver.
 from __future__ import annotations
 
 import math
-import random
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breadcast.session import cut_lineage
 
 # Smallest number of rows in a tree leaf.
 MIN_LEAF_ROWS = 20
+# Most trees fitted side by side in one boosting round, and the rounds that even a small model gets.
+TREES_PER_ROUND = 20
+LEAST_ROUNDS = 10
 
 
 @dataclass(frozen=True)
@@ -70,52 +80,82 @@ def assemble(df: DataFrame, feature_cols: list[str], out: str = "features") -> D
 class BoostedTrees:
     """A fitted booster: predicts into ``prediction`` from the named feature columns.
 
-    With ``log_base`` the trees add up to the logarithm of the prediction, starting there.
+    The trees add up to the prediction, or with ``log_link`` to its logarithm, starting at ``base``.
     """
 
     feature_cols: list[str]
     params: TreeParams
     gbt: GBTRegressionModel
-    log_base: float | None = None
+    base: float = 0.0
+    log_link: bool = False
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         data = assemble(df, self.feature_cols, "_features")
         scored = self.gbt.setFeaturesCol("_features").setPredictionCol(out).transform(data).select(*df.columns, out)
-        return scored if self.log_base is None else scored.withColumn(out, F.exp(F.lit(self.log_base) + F.col(out)))
+        total = F.lit(self.base) + F.col(out)
+        return scored.withColumn(out, F.exp(total) if self.log_link else total)
 
 
-def ensemble(trees: list[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
-    """One model that adds up the trees' predictions, each times ``weight``."""
+def ensemble(trees: list[DecisionTreeRegressionModel], weights: list[float]) -> GBTRegressionModel:
+    """One model that adds up the trees' predictions, each times its weight."""
     sc = _active_session().sparkContext
     jvm = sc._jvm.org.apache.spark.ml
     java_trees = sc._gateway.new_array(jvm.regression.DecisionTreeRegressionModel, len(trees))
-    weights = sc._gateway.new_array(sc._jvm.double, len(trees))
-    for i, tree in enumerate(trees):
-        java_trees[i], weights[i] = tree._java_obj, float(weight)
-    return GBTRegressionModel(jvm.regression.GBTRegressionModel(jvm.util.Identifiable.randomUID("boosted"), java_trees, weights))
+    java_weights = sc._gateway.new_array(sc._jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        java_trees[i], java_weights[i] = tree._java_obj, float(weight)
+    return GBTRegressionModel(jvm.regression.GBTRegressionModel(jvm.util.Identifiable.randomUID("boosted"), java_trees, java_weights))
+
+
+def _boost(
+    rows: DataFrame,
+    params: TreeParams,
+    base: float,
+    response: Column,
+    weight: Column,
+    seed: int,
+    checkpoint_every: int = 5,
+    before_round: Callable[[DataFrame], None] | None = None,
+) -> GBTRegressionModel:
+    """Boosts forests on ``rows`` (features, y); ``response`` and ``weight`` are expressions of y and the total ``f``."""
+    cur, old = cut_lineage(rows.withColumn("f", F.lit(float(base)))), None
+    trees, weights = [], []
+    wanted = int(params.n_estimators)
+    per_round = max(1, min(TREES_PER_ROUND, wanted // LEAST_ROUNDS))
+    for number, start in enumerate(range(0, wanted, per_round), 1):
+        if before_round:
+            before_round(cur)
+        k = min(per_round, wanted - start)
+        forest = RandomForestRegressor(
+            featuresCol="features",
+            labelCol="z",
+            weightCol="h",
+            predictionCol="step",
+            numTrees=k,
+            maxDepth=params.depth,
+            minInstancesPerNode=MIN_LEAF_ROWS,
+            featureSubsetStrategy="all" if params.colsample_bytree >= 1 else str(params.colsample_bytree),
+            seed=seed + number,
+        ).fit(cur.select("features", response.alias("z"), weight.alias("h")))
+        if old is not None:  # the fit has read `cur`, so it no longer depends on the round before
+            old.unpersist()
+        moved = 1.0 - (1.0 - params.learning_rate) ** k
+        trees += forest.trees
+        weights += [moved / k] * k
+        stepped = forest.transform(cur).select("features", "y", (F.col("f") + F.lit(moved) * F.col("step")).alias("f"))
+        old, cur = cur, stepped.cache() if number % checkpoint_every else cut_lineage(stepped)
+    if before_round:
+        before_round(cur)
+    cur.unpersist()
+    return ensemble(trees, weights)
 
 
 def fit_squared_trees(train: DataFrame, feature_cols: list[str], label: str, params: TreeParams, seed: int = 42) -> BoostedTrees:
     """Boosted trees with squared loss on every training row."""
-    data = assemble(train, feature_cols).select("features", F.col(label).cast("double").alias("label"))
-    gbt = GBTRegressor(
-        featuresCol="features",
-        labelCol="label",
-        maxIter=int(params.n_estimators),
-        maxDepth=params.depth,
-        stepSize=float(params.learning_rate) / 2.0,
-        featureSubsetStrategy="all" if params.colsample_bytree >= 1 else str(params.colsample_bytree),
-        minInstancesPerNode=MIN_LEAF_ROWS,
-        lossType="squared",
-        seed=seed,
-        cacheNodeIds=False,
-    )
-    return BoostedTrees(list(feature_cols), params, gbt.fit(data))
-
-
-def _feature_subset(n: int, share: float, rng: random.Random) -> list[int]:
-    k = n if share >= 1 else max(1, int(round(share * n)))
-    return sorted(rng.sample(range(n), k))
+    rows = assemble(train, feature_cols).select("features", F.col(label).cast("double").alias("y"))
+    base = rows.agg(F.avg("y")).first()[0] or 0.0
+    trees = _boost(rows, params, base, F.col("y") - F.col("f"), F.lit(1.0), seed)
+    return BoostedTrees(list(feature_cols), params, trees, base)
 
 
 def fit_tweedie_trees(
@@ -125,7 +165,6 @@ def fit_tweedie_trees(
     params: TreeParams,
     power: float = 1.5,
     seed: int = 42,
-    checkpoint_every: int = 10,
     losses: list | None = None,
 ) -> BoostedTrees:
     """Newton boosting with the Tweedie deviance and a log link; negative labels are left out.
@@ -133,46 +172,14 @@ def fit_tweedie_trees(
     ``losses``, when given, receives the mean Tweedie deviance of the training rows
     before each round and after the last.
     """
-    rng = random.Random(seed)
-    n = len(feature_cols)
-    data = (
-        assemble(train.where(F.col(label) >= 0), feature_cols)
-        .select("features", F.col(label).cast("double").alias("y"))
-    )
-    mean = data.agg(F.avg("y")).first()[0]
+    rows = assemble(train.where(F.col(label) >= 0), feature_cols).select("features", F.col(label).cast("double").alias("y"))
+    mean = rows.agg(F.avg("y")).first()[0]
     base = math.log(mean) if mean and mean > 0 else math.log(1e-6)
     a, b = 1.0 - power, 2.0 - power
-    cur = cut_lineage(data.withColumn("f", F.lit(base)))
-    trees, old = [], None
-    for i in range(int(params.n_estimators)):
-        if losses is not None:
-            losses.append(_tweedie_deviance(cur, a, b))
-        g = F.exp(F.col("f") * b) - F.col("y") * F.exp(F.col("f") * a)
-        h = F.exp(F.col("f") * b) * b - F.col("y") * F.exp(F.col("f") * a) * a
-        step = cur.withColumn("h", h).withColumn("z", -g / F.col("h"))
-        # Features left out of this tree are zeroed: a constant column never gives a split.
-        keep = set(_feature_subset(n, params.colsample_bytree, rng))
-        mask = Vectors.dense([1.0 if j in keep else 0.0 for j in range(n)])
-        step = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="sub").transform(step)
-        tree = DecisionTreeRegressor(
-            featuresCol="sub",
-            labelCol="z",
-            weightCol="h",
-            maxDepth=params.depth,
-            minInstancesPerNode=MIN_LEAF_ROWS,
-            seed=seed + i,
-        ).fit(step)
-        trees.append(tree)
-        if old is not None:  # the fit has read `cur`, so it no longer depends on the round before
-            old.unpersist()
-        nxt = tree.setFeaturesCol("sub").setPredictionCol("t").transform(step).select(
-            "features", "y", (F.col("f") + F.lit(params.learning_rate) * F.col("t")).alias("f")
-        )
-        old = cur
-        cur = cut_lineage(nxt) if (i + 1) % checkpoint_every == 0 else nxt.cache()
-    if losses is not None:
-        losses.append(_tweedie_deviance(cur, a, b))
-    return BoostedTrees(list(feature_cols), params, ensemble(trees, params.learning_rate), log_base=base)
+    up, down = F.exp(F.col("f") * b), F.col("y") * F.exp(F.col("f") * a)
+    note = None if losses is None else lambda cur: losses.append(_tweedie_deviance(cur, a, b))
+    trees = _boost(rows, params, base, (down - up) / (up * b - down * a), up * b - down * a, seed, before_round=note)
+    return BoostedTrees(list(feature_cols), params, trees, base, log_link=True)
 
 
 def _tweedie_deviance(df: DataFrame, a: float, b: float) -> float:
@@ -195,7 +202,7 @@ def save_model(model: BoostedTrees, path: str) -> None:
     """Writes a fitted booster; its description comes last, so a folder that has one is complete."""
     import json
 
-    meta = {"feature_cols": model.feature_cols, "params": model.params.as_row(), "log_base": model.log_base}
+    meta = {"feature_cols": model.feature_cols, "params": model.params.as_row(), "base": model.base, "log_link": model.log_link}
     model.gbt.write().overwrite().save(f"{path}/gbt")
     described = _active_session().createDataFrame([(json.dumps(meta),)], "meta string")
     described.coalesce(1).write.mode("overwrite").text(f"{path}/meta")
@@ -205,7 +212,8 @@ def load_model(path: str) -> BoostedTrees:
     import json
 
     meta = json.loads(_active_session().read.text(f"{path}/meta").first()[0])
-    return BoostedTrees(meta["feature_cols"], TreeParams(**meta["params"]), GBTRegressionModel.load(f"{path}/gbt"), meta["log_base"])
+    trees = GBTRegressionModel.load(f"{path}/gbt")
+    return BoostedTrees(meta["feature_cols"], TreeParams(**meta["params"]), trees, meta["base"], meta["log_link"])
 
 
 def _active_session():
