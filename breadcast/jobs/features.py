@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,18 @@ class History:
         return ops.gap_features(self.common(), self.dictionaries, self.cfg, causal)
 
 
-def history(spark: SparkSession, tables_dir: str, cfg: ForecastConfig = DEFAULT) -> History:
-    prepared = cut_lineage(prepare_series(loaded_events(spark, tables_dir, cfg), cfg))
+def history(
+    spark: SparkSession,
+    tables_dir: str,
+    cfg: ForecastConfig = DEFAULT,
+    loaded_until: dt.datetime | None = None,
+    dictionaries: DataFrame | None = None,
+) -> History:
+    """The history as loaded by ``loaded_until`` (all rows by default), coded with ``dictionaries`` or its own."""
+    prepared = cut_lineage(prepare_series(loaded_events(spark, tables_dir, cfg, loaded_until), cfg))
     holidays = cut_lineage(holidays_covering(prepared, "date", years_after=1))
-    dictionaries = build_label_dictionaries(prepared)
+    if dictionaries is None:
+        dictionaries = build_label_dictionaries(prepared)
     return History(prepared, holidays, dictionaries, ops.forecast_horizon(prepared), cfg)
 
 

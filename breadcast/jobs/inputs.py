@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from breadcast.config import DEFAULT, ForecastConfig
 from breadcast.operators.loading import load_events
 from breadcast.operators.preparation import series_days
+from breadcast.sources.param_store import at
 from breadcast.sources.tables import read_catalog, read_events
 
 
-def loaded_events(spark: SparkSession, tables_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    return load_events(read_events(spark, tables_dir), read_catalog(spark, tables_dir), cfg)
+def loaded_events(
+    spark: SparkSession, tables_dir: str, cfg: ForecastConfig = DEFAULT, loaded_until: dt.datetime | None = None
+) -> DataFrame:
+    """The loaded event rows; with ``loaded_until`` only those that had reached the warehouse by then."""
+    events = read_events(spark, tables_dir)
+    if loaded_until is not None:
+        events = events.where(F.col("loaded_at") <= at(loaded_until))
+    return load_events(events, read_catalog(spark, tables_dir), cfg)
 
 
 def prepared_days(spark: SparkSession, tables_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from breadcast.jobs.features import History, history
 from breadcast.operators import folds as fold_ops
+from breadcast.operators.dictionaries import decode
 from breadcast.operators.features import gap_feature_names, quantity_feature_names, scoring_frame
 from breadcast.operators.forecast import FORECAST_COLUMNS, forecast_documents, write_forecast_documents
 from breadcast.operators.models import TreeParams, fit_trees, save_model
@@ -24,7 +25,6 @@ from breadcast.plans.training import Target, train_models as train
 from breadcast.session import cut_lineage, job_folder
 from breadcast.sources import param_store as store_ops
 from breadcast.sources.tables import read_tuning_state
-from breadcast.operators.onerow import attach
 
 # Parameters of a single fit when none are stored.
 DEFAULT_PARAMS = TreeParams(max_depth=4, num_leaves=30, learning_rate=0.1, n_estimators=100, colsample_bytree=1.0)
@@ -46,13 +46,19 @@ def load_best_params(spark: SparkSession, tables_dir: str, now: dt.datetime | No
     )
 
 
+def parameter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All candidates of the parameter search, with how often each has won a stored search."""
+    return store_ops.candidate_wins(read_tuning_state(spark, tables_dir), store_ops.parameter_grid(spark))
+
+
 def needs_search(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Whether the weekly search is due per target (default ``now``: 2022-01-01 00:00)."""
     return store_ops.needs_search(read_tuning_state(spark, tables_dir), now or dt.datetime(2022, 1, 1))
 
 
-def _stored_or_default(spark: SparkSession, tables_dir: str, target: str) -> TreeParams:
-    rows = load_best_params(spark, tables_dir).where(F.col("target") == target).collect()
+def stored_or_default(spark: SparkSession, tables_dir: str, target: str, now: dt.datetime | None = None) -> TreeParams:
+    """The parameters stored last for ``target`` (by ``now``), however old; without any, ``DEFAULT_PARAMS``."""
+    rows = load_best_params(spark, tables_dir, now).where(F.col("target") == target).collect()
     return TreeParams.from_row(rows[0]) if rows else DEFAULT_PARAMS
 
 
@@ -81,7 +87,7 @@ def fit_tweedie_trees(spark: SparkSession, tables_dir: str, params: TreeParams =
     return _scored_series(h, model, feats)
 
 
-def _targets(h: History) -> list[Target]:
+def targets(h: History) -> list[Target]:
     return [
         Target("sale", cut_lineage(h.quantity()), quantity_feature_names(h.cfg), "sale"),
         Target("days_until_next_date", cut_lineage(h.gap()), gap_feature_names(h.cfg), "days_until_next_date"),
@@ -99,7 +105,7 @@ def _train(spark: SparkSession, tables_dir: str, now: dt.datetime | None, store_
     if not store_path:
         store.seed_from(read_tuning_state(spark, tables_dir))
     state = store.read()
-    result = train(spark, _targets(h), state, now or _default_now(state), store=store, validate=validate)
+    result = train(spark, targets(h), state, now or _default_now(state), store=store, validate=validate)
     h.dictionaries.write.parquet(f"{folder}/dictionaries")
     for target, model in result.models.items():
         save_model(model, f"{folder}/models/{target}")
@@ -151,18 +157,29 @@ def _holdout_model(h: History, params: TreeParams, cutoff: str):
 def holdout_error(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Quantity-model error from ``cutoff`` on, trained on the rows before it, with a mean baseline."""
     h = history(spark, tables_dir)
-    params = _stored_or_default(spark, tables_dir, "sale")
+    params = stored_or_default(spark, tables_dir, "sale")
     model, train_rows, test_rows = _holdout_model(h, params, cutoff)
-    scored = model.predict(test_rows)
     mean_sale = train_rows.agg(F.avg("sale")).first()[0]
-    baseline = scored.agg(F.avg(F.abs(F.col("sale") - F.lit(mean_sale))).alias("baseline_mae"))
-    return attach(fold_ops.holdout_error(scored, "sale", "prediction"), baseline)
+    scored = model.predict(test_rows).withColumn("training_mean", F.lit(mean_sale))
+    return fold_ops.holdout_error(scored, "sale", "prediction", baseline="training_mean")
+
+
+def series_forecast_accuracy(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Hold-out error per series of the quantity model and of the moving-average stand-in."""
+    h = history(spark, tables_dir)
+    model, _, test_rows = _holdout_model(h, stored_or_default(spark, tables_dir, "sale"), cutoff)
+    errors = fold_ops.series_errors(model.predict(test_rows), "sale", "prediction", "mean_sales_7day")
+    return decode(errors, h.dictionaries).select(
+        "delivery_point_id", "product_id", F.col("rows").alias("test_rows"), F.col("prediction_mae").alias("model_mae"),
+        F.col("mean_sales_7day_mae").alias("standin_mae"),
+        (F.col("prediction_mae") > F.col("mean_sales_7day_mae")).alias("model_worse"),
+    )
 
 
 def model_returns_reduction(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The returns reduction of the trained quantity model on the hold-out period."""
     h = history(spark, tables_dir)
-    params = _stored_or_default(spark, tables_dir, "sale")
+    params = stored_or_default(spark, tables_dir, "sale")
     model, _, test_rows = _holdout_model(h, params, cutoff)
     return fold_ops.returns_reduction(model.predict(test_rows), "prediction")
 
@@ -170,7 +187,7 @@ def model_returns_reduction(spark: SparkSession, tables_dir: str, cutoff: str =
 def monthly_backtest(spark: SparkSession, tables_dir: str, year: int = 2021, parallelism: int = 6) -> DataFrame:
     """For each month of ``year``: train on everything before it, measure the error in it."""
     h = history(spark, tables_dir)
-    params = _stored_or_default(spark, tables_dir, "sale")
+    params = stored_or_default(spark, tables_dir, "sale")
     target = _causal_target(h)
     rows = target.table
     months = [
@@ -232,6 +249,15 @@ FROM best b LEFT JOIN grid g
  AND g.n_estimators = b.n_estimators AND g.colsample_bytree = b.colsample_bytree AND g.objective = b.objective
 """
 
+PARAMETER_GRID_SQL = f"""
+WITH {_GRID_SQL}
+SELECT g.candidate_id, g.max_depth, g.num_leaves, g.learning_rate, g.n_estimators, g.colsample_bytree, g.objective,
+       (SELECT count(*) FROM tuning_state t
+        WHERE t.max_depth = g.max_depth AND t.num_leaves = g.num_leaves AND t.learning_rate = g.learning_rate
+          AND t.n_estimators = g.n_estimators AND t.colsample_bytree = g.colsample_bytree AND t.objective = g.objective) AS wins
+FROM grid g
+"""
+
 NEEDS_SEARCH_SQL = f"""
 WITH {_BEST_SQL.format(now="TIMESTAMP '2022-01-01 00:00:00'")},
 t(target) AS (VALUES ('sale'), ('days_until_next_date'))

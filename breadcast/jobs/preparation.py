@@ -86,3 +86,32 @@ p AS (
 SELECT c.net_sales_case, count(p.net_sales_case) AS rows
 FROM c LEFT JOIN p USING (net_sales_case) GROUP BY c.net_sales_case
 """
+
+
+def sort_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared table in order of point, product and date, written with each row's position and read back in order."""
+    numbered = ops.number_series(ops.prepare_series(loaded_events(spark, tables_dir)))
+    return stored(numbered, f"{job_folder(spark, 'sorted')}/prepared").orderBy("position")
+
+
+SORT_SERIES_SQL = f"""
+SELECT row_number() OVER (ORDER BY delivery_point_id COLLATE C, product_id COLLATE C, date) - 1 AS position, p.*
+FROM ({PREPARED_SQL}) p ORDER BY position
+"""
+
+
+def suspicious_quantities(spark: SparkSession, tables_dir: str, factor: float = 10.0) -> DataFrame:
+    """Daily deliveries far above their series' median, likely typing errors."""
+    return ops.suspicious_quantities(loaded_events(spark, tables_dir), factor)
+
+
+SUSPICIOUS_QUANTITIES_SQL = f"""
+WITH d AS ({DAILY_DELIVERIES_BASE_SQL}),
+m AS (
+  SELECT delivery_point_id, product_id, quantile_cont(deliveries, 0.5) AS median_deliveries
+  FROM d GROUP BY 1, 2 HAVING count(*) > 60
+)
+SELECT delivery_point_id, product_id, date, deliveries, median_deliveries, event_rows
+FROM d JOIN m USING (delivery_point_id, product_id)
+WHERE median_deliveries > 0 AND deliveries > 10 * median_deliveries
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from breadcast.config import DEFAULT, SERIES_KEY, ForecastConfig
 from breadcast.functions.sales import clean_returns, net_sale, uplift
+from breadcast.operators.ordering import global_row_number
 
 DAY_KEY = [*SERIES_KEY, "date"]
 
@@ -133,6 +134,25 @@ def net_sales_cases(days: DataFrame) -> DataFrame:
     )
 
 
-def sort_series(df: DataFrame) -> DataFrame:
-    """Rows in series order (point, product, date) for output; operators themselves use windows."""
-    return df.orderBy(*DAY_KEY)
+def number_series(prepared: DataFrame) -> DataFrame:
+    """Adds ``position``: the row's place, from 0 without gaps, in order of point, product and date.
+
+    A table's files and a reader's tasks come in any order, so this column is what keeps the order.
+    """
+    return global_row_number(prepared, DAY_KEY, "position").select("position", *prepared.columns)
+
+
+def suspicious_quantities(loaded: DataFrame, factor: float = 10.0, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Days on which a forecast series was delivered more than ``factor`` times its median day.
+
+    The median is exact; it and the frequency rule share one window over the series, which
+    holds one row per day at most.  Series with a median of zero or less have no usual level.
+    """
+    series = Window.partitionBy(*SERIES_KEY)
+    days = daily_deliveries(loaded).select(
+        "*", F.count(F.lit(1)).over(series).alias("_days"), F.median("deliveries").over(series).alias("median_deliveries")
+    )
+    usual = (F.col("_days") > cfg.min_series_days) & (F.col("median_deliveries") > 0)
+    return days.where(usual & (F.col("deliveries") > factor * F.col("median_deliveries"))).select(
+        *DAY_KEY, "deliveries", "median_deliveries", "event_rows"
+    )

@@ -126,6 +126,16 @@ def winner(cv: DataFrame) -> dict:
     return cv.orderBy("mean_mae", "candidate_id").first().asDict()
 
 
+def fit_targets(targets: list[Target], params: dict[str, TreeParams], seed: int = 42) -> dict[str, BoostedTrees]:
+    """Fits each target's model with its parameters, side by side."""
+
+    def fit(target: Target) -> BoostedTrees:
+        return fit_trees(target.table, target.feature_cols, target.label, params[target.name], seed)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        return dict(zip([t.name for t in targets], pool.map(fit, targets)))
+
+
 def train_models(
     spark: SparkSession,
     targets: list[Target],
@@ -154,13 +164,7 @@ def train_models(
     result = TrainingResult(cv=None)
     if not validate:
         reused = [t for t in targets if not due.get(t.name, True)]
-
-        def refit(target: Target) -> BoostedTrees:
-            params = TreeParams.from_row(stored[target.name])
-            return fit_trees(target.table, target.feature_cols, target.label, params, seed)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            result.models.update(zip([t.name for t in reused], pool.map(refit, reused)))
+        result.models = fit_targets(reused, {t.name: TreeParams.from_row(stored[t.name]) for t in reused}, seed)
     tables = []
     for target in targets:
         if target.name in result.models:

@@ -58,6 +58,12 @@ def parameter_grid(spark: SparkSession, space: dict = PARAMETER_SPACE) -> DataFr
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
+def candidate_wins(state: DataFrame, grid: DataFrame) -> DataFrame:
+    """The candidates of ``grid`` with ``wins``: how many stored searches each has won."""
+    won = state.groupBy(*PARAMETER_COLUMNS).agg(F.count(F.lit(1)).alias("wins"))
+    return grid.join(won, list(PARAMETER_COLUMNS), "left").select(*grid.columns, F.coalesce("wins", F.lit(0)).alias("wins"))
+
+
 def at(moment: dt.datetime):
     """A local-time timestamp literal, independent of the session time zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -21,6 +21,8 @@ JOBS = [
     (preparation, "series_counts"),
     (preparation, "prepare_series"),
     (preparation, "net_sales_cases"),
+    (preparation, "sort_series"),
+    (preparation, "suspicious_quantities"),
     (features, "holiday_calendar"),
     (features, "calendar_features"),
     (features, "label_dictionaries"),
@@ -56,6 +58,7 @@ JOBS = [
     (reports, "sellout_rate_by_product"),
     (models, "load_best_params"),
     (models, "needs_search"),
+    (models, "parameter_grid"),
 ]
 
 
