@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breadcast.llm import language_id, near_duplicates, packing, piece_codec, repeated_passages, similar_vectors, token_files, toxicity
+from breadcast.llm import (
+    filter_audit, language_id, near_duplicates, packing, piece_codec, repeated_passages, similar_vectors, token_counts, token_files,
+    toxicity,
+)
 from breadcast.llm.pieces import tokenizer_path
 from breadcast.session import job_folder
 
@@ -77,3 +80,14 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Links and component of every embedding among those with a cosine of 0.95 or more."""
     return similar_vectors.similar_vectors(read_table(spark, tables, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, tables: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of ``limit`` tokens."""
+    counts = token_counts.count_tokens(read_table(spark, tables, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def filter_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove from each source at every step of every order, and each filter's total share."""
+    return filter_audit.audit_filters(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
