@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-REMEMBERED_WORDS = 700_000
+#: Words in each of the two generations of a worker's memory.
+REMEMBERED_WORDS = 400_000
+#: Pairs of pieces that a worker remembers.
+REMEMBERED_PAIRS = 700_000
 
 _MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -48,6 +51,7 @@ class PieceCodec:
         self.piece_bytes = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}  # ids as little-endian 32-bit integers
+        self.older: dict[str, bytes] = {}  # the generation before; words met again move up from it
 
     def merged(self, text: str) -> list[str]:
         """``text`` by the merge rule itself: join the best-scored neighbours until none join."""
@@ -64,7 +68,7 @@ class PieceCodec:
 
     def follows(self, last: str, piece: str) -> bool:
         """Whether ``piece`` may follow ``last``: the two, encoded together, stay as they are."""
-        if len(self.pairs) >= REMEMBERED_WORDS:
+        if len(self.pairs) >= REMEMBERED_PAIRS:
             self.pairs.clear()
         known = self.pairs[last, piece] = self.merged(last + piece) == ([last, piece] if last else [piece])
         return known
@@ -107,11 +111,13 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.marked_words(text) for text in texts]
-        new = {word for words in split for word in words if word not in self.words}
+        wanted = set().union(*split)
+        new = wanted - self.words.keys()
         if new and len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
-            new = {word for words in split for word in words}
-        self.learn(new)
+            self.older, self.words, new = self.words, {}, wanted
+        known = new & self.older.keys()
+        self.words.update((word, self.older[word]) for word in known)
+        self.learn(new - known)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     @staticmethod
