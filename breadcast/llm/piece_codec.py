@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 MARK = "▁"
 #: Words in each of the two generations of a worker's memory.
 REMEMBERED_WORDS = 400_000
-#: Pairs of pieces that a worker remembers.
-REMEMBERED_PAIRS = 700_000
+#: The same for pairs of pieces.
+REMEMBERED_PAIRS = 400_000
 
 _MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -50,6 +50,7 @@ class PieceCodec:
             self.bytes[i] = bytes([value])
         self.piece_bytes = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.older_pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}  # ids as little-endian 32-bit integers
         self.older: dict[str, bytes] = {}  # the generation before; words met again move up from it
 
@@ -68,9 +69,13 @@ class PieceCodec:
 
     def follows(self, last: str, piece: str) -> bool:
         """Whether ``piece`` may follow ``last``: the two, encoded together, stay as they are."""
+        known = self.older_pairs.get((last, piece))
+        if known is None:
+            known = self.merged(last + piece) == ([last, piece] if last else [piece])
         if len(self.pairs) >= REMEMBERED_PAIRS:
+            self.older_pairs = dict(self.pairs)
             self.pairs.clear()
-        known = self.pairs[last, piece] = self.merged(last + piece) == ([last, piece] if last else [piece])
+        self.pairs[last, piece] = known
         return known
 
     def learn(self, words: set[str]) -> None:
