@@ -56,6 +56,15 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that Spark has finished writing, in order."""
+    parent, fs = _fs_path(spark, path)
+    if not fs.exists(parent):
+        return []
+    names = sorted(found.getPath().getName() for found in fs.listStatus(parent))
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p))

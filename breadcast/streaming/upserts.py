@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ def event_stream(spark: SparkSession, landing_dir: str, source: str, files_per_b
 MERGED_BY = {"category_description": F.max, "loaded_at": F.min}
 
 
+def merge_totals(totals: DataFrame, key: list[str]) -> DataFrame:
+    """Puts partial totals together: one row per key."""
+    values = [c for c in totals.columns if c not in key]
+    return totals.groupBy(*key).agg(*[MERGED_BY.get(c, F.sum)(c).alias(c) for c in values])
+
+
 class TotalsLog:
     """A table kept as the partial totals of every batch, put together per key when read."""
 
@@ -50,9 +57,15 @@ class TotalsLog:
         totals.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path).drop("batch_id")
-        values = [c for c in log.columns if c not in self.key]
-        return log.groupBy(*self.key).agg(*[MERGED_BY.get(c, F.sum)(c).alias(c) for c in values])
+        return merge_totals(spark.read.parquet(self.path).drop("batch_id"), self.key)
+
+
+class BatchTable(Protocol):
+    """A table that takes in the totals of one batch after the other, each once."""
+
+    def write_batch(self, totals: DataFrame, batch_id: int) -> None: ...
+
+    def current(self, spark: SparkSession) -> DataFrame: ...
 
 
 @dataclass
@@ -60,7 +73,7 @@ class StreamJob:
     """A started streaming query and the table it maintains."""
 
     query: StreamingQuery
-    table: TotalsLog
+    table: BatchTable
 
     def run_available(self) -> None:
         self.query.processAllAvailable()
@@ -70,7 +83,7 @@ class StreamJob:
 
 
 def start_upserts(
-    events: DataFrame, totals: Callable[[DataFrame], DataFrame], table: TotalsLog, checkpoint_dir: str, name: str
+    events: DataFrame, totals: Callable[[DataFrame], DataFrame], table: BatchTable, checkpoint_dir: str, name: str
 ) -> StreamJob:
     """Starts adding the ``totals`` of every arriving batch of ``events`` to ``table``."""
     query = (
@@ -100,18 +113,22 @@ def daily_series_totals(events: DataFrame, catalog: DataFrame, cfg: ForecastConf
     return day_totals(_loaded(events, catalog, cfg))
 
 
-def daily_series_view(totals: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """The daily series table from the totals: days with a delivery, net sales computed."""
-    days = totals.where(F.col("delivery_rows") > 0)
+def with_net_sales(totals: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Adds cleaned returns and net sales to the totals of series days."""
     returns = clean_returns(F.col("raw_returns"), cfg)
     sold = net_sale(F.col("deliveries"), returns)
-    return days.select(
-        *DAY_KEY,
-        "deliveries",
-        returns.alias("returns"),
-        uplift(sold, F.col("category_description"), cfg).alias("sale"),
-        sold.alias("sale_without_increase"),
-    ).select(*PREPARED_COLUMNS)
+    return totals.withColumns(
+        {
+            "returns": returns,
+            "sale": uplift(sold, F.col("category_description"), cfg),
+            "sale_without_increase": sold,
+        }
+    )
+
+
+def daily_series_view(days: DataFrame) -> DataFrame:
+    """The daily series: all days with a delivery so far.  Other days wait for theirs, with the returns that came first."""
+    return days.where(F.col("delivery_rows") > 0).select(*PREPARED_COLUMNS)
 
 
 def category_day_totals(events: DataFrame, catalog: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
