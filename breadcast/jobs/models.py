@@ -268,10 +268,15 @@ FROM t LEFT JOIN best b USING (target)
 
 
 def forecast_end_to_end(
-    spark: SparkSession, tables_dir: str, now: dt.datetime | None = None, work_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    now: dt.datetime | None = None,
+    work_dir: str | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Every stage from raw tables to forecast and documents, written below ``work_dir`` (by default a new folder).
 
-    A run that was stopped goes on where it was when its ``work_dir`` is passed again.
+    A run that was stopped goes on where it was when its ``work_dir`` is passed again.  Pass a ``store_path`` of
+    your own to keep searched parameters from one run to the next.
     """
-    return run_forecast(spark, tables_dir, work_dir or job_folder(spark, "forecast"), now=now)
+    return run_forecast(spark, tables_dir, work_dir or job_folder(spark, "forecast"), now=now, store_path=store_path)

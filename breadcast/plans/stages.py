@@ -27,6 +27,7 @@ from breadcast.plans.forecasting import model_forecast
 from breadcast.plans.training import Target, TrainingResult, train_models
 from breadcast.session import cut_lineage
 from breadcast.sources.files import read_catalog_file, read_event_files
+from breadcast.sources.param_store import ParameterStore
 
 
 def load_data(
@@ -70,8 +71,9 @@ def train_model(
     engineered: dict,
     state: DataFrame,
     now: dt.datetime,
+    store: ParameterStore | None = None,
 ) -> TrainingResult:
-    """Searches or reuses parameters per target and refits both models."""
+    """Searches or reuses parameters per target and refits both models; ``store`` keeps what a search finds."""
     cfg = engineered["history"].cfg
     targets = [
         Target("sale", cut_lineage(engineered["quantity_features"]), quantity_feature_names(cfg), "sale"),
@@ -80,7 +82,7 @@ def train_model(
             "days_until_next_date",
         ),
     ]
-    return train_models(spark, targets, state, now, max_age_days=cfg.max_param_age_days)
+    return train_models(spark, targets, state, now, store=store, max_age_days=cfg.max_param_age_days)
 
 
 def make_predictions(trained: TrainingResult, engineered: dict) -> dict[str, DataFrame]:

@@ -65,6 +65,12 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
 
 
+def folder_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Total bytes and time of the last change of a stored table: alike as long as nobody has rewritten it."""
+    p, fs = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()), int(fs.getFileStatus(p).getModificationTime())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p))
