@@ -11,6 +11,7 @@ ordinary documents.  Trained on whole toxic texts, it fills up with ordinary wor
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from dataclasses import dataclass
 
@@ -82,10 +83,11 @@ def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(samples: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
+def train(samples: list[tuple[str, int]], toxic_share: float, ordinary_windows: int = 80_000) -> ToxicityModel:
     """Fits dictionaries on two thirds of (text, label) pairs and the calibration on the others.
 
-    ``toxic_share`` is the share of toxic documents that scores are to assume.  Without samples to
+    ``toxic_share`` is the share of toxic documents that scores are to assume.  The ordinary dictionary
+    is trained on ``ordinary_windows`` windows at most, drawn at random.  Without samples to
     calibrate on, nothing is known to be toxic: the model gives every text a score of 0.
     """
     learned = [s for k, s in enumerate(samples) if k % 3]
@@ -101,9 +103,10 @@ def train(samples: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
         parts = ([f" {word}"[:n] for n in _BEGINNINGS if f" {word}"[:n] in telling] for word in text.split())
         return "".join(found[-1] for found in parts if found)
 
-    pieces = [w.decode("utf-8", "replace") for text in ordinary[:1500] for w in windows(text)]
+    pieces = [w.decode("utf-8", "replace") for text in ordinary for w in windows(text)]
+    random.Random(0).shuffle(pieces)
     model = ToxicityModel(
-        _dictionary(ORDINARY_BYTES, pieces[:80_000], k=48, d=8), _dictionary(TOXIC_BYTES, [telling_parts(t) for t in toxic], k=24, d=6), np.array([0, 0, -np.inf])
+        _dictionary(ORDINARY_BYTES, pieces[:ordinary_windows], k=48, d=8), _dictionary(TOXIC_BYTES, [telling_parts(t) for t in toxic], k=24, d=6), np.array([0, 0, -np.inf])
     )
     others, compressors = samples[::3], model.compressors()
     labels = np.array([y for _, y in others], float)
