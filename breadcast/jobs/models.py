@@ -21,7 +21,7 @@ from breadcast.operators.forecast import FORECAST_COLUMNS, forecast_documents, w
 from breadcast.operators.models import TreeParams, fit_trees, save_model
 from breadcast.operators.models import fit_squared_trees as fit_squared, fit_tweedie_trees as fit_tweedie
 from breadcast.plans.forecasting import forecast_end_to_end as run_forecast, model_forecast
-from breadcast.plans.training import Target, train_models as train
+from breadcast.plans.training import FoldScores, Target, cross_validate, ranked, train_models as train
 from breadcast.session import cut_lineage, job_folder
 from breadcast.sources import param_store as store_ops
 from breadcast.sources.tables import read_tuning_state
@@ -119,6 +119,20 @@ def train_models(
     return _train(spark, tables_dir, now, store_path)[1].cv
 
 
+def grid_search(
+    spark: SparkSession, tables_dir: str, space: dict = store_ops.PARAMETER_SPACE, scores_path: str | None = None
+) -> DataFrame:
+    """Every parameter candidate of ``space`` with its error on each fold of the quantity features, ranked.
+
+    The default space takes many hours.  Pass a ``scores_path`` of your own, and a search that was stopped, or one
+    over a larger space, goes on from the fits that are already there.
+    """
+    scores = FoldScores(spark, scores_path or f"{job_folder(spark, 'search')}/scores")
+    h = history(spark, tables_dir)
+    target = Target("sale", cut_lineage(h.quantity()), quantity_feature_names(h.cfg), "sale")
+    return ranked(cross_validate(spark, target, store_ops.parameter_candidates(space), scores=scores)[0])
+
+
 def refit_cached(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """With fresh stored parameters: fold MAEs of the stored candidate per target, then a refit."""
     state = read_tuning_state(spark, tables_dir)

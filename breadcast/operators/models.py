@@ -56,6 +56,22 @@ class TreeParams:
     def depth(self) -> int:
         return max(1, min(int(self.max_depth), math.ceil(math.log2(max(2, int(self.num_leaves))))))
 
+    @property
+    def trees_per_round(self) -> int:
+        return max(1, min(TREES_PER_ROUND, int(self.n_estimators) // LEAST_ROUNDS))
+
+    @property
+    def growth(self) -> tuple:
+        """Equal for parameters whose models begin with the same trees, so that the smaller ones are part of the largest.
+
+        A last round that is not full grows other trees; such a model shares none with larger ones.
+        """
+        whole_rounds = int(self.n_estimators) % self.trees_per_round == 0
+        return (
+            self.objective, self.depth, float(self.learning_rate), min(1.0, float(self.colsample_bytree)), self.trees_per_round,
+            0 if whole_rounds else int(self.n_estimators),
+        )
+
     def as_row(self) -> dict:
         return asdict(self)
 
@@ -92,8 +108,24 @@ class BoostedTrees:
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         data = assemble(df, self.feature_cols, "_features")
         scored = self.gbt.setFeaturesCol("_features").setPredictionCol(out).transform(data).select(*df.columns, out)
-        total = F.lit(self.base) + F.col(out)
-        return scored.withColumn(out, F.exp(total) if self.log_link else total)
+        return scored.withColumn(out, self._linked(F.lit(self.base) + F.col(out)))
+
+    def predict_stages(self, df: DataFrame, tree_counts: list[int]) -> DataFrame:
+        """Adds ``prediction_<n>`` for each of ``tree_counts``: the prediction of the first n trees alone.
+
+        The counts share their trees' scores, so all of them cost no more than the largest.
+        """
+        data, total, start = assemble(df, self.feature_cols, "_features"), F.lit(self.base), 0
+        trees, weights, stages = self.gbt.trees, self.gbt.treeWeights, []
+        for n in sorted(set(tree_counts)):
+            part = ensemble(trees[start:n], weights[start:n])
+            data = part.setFeaturesCol("_features").setPredictionCol(f"_trees_to_{n}").transform(data)
+            total, start = total + F.col(f"_trees_to_{n}"), n
+            stages.append(self._linked(total).alias(f"prediction_{n}"))
+        return data.select(*df.columns, *stages)
+
+    def _linked(self, total: Column) -> Column:
+        return F.exp(total) if self.log_link else total
 
 
 def ensemble(trees: list[DecisionTreeRegressionModel], weights: list[float]) -> GBTRegressionModel:
@@ -120,8 +152,7 @@ def _boost(
     """Boosts forests on ``rows`` (features, y); ``response`` and ``weight`` are expressions of y and the total ``f``."""
     cur, old = cut_lineage(rows.withColumn("f", F.lit(float(base)))), None
     trees, weights = [], []
-    wanted = int(params.n_estimators)
-    per_round = max(1, min(TREES_PER_ROUND, wanted // LEAST_ROUNDS))
+    wanted, per_round = int(params.n_estimators), params.trees_per_round
     for number, start in enumerate(range(0, wanted, per_round), 1):
         if before_round:
             before_round(cur)
@@ -194,8 +225,9 @@ def fit_trees(train: DataFrame, feature_cols: list[str], label: str, params: Tre
     return fit_squared_trees(train, feature_cols, label, params, seed=seed)
 
 
-def mean_absolute_error(scored: DataFrame, label: str, prediction: str = "prediction") -> float:
-    return float(scored.agg(F.avg(F.abs(F.col(label) - F.col(prediction)))).first()[0])
+def mean_absolute_errors(scored: DataFrame, label: str, predictions: list[str]) -> list[float]:
+    """The mean absolute error of each prediction column, from one pass over the rows."""
+    return [float(mae) for mae in scored.agg(*[F.avg(F.abs(F.col(label) - F.col(p))).alias(p) for p in predictions]).first()]
 
 
 def save_model(model: BoostedTrees, path: str) -> None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import statistics
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breadcast.operators.folds import expanding_folds
-from breadcast.operators.models import BoostedTrees, TreeParams, fit_trees, mean_absolute_error
-from breadcast.session import cut_lineage
+from breadcast.operators.models import BoostedTrees, TreeParams, fit_trees, mean_absolute_errors
+from breadcast.session import cut_lineage, path_exists
 from breadcast.sources.param_store import (
     PARAMETER_SPACE,
     ParameterStore,
@@ -37,6 +37,11 @@ CV_SCHEMA = (
     "split3_mae double, mean_mae double, std_mae double"
 )
 
+FOLD_SCORE_SCHEMA = (
+    "search string, growth struct<objective:string,depth:int,learning_rate:double,colsample_bytree:double,"
+    "trees_per_round:int,last_trees:int>, n_estimators int, fold int, mae double"
+)
+
 
 @dataclass
 class Target:
@@ -48,12 +53,6 @@ class Target:
     label: str
 
 
-def fold_score(target: Target, train: DataFrame, test: DataFrame, params: TreeParams, seed: int) -> float:
-    """MAE on ``test`` of a model fitted on ``train``."""
-    model = fit_trees(train, target.feature_cols, target.label, params, seed)
-    return mean_absolute_error(model.predict(test), target.label)
-
-
 @dataclass
 class TrainingResult:
     cv: DataFrame | None
@@ -61,6 +60,35 @@ class TrainingResult:
     searched: list[str] = field(default_factory=list)
 
 
+class FoldScores:
+    """Errors of finished fits of a search, in ``path``: an append-only Parquet table with one file per fit.
+
+    ``search`` tells searches on other rows, inputs or folds apart, so that only errors on equal data are reused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self, search: str) -> dict[tuple, float]:
+        """``(growth, n_estimators, fold) -> error``; the number of candidates bounds it, not the data."""
+        if not path_exists(self.spark, self.path):
+            return {}
+        table = self.spark.read.schema(FOLD_SCORE_SCHEMA).parquet(self.path)
+        return {(tuple(r["growth"]), r["n_estimators"], r["fold"]): r["mae"] for r in table.where(F.col("search") == search).collect()}
+
+    def add(self, search: str, errors: dict[tuple, float]) -> None:
+        rows = [(search, growth, n, fold, mae) for (growth, n, fold), mae in errors.items()]
+        self.spark.createDataFrame(rows, FOLD_SCORE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+
+def _search_key(target: Target, folded: DataFrame, splits: int, seed: int) -> str:
+    """Names what the errors of a search depend on besides the parameters: equal for equal rows in equal folds."""
+    row = F.xxhash64("position", F.col(target.label), *target.feature_cols).cast("decimal(38,0)")
+    n, content = folded.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{target.name} of {','.join(target.feature_cols)}: {n} rows {content}, {splits} folds, seed {seed}"
+
+
 def _fold_split(folded: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     train = folded.where(F.col("test_fold").isNull() | (F.col("test_fold") < k))
     test = folded.where(F.col("test_fold") == k)
@@ -75,44 +103,54 @@ def cross_validate(
     parallelism: int = 8,
     seed: int = 42,
     refit: dict | None = None,
+    scores: FoldScores | None = None,
 ) -> tuple[DataFrame, BoostedTrees | None]:
     """Scores every candidate on every expanding fold; optionally refits ``refit`` on all rows meanwhile.
 
+    Candidates whose models begin with the same trees share one fit per fold, that of the largest, and
+    are scored in one pass over the fold's test rows.  Each fit's errors are kept in ``scores`` as soon
+    as it is done; a search that was stopped fits only what is not there yet.
+
     Returns the CV table (one row per candidate, without rank) and the refitted model.
     """
     folded = cut_lineage(expanding_folds(target.table, splits))
-
-    def run(task):
-        cand, k = task
+    shared: dict[tuple, list[TreeParams]] = {}
+    for cand in candidates:
         params = TreeParams.from_row(cand)
-        if k is None:
-            return cand["candidate_id"], None, fit_trees(folded, target.feature_cols, target.label, params, seed)
+        shared.setdefault(params.growth, []).append(params)
+    search = _search_key(target, folded, splits, seed) if scores else ""
+    errors = scores.read(search) if scores else {}
+
+    def fit_fold(group: list[TreeParams], k: int) -> dict[tuple, float]:
         train, test = _fold_split(folded, k)
-        return cand["candidate_id"], k, fold_score(target, train, test, params, seed)
+        largest = max(group, key=lambda p: p.n_estimators)
+        model = fit_trees(train, target.feature_cols, target.label, largest, seed)
+        counts = sorted({p.n_estimators for p in group})
+        found = mean_absolute_errors(model.predict_stages(test, counts), target.label, [f"prediction_{n}" for n in counts])
+        return {(largest.growth, n, k): error for n, error in zip(counts, found)}
 
-    tasks = [(c, k) for c in candidates for k in range(splits)]
-    if refit is not None:
-        tasks.insert(0, (refit, None))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, tasks))
-    scores: dict[int, dict[int, float]] = {}
-    model = None
-    for cid, k, value in results:
-        if k is None:
-            model = value
-        else:
-            scores.setdefault(cid, {})[k] = value
+        final = refit and pool.submit(fit_trees, folded, target.feature_cols, target.label, TreeParams.from_row(refit), seed)
+        open_fits = [
+            pool.submit(fit_fold, group, k)
+            for growth, group in shared.items()
+            for k in range(splits)
+            if any((growth, p.n_estimators, k) not in errors for p in group)
+        ]
+        try:
+            for done in as_completed(open_fits):
+                errors |= done.result()
+                if scores:
+                    scores.add(search, done.result())
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)
+            raise
+        model = final.result() if final else None
     rows = []
     for c in candidates:
-        s = [scores[c["candidate_id"]][k] for k in range(splits)]
-        rows.append(
-            (
-                int(c["candidate_id"]) if c.get("candidate_id") is not None else None,
-                int(c["max_depth"]), int(c["num_leaves"]), float(c["learning_rate"]), int(c["n_estimators"]),
-                float(c["colsample_bytree"]), str(c["objective"]),
-                *s, statistics.fmean(s), statistics.pstdev(s),
-            )
-        )
+        params = TreeParams.from_row(c)
+        s = [errors[params.growth, params.n_estimators, k] for k in range(splits)]
+        rows.append((c.get("candidate_id"), *[getattr(params, name) for name in PARAMETER_COLUMNS], *s, statistics.fmean(s), statistics.pstdev(s)))
     return spark.createDataFrame(rows, CV_SCHEMA), model
 
 
@@ -147,12 +185,14 @@ def train_models(
     parallelism: int = 8,
     seed: int = 42,
     validate: bool = True,
+    scores: FoldScores | None = None,
 ) -> TrainingResult:
     """Per target: search the grid when the stored parameters are stale or missing, else reuse them.
 
     A searched target's winner is appended to ``store`` with ``searched_at = now``; each
     target's chosen parameters are refitted on all its rows.  Without ``validate``, reused
-    parameters are not cross-validated again: only the final models are fitted.
+    parameters are not cross-validated again: only the final models are fitted.  A search that
+    was stopped goes on from the errors in ``scores``.
     """
     grid = spark.createDataFrame(
         [tuple(c[k] for k in ("candidate_id", *PARAMETER_COLUMNS)) for c in parameter_candidates(space)],
@@ -171,7 +211,7 @@ def train_models(
             continue
         if due.get(target.name, True):
             candidates = parameter_candidates(space)
-            cv, _ = cross_validate(spark, target, candidates, parallelism=parallelism, seed=seed)
+            cv, _ = cross_validate(spark, target, candidates, parallelism=parallelism, seed=seed, scores=scores)
             best = winner(cv)
             if store is not None:
                 store.save(target.name, best, now)

@@ -2,10 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from breadcast.plans.training import Target, train_models
-from breadcast.sources.param_store import ParameterStore, needs_search
+from breadcast.operators.folds import expanding_folds
+from breadcast.operators.models import TreeParams, fit_trees, mean_absolute_errors
+from breadcast.plans import training
+from breadcast.plans.training import FoldScores, Target, cross_validate, ranked, train_models
+from breadcast.sources.param_store import ParameterStore, needs_search, parameter_candidates
 from breadcast.sources.tables import TUNING_STATE_SCHEMA
 
 SPACE = {
@@ -15,12 +19,16 @@ SPACE = {
 NOW = dt.datetime(2021, 6, 8, 12)
 
 
-def test_a_search_stores_its_winner_and_the_next_run_reuses_it(spark, tmp_path):
-    rows = spark.range(400).select(
+def weekly_sales(spark):
+    return spark.range(400).select(
         F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("date"),
         F.format_string("%d", F.col("id") % 2).alias("delivery_point_id"), F.lit("p").alias("product_id"),
         (F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 7 * 3 + 1).cast("double").alias("sale"),
     )
+
+
+def test_a_search_stores_its_winner_and_the_next_run_reuses_it(spark, tmp_path):
+    rows = weekly_sales(spark)
     targets = [Target(name, rows, ["x"], "sale") for name in ("sale", "days_until_next_date")]
     store = ParameterStore(spark, str(tmp_path / "store"))
     first = train_models(spark, targets, store.read(), NOW, store=store, space=SPACE)
@@ -40,3 +48,35 @@ def test_parameters_are_reused_for_less_than_seven_days(spark):
     due = lambda now: {r["search"] for r in needs_search(state, now).collect()}
     assert due(NOW + dt.timedelta(days=7, seconds=-1)) == {False}
     assert due(NOW + dt.timedelta(days=7)) == {True}
+
+
+def test_candidates_that_share_trees_score_as_if_fitted_alone_and_a_stopped_search_goes_on(spark, tmp_path, monkeypatch):
+    space = SPACE | {"max_depth": [2], "n_estimators": [2, 5, 3], "num_leaves": [4, 10], "objective": ["regression", "tweedie"]}
+    target, candidates = Target("sale", weekly_sales(spark), ["x"], "sale"), parameter_candidates(space)
+    fits, stop_after = [], 3
+
+    def counted(train, features, label, params, seed):
+        if len(fits) == stop_after:
+            raise RuntimeError("stopped")
+        fits.append(params)
+        return fit_trees(train, features, label, params, seed)
+
+    monkeypatch.setattr(training, "fit_trees", counted)
+    scores = FoldScores(spark, str(tmp_path / "scores"))
+    with pytest.raises(RuntimeError):
+        cross_validate(spark, target, candidates, splits=4, parallelism=1, scores=scores)
+    stop_after = None
+    found = ranked(cross_validate(spark, target, candidates, parallelism=1, scores=scores)[0]).collect()
+    assert len(fits) == 2 * 4 and {p.n_estimators for p in fits} == {5}
+
+    folded = expanding_folds(target.table).cache()
+    for row in found:
+        for k in (0, 3):
+            train = folded.where(F.col("test_fold").isNull() | (F.col("test_fold") < k))
+            alone = fit_trees(train, ["x"], "sale", TreeParams.from_row(row), 42).predict(folded.where(F.col("test_fold") == k))
+            assert row[f"split{k}_mae"] == pytest.approx(mean_absolute_errors(alone, "sale", ["prediction"])[0])
+        assert row["rank"] == 1 + sum(other["mean_mae"] < row["mean_mae"] for other in found)
+
+    other_rows = Target("sale", target.table.where("date > '2020-01-01'"), ["x"], "sale")
+    cross_validate(spark, other_rows, candidates[:1], parallelism=1, scores=scores)
+    assert len(fits) == 3 * 4
