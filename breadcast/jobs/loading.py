@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from breadcast.jobs.inputs import CATALOG_CODES_SQL, EVENT_DAY_SQL, EVENTS_SQL, JUDGED_EVENTS_SQL, LOADED_EVENTS_SQL
 from breadcast.operators import loading as ops
 from breadcast.operators.ordering import running_max_before
+from breadcast.operators.repair import judge_repeats
 from breadcast.functions.calendar import event_day
 from breadcast.session import job_folder, stored
-from breadcast.sources.tables import read_catalog, read_deliveries, read_events
+from breadcast.sources.tables import (
+    EVENT_SCHEMA, SOURCE_OF_TABLE, read_catalog, read_deliveries, read_events, table_path,
+)
 
 
 def load_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,3 +175,36 @@ SELECT source, count(*) AS rows, count(CASE WHEN delay > 7 THEN 1 END) AS too_la
        CAST(coalesce(max(greatest(delay, 0)), 0) AS INTEGER) AS max_delay_days
 FROM j GROUP BY source
 """
+
+
+def repair_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event rows with split shops joined, dotted dates read and rows sent again removed.
+
+    A new job folder receives both repaired tables under their own names, to be read in place of the originals,
+    and the removed rows as ``removed``.
+    """
+    folder = job_folder(spark, "repair")
+    judged = stored(judge_repeats(read_events(spark, tables_dir)), f"{folder}/judged")
+    judged.where(~F.col("stays")).drop("stays").write.parquet(f"{folder}/removed")
+    for table, source in SOURCE_OF_TABLE.items():
+        rows = judged.where(F.col("stays") & (F.col("source") == source)).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+        rows.select(*EVENT_SCHEMA.fieldNames()).write.parquet(table_path(folder, table))
+    return judged.where("stays").drop("stays")
+
+
+REPAIR_EVENTS_SQL = f"""
+WITH usual AS (
+  SELECT delivery_point_id, first_value(delivery_point_id) OVER (
+           PARTITION BY canonical ORDER BY rows DESC, delivery_point_id COLLATE C) AS usual
+  FROM ({AMBIGUOUS_DELIVERY_POINT_IDS_SQL}) a
+), e AS (
+  SELECT DISTINCT source, customer_id, coalesce(usual, delivery_point_id) AS delivery_point_id,
+         coalesce({EVENT_DAY_SQL.format(c="date")},
+                  CASE WHEN regexp_matches(substr(date, 1, 10), '^[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}$')
+                       THEN CAST(try_strptime(substr(date, 1, 10), '%d.%m.%Y') AS DATE) END) AS date,
+         product_id, quantity, loaded_at
+  FROM ({EVENTS_SQL}) x LEFT JOIN usual USING (delivery_point_id)
+)
+SELECT * FROM e QUALIFY CAST(loaded_at AS DATE) = min(CAST(loaded_at AS DATE)) OVER (
+  PARTITION BY source, customer_id, delivery_point_id, date, product_id, quantity)
+"""

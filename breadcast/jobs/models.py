@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from breadcast.jobs.features import History, history
 from breadcast.operators import folds as fold_ops
-from breadcast.operators.dictionaries import decode
+from breadcast.operators.dictionaries import decode, dictionary
 from breadcast.operators.features import gap_feature_names, quantity_feature_names, scoring_frame
-from breadcast.operators.forecast import FORECAST_COLUMNS, forecast_documents, write_forecast_documents
+from breadcast.operators.forecast import FORECAST_COLUMNS, error_ranges, forecast_documents, write_forecast_documents
+from breadcast.operators.forecast import production_plan as plan_production
+from breadcast.operators.loading import forecast_products
 from breadcast.operators.models import TreeParams, fit_trees, save_model
 from breadcast.operators.models import fit_squared_trees as fit_squared, fit_tweedie_trees as fit_tweedie
 from breadcast.plans.forecasting import forecast_end_to_end as run_forecast, model_forecast
 from breadcast.plans.training import FoldScores, Target, cross_validate, ranked, train_models as train
 from breadcast.session import cut_lineage, job_folder
 from breadcast.sources import param_store as store_ops
-from breadcast.sources.tables import read_tuning_state
+from breadcast.sources.tables import read_catalog, read_tuning_state
 
 # Parameters of a single fit when none are stored.
 DEFAULT_PARAMS = TreeParams(max_depth=4, num_leaves=30, learning_rate=0.1, n_estimators=100, colsample_bytree=1.0)
@@ -154,6 +156,12 @@ def predict_next_delivery(
     return forecast
 
 
+def production_plan(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """How much of each product must be ready for each coming delivery day, by the trained forecast."""
+    products = forecast_products(read_catalog(spark, tables_dir))
+    return plan_production(predict_next_delivery(spark, tables_dir, now), products)
+
+
 def _causal_target(h: History) -> Target:
     rows = cut_lineage(h.quantity(causal=True))
     return Target("sale", rows, quantity_feature_names(h.cfg), "sale")
@@ -198,6 +206,39 @@ def model_returns_reduction(spark: SparkSession, tables_dir: str, cutoff: str =
     return fold_ops.returns_reduction(model.predict(test_rows), "prediction")
 
 
+def category_uplift_effect(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Surplus that the safety uplift adds on the hold-out period, and shortfall that it avoids, per category."""
+    h = history(spark, tables_dir)
+    model, _, test_rows = _holdout_model(h, stored_or_default(spark, tables_dir, "sale"), cutoff)
+    products = forecast_products(read_catalog(spark, tables_dir), h.cfg).withColumnRenamed("procut_code", "label")
+    categories = dictionary(h.dictionaries, "product_id").join(products, "label").select(
+        F.col("code").alias("product_id"), "category_description"
+    )
+    return fold_ops.uplift_effect(model.predict(test_rows).join(categories, "product_id"), "prediction", h.cfg)
+
+
+def forecast_ranges(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, share: float = 0.9) -> DataFrame:
+    """Each series' next quantity with the range that its errors since ``cutoff`` suggest.
+
+    The errors are those of a model trained before ``cutoff``; the prediction is that of the same parameters
+    fitted on all rows.  Both range ends are null for a series without deliveries since ``cutoff``.
+    """
+    h = history(spark, tables_dir)
+    params = stored_or_default(spark, tables_dir, "sale")
+    target = _causal_target(h)
+    recent = F.col("date") >= F.to_date(F.lit(cutoff))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fits = [pool.submit(fit_trees, rows, target.feature_cols, "sale", params) for rows in (target.table.where(~recent), target.table)]
+        past, present = [fit.result() for fit in fits]
+    errors = past.predict(target.table.where(recent)).withColumn("error", F.col("sale") - F.col("prediction"))
+    ranges = decode(error_ranges(errors, share), h.dictionaries)
+    quantity = F.col("prediction")
+    return _scored_series(h, present, target.feature_cols).join(ranges, ["delivery_point_id", "product_id"], "left").select(
+        "delivery_point_id", "product_id", quantity.alias("quantity"), (quantity + F.col("error_low")).alias("quantity_low"),
+        (quantity + F.col("error_high")).alias("quantity_high"), F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
+    )
+
+
 def monthly_backtest(spark: SparkSession, tables_dir: str, year: int = 2021, parallelism: int = 6) -> DataFrame:
     """For each month of ``year``: train on everything before it, measure the error in it."""
     h = history(spark, tables_dir)

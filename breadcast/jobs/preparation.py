@@ -115,3 +115,38 @@ SELECT delivery_point_id, product_id, date, deliveries, median_deliveries, event
 FROM d JOIN m USING (delivery_point_id, product_id)
 WHERE median_deliveries > 0 AND deliveries > 10 * median_deliveries
 """
+
+
+def credit_late_returns(spark: SparkSession, tables_dir: str, days: int = 1) -> DataFrame:
+    """Days to which returns dated up to ``days`` later are credited, with net sales before and after.
+
+    The whole prepared table with these corrections is written to ``prepared`` in a new job folder.
+    """
+    folder = job_folder(spark, "credited")
+    credited = stored(ops.credit_late_returns(loaded_events(spark, tables_dir), days), f"{folder}/days")
+    ops.with_net_sales(credited).select(*ops.PREPARED_COLUMNS).write.parquet(f"{folder}/prepared")
+    return ops.late_return_effect(credited)
+
+
+CREDIT_LATE_RETURNS_SQL = f"""
+WITH p AS ({PREPARED_SQL}),
+r AS ({DAILY_RETURNS_BASE_SQL}),
+late AS (
+  SELECT r.delivery_point_id, r.product_id, r.returns, r.date AS returned_on,
+         (SELECT max(p.date) FROM p WHERE p.delivery_point_id = r.delivery_point_id AND p.product_id = r.product_id
+                                      AND p.date < r.date) AS date
+  FROM r ANTI JOIN p USING (delivery_point_id, product_id, date)
+),
+c AS (
+  SELECT delivery_point_id, product_id, date, sum(returns) AS late_returns
+  FROM late WHERE date_diff('day', date, returned_on) <= 1 GROUP BY ALL
+),
+t AS (
+  SELECT p.delivery_point_id, p.product_id, p.date, p.deliveries, coalesce(r.returns, 0.0) AS same_day_returns,
+         c.late_returns, p.sale_without_increase AS sold_before, coalesce(r.returns, 0.0) + c.late_returns AS total
+  FROM c JOIN p USING (delivery_point_id, product_id, date) LEFT JOIN r USING (delivery_point_id, product_id, date)
+)
+SELECT delivery_point_id, product_id, date, deliveries, same_day_returns, late_returns, sold_before,
+       CASE WHEN total < 1 OR total >= deliveries THEN deliveries ELSE deliveries - total END AS sold_after
+FROM t
+"""

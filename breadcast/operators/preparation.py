@@ -91,6 +91,11 @@ def series_days(loaded: DataFrame, cfg: ForecastConfig = DEFAULT, frequent_only:
     if frequent_only:
         per_series = F.count(F.lit(1)).over(Window.partitionBy(*SERIES_KEY))
         days = days.withColumn("_days", per_series).where(F.col("_days") > cfg.min_series_days).drop("_days")
+    return with_net_sales(days, cfg)
+
+
+def with_net_sales(days: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Cleaned returns, net sales and their uplift for days with ``deliveries`` and ``raw_returns``."""
     returns_clean = clean_returns(F.col("raw_returns"), cfg)
     sold = net_sale(F.col("deliveries"), returns_clean)
     return days.select(
@@ -109,6 +114,41 @@ def prepare_series(loaded: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFram
     return series_days(loaded, cfg).select(*PREPARED_COLUMNS)
 
 
+def credit_late_returns(loaded: DataFrame, days: int = 1, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Delivery days of frequent series, with return totals dated up to ``days`` later credited to them.
+
+    A return total is late when its series has no delivery on its day; it goes to the latest delivery before.
+    Columns: those of ``day_totals`` that ``with_net_sales`` reads, with ``raw_returns`` corrected, and its parts
+    ``same_day_returns`` and ``late_returns`` (null where there are none).  A series has one row per day at most,
+    so the window over it is bounded, and the last grouping needs no further shuffle.
+    """
+    series, delivered = Window.partitionBy(*SERIES_KEY), F.col("delivery_rows") > 0
+    totals = day_totals(loaded).select(
+        "*",
+        F.count(F.when(delivered, 1)).over(series).alias("_days"),
+        F.last(F.when(delivered, F.col("date")), ignorenulls=True).over(series.orderBy("date")).alias("_delivered_on"),
+    )
+    counted = totals.where((F.col("_days") > cfg.min_series_days) & (delivered | (F.datediff("date", "_delivered_on") <= days)))
+    credited = counted.groupBy(*SERIES_KEY, F.col("_delivered_on").alias("date")).agg(
+        F.max(F.when(delivered, F.col("deliveries"))).alias("deliveries"),
+        F.max("category_description").alias("category_description"),
+        F.sum(F.when(delivered, F.col("raw_returns"))).alias("same_day_returns"),
+        F.sum(F.when(~delivered, F.col("raw_returns"))).alias("late_returns"),
+    )
+    both = F.col("same_day_returns") + F.col("late_returns")
+    return credited.withColumn("raw_returns", F.coalesce(both, "same_day_returns", "late_returns"))
+
+
+def late_return_effect(credited: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """The days of ``credit_late_returns`` that were credited something, with net sales before and after."""
+    own = F.coalesce("same_day_returns", F.lit(0.0))
+    sold = lambda returns: net_sale(F.col("deliveries"), clean_returns(returns, cfg))
+    return credited.where(F.col("late_returns").isNotNull()).select(
+        *DAY_KEY, "deliveries", own.alias("same_day_returns"), "late_returns",
+        sold(own).alias("sold_before"), sold(own + F.col("late_returns")).alias("sold_after"),
+    )
+
+
 def net_sales_case(raw_returns, deliveries):
     return (
         F.when(raw_returns.isNull(), "no_return")

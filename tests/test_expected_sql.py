@@ -15,6 +15,7 @@ JOBS = [
     (loading, "late_arrivals"),
     (loading, "points_with_several_accounts"),
     (loading, "watermark_late_rows"),
+    (loading, "repair_events"),
     (preparation, "daily_deliveries"),
     (preparation, "daily_returns"),
     (preparation, "unmatched_returns"),
@@ -23,6 +24,7 @@ JOBS = [
     (preparation, "net_sales_cases"),
     (preparation, "sort_series"),
     (preparation, "suspicious_quantities"),
+    (preparation, "credit_late_returns"),
     (features, "holiday_calendar"),
     (features, "calendar_features"),
     (features, "label_dictionaries"),
