@@ -2,17 +2,21 @@
 
 In each of ``TREES`` independent trees, documents branch ``DEPTH`` times by a minwise shingle, so two
 documents of similarity s stay together in one tree with probability s ** DEPTH; over all trees, more
-than 0.999 of the pairs at the threshold meet in some node.  Documents with the same shingles are one
-from the start.
-
-A node is compared exhaustively, on full sets, in blocks of at most ``BLOCK`` documents.  A large node
-of near copies has several blocks; which documents share one differs from tree to tree.  Documents that
-are then still apart from most of their node are compared with all of it.  Only links that hold a
-component together leave a task, so a large group of copies does not turn into all its pairs.
+than 0.999 of the pairs at the threshold meet in some node.  A node of more than ``BLOCK`` documents
+branches again, and again, as long as that parts it: boilerplate brings many documents together that
+are not alike.  There, each document follows two shingles at a time, so that alike ones hardly ever
+lose each other.  Documents with the same shingles are one from the start.
+
+A small node is compared exhaustively, on full sets.  What no shingle parts are mostly near copies; such
+a node is compared in blocks of at most ``BLOCK`` documents, and which documents share one differs from
+tree to tree.  Documents that are then still apart from most of their node are compared with all of it.
+Only links that hold a component together leave a task, so a large group of copies does not turn into
+all its pairs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -26,6 +30,8 @@ from breadcast.session import cut_lineage
 
 TREES, DEPTH = 10, 3
 BLOCK = 256
+#: A large node branches by the best two of this many shingles, if each leaves at most this share of its pairs together.
+CHOICES, STILL_TOGETHER = 10, 0.6
 
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TEXTS_AT_ONCE = 512
@@ -162,6 +168,50 @@ def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
     return asked.unionByName(others).select(F.xxhash64("node", "block", "part").alias("key"), "id").distinct()
 
 
+def _branch_again(crowded: DataFrame) -> DataFrame:
+    """``node, id`` below large nodes (``tree, node, n, id, minwise``): small ones, and large ones that nothing parts.
+
+    Every round leaves at most ``STILL_TOGETHER`` of a node's pairs in each of its two branchings, so it ends.
+    """
+    own = F.slice(F.concat("minwise", "minwise"), F.col("tree") * DEPTH + DEPTH + 1, CHOICES)
+    settled = []
+    while not crowded.isEmpty():
+        branches = crowded.select("*", F.posexplode(own).alias("choice", "token"))
+        sizes = branches.groupBy("node", "n", "choice", "token").agg(F.count(F.lit(1)).alias("m"))
+        together = F.sum(F.col("m").cast("double") * F.col("m")) / F.col("n") / F.col("n")
+        parting = sizes.groupBy("node", "n", "choice").agg(together.alias("together")).where(F.col("together") <= STILL_TOGETHER)
+        best = parting.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("together", "choice"))), 1, 2).alias("best"))
+        best = cut_lineage(best.where("size(best) = 2").select("node", F.explode("best.choice").alias("choice")))
+        settled.append(crowded.join(best, "node", "left_anti").select("node", "id"))
+        taken = branches.join(best, ["node", "choice"]).select("tree", F.xxhash64("node", "choice", "token").alias("node"), "id", "minwise")
+        below = cut_lineage(taken.join(taken.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "node"))
+        settled.append(below.where(F.col("n") <= BLOCK).select("node", "id"))
+        crowded = below.where(F.col("n") > BLOCK)
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _nodes(rows: DataFrame) -> DataFrame:
+    """``node, n, who``: nodes with several documents; ``who`` is equal for equal members."""
+    return rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+
+
+def candidate_blocks(firsts: DataFrame) -> DataFrame:
+    """``node, id, n_blocks, block``: documents (``doc_id, minwise``) that are to be compared with those of their block."""
+    path = lambda t: F.xxhash64(F.lit(t), *[F.col("minwise")[t * DEPTH + k] for k in range(DEPTH)])
+    rows = firsts.select(F.col("doc_id").alias("id"), "minwise", F.posexplode(F.array(*[path(t) for t in range(TREES)])).alias("tree", "node"))
+    nodes = cut_lineage(_nodes(rows))
+    large = nodes.where(F.col("n") > BLOCK).select("node", "n")
+    rows_below = rows.select("node", "id")
+    if not large.isEmpty():
+        below = cut_lineage(_branch_again(cut_lineage(rows.join(large, "node"))))
+        nodes = nodes.where(F.col("n") <= BLOCK).unionByName(_nodes(below))
+        rows_below = rows_below.join(large, "node", "left_anti").unionByName(below)
+    nodes = nodes.groupBy("n", "who").agg(F.min("node").alias("node"))  # trees often find the same few documents
+    n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("node", "id"), n_blocks).cast("int")
+    return cut_lineage(rows_below.join(nodes, "node").select("node", "id", n_blocks.alias("n_blocks"), block.alias("block")))
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -174,14 +224,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     distinct = summary.where("set_id is not null and doc_id is not null").groupBy("set_id", "n_shingles")
     firsts = cut_lineage(distinct.agg(F.min(F.struct("doc_id", "minwise")).alias("f")).select("f.doc_id", "f.minwise", "set_id", "n_shingles"))
 
-    path = lambda t: F.xxhash64(F.lit(t), *[F.col("minwise")[t * DEPTH + k] for k in range(DEPTH)])
-    rows = firsts.select(F.col("doc_id").alias("id"), F.explode(F.array(*[path(t) for t in range(TREES)])).alias("node"))
-    nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
-    nodes = nodes.groupBy("n", "who").agg(F.min("node").alias("node"))  # trees often find the same few documents
-    n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = rows.join(nodes, "node").select("node", "id", n_blocks.alias("n_blocks"), F.pmod(F.xxhash64("node", "id"), n_blocks).cast("int").alias("block"))
-    members = cut_lineage(members)
-
+    members = candidate_blocks(firsts)
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = cut_lineage(_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), n_words).dropDuplicates(["id"]))
     links = cut_lineage(_links(members.select(F.xxhash64("node", "block").alias("key"), "id"), sets, percent))
