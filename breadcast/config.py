@@ -31,16 +31,8 @@ class ForecastConfig:
     # Row counts of the rolling frames of the quantity and gap features.
     sales_window: int = 7
     gap_window: int = 20
-    # Expanding cross-validation folds.
-    folds: int = 4
     # Stored tuning parameters are reused for this many days.
     max_param_age_days: int = 7
-    # Tweedie variance power of the Tweedie objective.
-    tweedie_power: float = 1.5
-    seed: int = 42
-
-    def uplift_factor(self, category: str) -> float:
-        return dict(self.uplift).get(category, self.default_uplift)
 
 
 DEFAULT = ForecastConfig()

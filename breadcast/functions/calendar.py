@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 # Season boundaries on the offset (100 * month + day - 320) mod 1300, upper bounds
 # inclusive: spring from Mar 20, summer from Jun 21, autumn from Sep 23, winter from Dec 21.
 SEASON_BOUNDS = (("spring", 300), ("summer", 602), ("autumn", 900))
-SEASONS = ("autumn", "spring", "summer", "winter")
 
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 

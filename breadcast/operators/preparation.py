@@ -169,7 +169,7 @@ def net_sales_cases(days: DataFrame) -> DataFrame:
     )
     spark = days.sparkSession
     cases = spark.createDataFrame([(c,) for c in NET_SALES_CASES], "net_sales_case string")
-    return F.broadcast(cases).join(counts, "net_sales_case", "left").select(
+    return cases.join(counts, "net_sales_case", "left").select(
         "net_sales_case", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
     )
 

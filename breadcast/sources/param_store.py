@@ -105,7 +105,7 @@ def needs_search(state: DataFrame, now: dt.datetime, max_age_days: int = 7) -> D
     due = F.col("last_searched_at").isNull() | (
         now_col >= F.col("last_searched_at") + F.make_dt_interval(F.lit(max_age_days))
     )
-    return F.broadcast(targets).join(last, "target", "left").select("target", "last_searched_at", due.alias("search"))
+    return targets.join(last, "target", "left").select("target", "last_searched_at", due.alias("search"))
 
 
 class ParameterStore:
