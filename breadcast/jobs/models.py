@@ -19,6 +19,7 @@ from breadcast.operators.dictionaries import decode, dictionary
 from breadcast.operators.features import gap_feature_names, quantity_feature_names, scoring_frame
 from breadcast.operators.forecast import FORECAST_COLUMNS, error_ranges, forecast_documents, write_forecast_documents
 from breadcast.operators.forecast import production_plan as plan_production
+from breadcast.operators.importance import feature_importance as importance_of
 from breadcast.operators.loading import forecast_products
 from breadcast.operators.models import TreeParams, fit_trees, save_model
 from breadcast.operators.models import fit_squared_trees as fit_squared, fit_tweedie_trees as fit_tweedie
@@ -167,8 +168,8 @@ def _causal_target(h: History) -> Target:
     return Target("sale", rows, quantity_feature_names(h.cfg), "sale")
 
 
-def _holdout_model(h: History, params: TreeParams, cutoff: str):
-    target = _causal_target(h)
+def _holdout_model(h: History, params: TreeParams, cutoff: str, target: Target | None = None):
+    target = target or _causal_target(h)
     start = F.to_date(F.lit(cutoff))
     train_rows = target.table.where(F.col("date") < start)
     test_rows = target.table.where(F.col("date") >= start)
@@ -198,6 +199,24 @@ def series_forecast_accuracy(spark: SparkSession, tables_dir: str, cutoff: str =
     )
 
 
+def feature_importance(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """How much the error of each model from ``cutoff`` on grows when one of its inputs is shuffled.
+
+    Both models are trained on the rows before ``cutoff``, with the parameters stored last for them.
+    """
+    h = history(spark, tables_dir)
+    gap = Target("days_until_next_date", cut_lineage(h.gap(causal=True)), gap_feature_names(h.cfg), "days_until_next_date")
+
+    def measured(target: Target) -> DataFrame:
+        model, _, test_rows = _holdout_model(h, stored_or_default(spark, tables_dir, target.name), cutoff, target)
+        found = importance_of(model, test_rows, target.label)
+        return found.select(F.lit(target.name).alias("target"), "*")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        sale, days = pool.map(measured, [_causal_target(h), gap])
+    return sale.unionByName(days)
+
+
 def model_returns_reduction(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The returns reduction of the trained quantity model on the hold-out period."""
     h = history(spark, tables_dir)
