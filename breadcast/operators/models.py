@@ -1,40 +1,38 @@
-"""Boosted regression trees for next quantity and next gap, on Spark ML.
+"""Boosted regression trees for next quantity and next gap.
 
-Both losses share one booster.  Each round fits a Spark ``RandomForestRegressor``
-to the working response -g/h with weight h, where g and h are the first two
-derivatives of the loss at the current prediction, so that leaf values are
-Newton steps:
+Both losses share one booster.  Each round fits trees to the derivatives g and h of the
+loss at the current prediction, so that leaf values are Newton steps -g/h:
 
-* ``regression`` (squared loss): the response is the residual, every weight is 1.
+* ``regression`` (squared loss): the step is the residual, h is 1.
 * ``tweedie`` (variance power 1.5, log link): the trees add up to the logarithm
   of the prediction.
 
-A round grows up to ``TREES_PER_ROUND`` trees side by side.  Spark trains the trees of
-a forest together, one job per level whatever their number, and finds the split
-points of the features once per fit, so a model of 1,000 trees takes 50 short
-series of jobs instead of 1,000.  Trees of one round differ by their bootstrap
+A round grows up to ``TREES_PER_ROUND`` trees side by side, with one pass over the
+binned rows per level whatever their number (see ``boosting``), so a model of 1,000 trees
+takes 50 short series of passes instead of 1,000.  Trees of one round differ by their bootstrap
 sample of rows and by the ``colsample_bytree`` share of features tried at each
 split.  ``k`` trees of a round are averaged and move the prediction by
 ``1 - (1 - learning_rate)**k`` of the way, as far as ``k`` steps one after the
 other towards the same response would.
 
-``num_leaves`` has no Spark counterpart; it caps the depth at
-``ceil(log2(num_leaves))``, the shallowest depth that can hold that many leaves.
-Training data stays distributed; only trees and scores reach the driver.
+``num_leaves`` caps the depth at ``ceil(log2(num_leaves))``, the shallowest depth
+that can hold that many leaves.  Training data stays distributed; only sums per tree node,
+trees and scores reach the driver.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breadcast.session import cut_lineage
+from breadcast.operators.boosting import TREES_BETWEEN_TOTALS, Forest, binned_blocks, grow_forest, split_points, to_bins, with_totals
 
 # Smallest number of rows in a tree leaf.
 MIN_LEAF_ROWS = 20
@@ -88,105 +86,91 @@ class TreeParams:
         )
 
 
-def assemble(df: DataFrame, feature_cols: list[str], out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=list(feature_cols), outputCol=out, handleInvalid="keep").transform(df)
-
-
 @dataclass
 class BoostedTrees:
     """A fitted booster: predicts into ``prediction`` from the named feature columns.
 
     The trees add up to the prediction, or with ``log_link`` to its logarithm, starting at ``base``.
+    ``points`` are the values that part each feature into the bins the trees know.
     """
 
     feature_cols: list[str]
     params: TreeParams
-    gbt: GBTRegressionModel
+    points: list[np.ndarray]
+    trees: Forest
     base: float = 0.0
     log_link: bool = False
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        data = assemble(df, self.feature_cols, "_features")
-        scored = self.gbt.setFeaturesCol("_features").setPredictionCol(out).transform(data).select(*df.columns, out)
-        return scored.withColumn(out, self._linked(F.lit(self.base) + F.col(out)))
+        return self._scored(df, {out: len(self.trees.value)})
 
     def predict_stages(self, df: DataFrame, tree_counts: list[int]) -> DataFrame:
         """Adds ``prediction_<n>`` for each of ``tree_counts``: the prediction of the first n trees alone.
 
         The counts share their trees' scores, so all of them cost no more than the largest.
         """
-        data, total, start = assemble(df, self.feature_cols, "_features"), F.lit(self.base), 0
-        trees, weights, stages = self.gbt.trees, self.gbt.treeWeights, []
-        for n in sorted(set(tree_counts)):
-            part = ensemble(trees[start:n], weights[start:n])
-            data = part.setFeaturesCol("_features").setPredictionCol(f"_trees_to_{n}").transform(data)
-            total, start = total + F.col(f"_trees_to_{n}"), n
-            stages.append(self._linked(total).alias(f"prediction_{n}"))
-        return data.select(*df.columns, *stages)
+        return self._scored(df, {f"prediction_{n}": n for n in sorted(set(tree_counts))})
 
-    def _linked(self, total: Column) -> Column:
-        return F.exp(total) if self.log_link else total
+    def _scored(self, df: DataFrame, stages: dict[str, int]) -> DataFrame:
+        points, trees, base = self.points, self.trees, self.base
 
+        def score(rows: pd.DataFrame) -> pd.DataFrame:
+            bins = to_bins([rows[c].to_numpy(float) for c in rows], points)
+            total, start, found = np.full(len(rows), base), 0, {}
+            for name, n in stages.items():
+                total, start = total + trees.total(bins, start, n), n
+                found[name] = total
+            return pd.DataFrame(found)
 
-def ensemble(trees: list[DecisionTreeRegressionModel], weights: list[float]) -> GBTRegressionModel:
-    """One model that adds up the trees' predictions, each times its weight."""
-    sc = _active_session().sparkContext
-    jvm = sc._jvm.org.apache.spark.ml
-    java_trees = sc._gateway.new_array(jvm.regression.DecisionTreeRegressionModel, len(trees))
-    java_weights = sc._gateway.new_array(sc._jvm.double, len(trees))
-    for i, (tree, weight) in enumerate(zip(trees, weights)):
-        java_trees[i], java_weights[i] = tree._java_obj, float(weight)
-    return GBTRegressionModel(jvm.regression.GBTRegressionModel(jvm.util.Identifiable.randomUID("boosted"), java_trees, java_weights))
+        scores = F.pandas_udf(score, ", ".join(f"`{name}` double" for name in stages))
+        inputs = F.struct(*[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(self.feature_cols)])
+        scored = df.withColumn("_scores", scores(inputs))
+        return scored.select(*df.columns, *[self._linked(F.col("_scores")[name]).alias(name) for name in stages])
+
+    def _linked(self, total: Column) -> Column:
+        return F.exp(total) if self.log_link else total
 
 
 def _boost(
-    rows: DataFrame,
+    train: DataFrame,
+    feature_cols: list[str],
+    label: str,
     params: TreeParams,
-    base: float,
-    response: Column,
-    weight: Column,
+    start: Callable[[float], float],
+    response: Callable,
     seed: int,
-    checkpoint_every: int = 5,
-    before_round: Callable[[DataFrame], None] | None = None,
-) -> GBTRegressionModel:
-    """Boosts forests on ``rows`` (features, y); ``response`` and ``weight`` are expressions of y and the total ``f``."""
-    cur, old = cut_lineage(rows.withColumn("f", F.lit(float(base)))), None
-    trees, weights = [], []
-    wanted, per_round = int(params.n_estimators), params.trees_per_round
-    for number, start in enumerate(range(0, wanted, per_round), 1):
-        if before_round:
-            before_round(cur)
-        k = min(per_round, wanted - start)
-        forest = RandomForestRegressor(
-            featuresCol="features",
-            labelCol="z",
-            weightCol="h",
-            predictionCol="step",
-            numTrees=k,
-            maxDepth=params.depth,
-            minInstancesPerNode=MIN_LEAF_ROWS,
-            featureSubsetStrategy="all" if params.colsample_bytree >= 1 else str(params.colsample_bytree),
-            seed=seed + number,
-        ).fit(cur.select("features", response.alias("z"), weight.alias("h")))
-        if old is not None:  # the fit has read `cur`, so it no longer depends on the round before
-            old.unpersist()
-        moved = 1.0 - (1.0 - params.learning_rate) ** k
-        trees += forest.trees
-        weights += [moved / k] * k
-        stepped = forest.transform(cur).select("features", "y", (F.col("f") + F.lit(moved) * F.col("step")).alias("f"))
-        old, cur = cur, stepped.cache() if number % checkpoint_every else cut_lineage(stepped)
-    if before_round:
-        before_round(cur)
-    cur.unpersist()
-    return ensemble(trees, weights)
+    log_link: bool = False,
+    loss: Callable | None = None,
+    losses: list | None = None,
+) -> BoostedTrees:
+    """Boosts forests on ``train`` from ``start`` of the mean label; ``response`` is that of ``grow_forest``."""
+    n, mean = train.agg(F.count(F.lit(1)), F.avg(F.col(label).cast("double"))).first()
+    base, points = start(mean or 0.0), split_points(train, feature_cols, n, seed)
+    blocks, trees, fresh = binned_blocks(train, feature_cols, label, points, n, base), None, None
+    stale, wanted, per_round = None, int(params.n_estimators), params.trees_per_round
+    note = lambda: losses is not None and losses.append(with_totals(blocks, fresh).map(lambda b: loss(b[2], b[3]).sum()).sum() / n)
+    for number, first in enumerate(range(0, wanted, per_round), 1):
+        note()
+        k = min(per_round, wanted - first)
+        forest = grow_forest(
+            with_totals(blocks, fresh), k, params.depth, min(1.0, params.colsample_bytree), MIN_LEAF_ROWS, response, seed + number
+        )
+        if stale:  # the passes have read `blocks`, which no longer depend on the ones before
+            stale.unpersist()
+            stale = None
+        forest.value *= (1.0 - (1.0 - params.learning_rate) ** k) / k
+        trees, fresh = (old.joined(forest) if old else forest for old in (trees, fresh))
+        if len(fresh.value) >= TREES_BETWEEN_TOTALS:
+            stale, blocks, fresh = blocks, with_totals(blocks, fresh).persist(blocks.getStorageLevel()), None
+    note()
+    for kept in filter(None, (stale, blocks)):
+        kept.unpersist()
+    return BoostedTrees(list(feature_cols), params, points, trees, base, log_link)
 
 
 def fit_squared_trees(train: DataFrame, feature_cols: list[str], label: str, params: TreeParams, seed: int = 42) -> BoostedTrees:
     """Boosted trees with squared loss on every training row."""
-    rows = assemble(train, feature_cols).select("features", F.col(label).cast("double").alias("y"))
-    base = rows.agg(F.avg("y")).first()[0] or 0.0
-    trees = _boost(rows, params, base, F.col("y") - F.col("f"), F.lit(1.0), seed)
-    return BoostedTrees(list(feature_cols), params, trees, base)
+    return _boost(train, feature_cols, label, params, float, lambda y, f: (y - f,), seed)
 
 
 def fit_tweedie_trees(
@@ -200,23 +184,19 @@ def fit_tweedie_trees(
 ) -> BoostedTrees:
     """Newton boosting with the Tweedie deviance and a log link; negative labels are left out.
 
-    ``losses``, when given, receives the mean Tweedie deviance of the training rows
-    before each round and after the last.
+    ``losses``, when given, receives the mean Tweedie deviance of the training rows (up to a constant in the
+    label) before each round and after the last.
     """
-    rows = assemble(train.where(F.col(label) >= 0), feature_cols).select("features", F.col(label).cast("double").alias("y"))
-    mean = rows.agg(F.avg("y")).first()[0]
-    base = math.log(mean) if mean and mean > 0 else math.log(1e-6)
     a, b = 1.0 - power, 2.0 - power
-    up, down = F.exp(F.col("f") * b), F.col("y") * F.exp(F.col("f") * a)
-    note = None if losses is None else lambda cur: losses.append(_tweedie_deviance(cur, a, b))
-    trees = _boost(rows, params, base, (down - up) / (up * b - down * a), up * b - down * a, seed, before_round=note)
-    return BoostedTrees(list(feature_cols), params, trees, base, log_link=True)
 
+    def response(y, f):
+        up, down = np.exp(f * b), y * np.exp(f * a)
+        return down - up, up * b - down * a
 
-def _tweedie_deviance(df: DataFrame, a: float, b: float) -> float:
-    """Mean Tweedie loss (up to a constant in y) of the current log predictions ``f``."""
-    loss = F.exp(F.col("f") * b) / b - F.col("y") * F.exp(F.col("f") * a) / a
-    return float(df.agg(F.avg(loss)).first()[0])
+    return _boost(
+        train.where(F.col(label) >= 0), feature_cols, label, params, lambda mean: math.log(mean if mean > 0 else 1e-6), response, seed,
+        log_link=True, loss=lambda y, f: np.exp(f * b) / b - y * np.exp(f * a) / a, losses=losses,
+    )
 
 
 def fit_trees(train: DataFrame, feature_cols: list[str], label: str, params: TreeParams, seed: int = 42) -> BoostedTrees:
@@ -231,21 +211,19 @@ def mean_absolute_errors(scored: DataFrame, label: str, predictions: list[str])
 
 
 def save_model(model: BoostedTrees, path: str) -> None:
-    """Writes a fitted booster; its description comes last, so a folder that has one is complete."""
-    import json
-
-    meta = {"feature_cols": model.feature_cols, "params": model.params.as_row(), "base": model.base, "log_link": model.log_link}
-    model.gbt.write().overwrite().save(f"{path}/gbt")
+    """Writes a fitted booster as one JSON document."""
+    meta = {
+        "feature_cols": model.feature_cols, "params": model.params.as_row(), "base": model.base, "log_link": model.log_link,
+        "points": [p.tolist() for p in model.points], "trees": {name: a.tolist() for name, a in vars(model.trees).items()},
+    }
     described = _active_session().createDataFrame([(json.dumps(meta),)], "meta string")
     described.coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
 
 def load_model(path: str) -> BoostedTrees:
-    import json
-
     meta = json.loads(_active_session().read.text(f"{path}/meta").first()[0])
-    trees = GBTRegressionModel.load(f"{path}/gbt")
-    return BoostedTrees(meta["feature_cols"], TreeParams(**meta["params"]), trees, meta["base"], meta["log_link"])
+    points, trees = [np.array(p, float) for p in meta["points"]], Forest(**{name: np.array(a) for name, a in meta["trees"].items()})
+    return BoostedTrees(meta["feature_cols"], TreeParams(**meta["params"]), points, trees, meta["base"], meta["log_link"])
 
 
 def _active_session():
