@@ -6,6 +6,9 @@ in blocks of numpy arrays.  A pass adds up, per tree, node, feature and bin, how
 are and what response they ask for; these sums, whose size does not depend on the number of
 rows, are all that leaves a task, and the best split of every node follows from them.  Of two
 sibling nodes only the smaller one is summed up, the other one is the rest of their parent.
+
+Several fits, each on rows of its own, may share the passes: a pass is one Spark job however many
+fits take part.  Their blocks then stand in one RDD, whose partitions belong to one fit each.
 """
 
 from __future__ import annotations
@@ -21,11 +24,11 @@ from pyspark.sql import functions as F
 BINS = 32
 # Rows from which the split points are read, and rows of one block and of one partition of blocks.
 SAMPLED_ROWS = 20_000
-BLOCK_ROWS = 1 << 17
-PARTITION_ROWS = 400_000
+BLOCK_ROWS = 1 << 15
+PARTITION_ROWS = 1_000_000
 LEAST_PARTITION_ROWS = 8_192
 # Trees that each pass applies again before the rows' totals are stored anew.
-TREES_BETWEEN_TOTALS = 100
+TREES_BETWEEN_TOTALS = 20
 # How often a bootstrap sample holds one row: 2**16 equally likely outcomes.
 _COPIES = np.searchsorted(np.cumsum(np.exp(-1.0) / np.cumprod([1.0, *range(1, 9)])), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
@@ -87,8 +90,8 @@ def to_bins(columns: list[np.ndarray], points: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(p, c).astype(np.uint8) for c, p in zip(columns, points)])
 
 
-def binned_blocks(rows: DataFrame, features: list[str], label: str, points: list[np.ndarray], n: int, base: float) -> RDD:
-    """The rows as blocks ``(key, bins, label, total)``, dealt evenly over the cores and kept in memory or on disk."""
+def binned_blocks(rows: DataFrame, features: list[str], label: str, points: list[np.ndarray], n: int, base: float, fits: int = 1) -> RDD:
+    """The rows as blocks ``(key, bins, label, total)``, dealt evenly over the cores that ``fits`` at a time leave to each."""
 
     def pack(batches):
         import pyarrow as pa
@@ -113,44 +116,53 @@ def binned_blocks(rows: DataFrame, features: list[str], label: str, points: list
             bins = np.concatenate([np.frombuffer(r["bins"], np.uint8).reshape(len(features), -1) for r in taken], axis=1)
             yield (part, len(found)), bins, y, np.full(len(y), base)
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = -(-rows.sparkSession.sparkContext.defaultParallelism // fits)
     partitions = min(cores * -(-n // (cores * PARTITION_ROWS)), -(-n // LEAST_PARTITION_ROWS))
     doubles = rows.select(*[F.col(c).cast("double") for c in (*features, label)])
     packed = doubles.mapInArrow(pack, "part int, number int, bins binary, y binary").repartition(max(1, partitions))
     return packed.rdd.mapPartitionsWithIndex(merge).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def with_totals(blocks: RDD, added: Forest | None) -> RDD:
-    """Blocks whose totals include the trees in ``added``."""
-    return blocks.map(lambda b: (*b[:3], b[3] + added.total(b[1]))) if added else blocks
+def with_totals(blocks: RDD, owners: list[int], added: list[Forest] | None) -> RDD:
+    """Blocks whose totals include the trees in ``added``, one forest per fit; ``owners`` names each partition's fit."""
+    if not added:
+        return blocks
+    return blocks.mapPartitionsWithIndex(lambda part, found: ((*b[:3], b[3] + added[owners[part]].total(b[1])) for b in found))
 
 
 def _node_sums(block, forest: Forest, level: int, slots: np.ndarray, response: Callable, seed: int) -> np.ndarray:
     """Sums of one block: trees x slots x (rows, response[, weight]) x features x bins.
 
     ``slots`` gives the place of each node's sums, or -1 for nodes that are not summed up.  Two features share
-    a count over pairs of bins, from which the sums of either follow.
+    a count over pairs of bins, from which the sums of either follow.  Rows and response share one too: as whole
+    numbers, the response in steps below a millionth of its largest value, they have room side by side in a double.
     """
     key, bins, y, total = block
     trees, features = len(slots), len(bins)
-    asked = response(y, total)
+    asked, *weights = response(y, total)
     copies = _COPIES[np.random.default_rng([seed, *key]).integers(0, 1 << 16, (trees, len(y)), np.uint16)]
-    pairs = [bins[i].astype(np.uint16) * BINS + bins[min(i + 1, features - 1)] for i in range(0, features, 2)]
+    small = np.uint16 if slots.shape[1] * BINS**2 <= 1 << 17 else np.int64
+    pairs = [bins[i].astype(small) * small(BINS) + bins[min(i + 1, features - 1)] for i in range(0, features, 2)]
     n_slots = max(1, slots.shape[1] // 2)
-    sums = np.zeros((trees, n_slots, 1 + len(asked), features, BINS))
+    most, largest = max(1, int(copies.sum(1, dtype=np.int64).max())), np.abs(asked).max(initial=0.0) or 1.0
+    steps = 2.0 ** np.floor(np.log2(2.0**51 / most**2))
+    one_row = 2 * most * steps
+    stats = [np.rint(asked * (steps / largest)) + one_row, *weights]
+    both = np.empty((len(stats), len(pairs), n_slots, BINS, BINS))
+    sums = np.empty((trees, n_slots, len(stats), 2 * len(pairs), BINS))
     for tree in range(trees):
-        slot = slots[tree][forest.places(bins, tree, level)]
+        slot = slots[tree].astype(np.int16)[forest.places(bins, tree, level)]
         rows = np.flatnonzero((slot >= 0) & (copies[tree] > 0))
-        times, start = copies[tree][rows].astype(float), slot[rows] * BINS**2
-        stats = [times, *[times * a[rows] for a in asked]]
+        times, start = copies[tree][rows], slot[rows].astype(small) * small(BINS**2)
+        values = [times * a[rows] for a in stats]
         for i, pair in enumerate(pairs):
-            cells = start + pair[rows]
-            for s, stat in enumerate(stats):
-                both = np.bincount(cells, stat, n_slots * BINS**2).reshape(n_slots, BINS, BINS)
-                sums[tree, :, s, 2 * i] = both.sum(2)
-                if 2 * i + 1 < features:
-                    sums[tree, :, s, 2 * i + 1] = both.sum(1)
-    return sums
+            cells = pair.take(rows) + start
+            for s, value in enumerate(values):
+                both[s, i] = np.bincount(cells, value, n_slots * BINS**2).reshape(n_slots, BINS, BINS)
+        sums[tree, :, :, ::2], sums[tree, :, :, 1::2] = (both.sum(axis).transpose(2, 0, 1, 3) for axis in (4, 3))
+    sums = sums[:, :, :, :features]
+    counts = np.rint(sums[:, :, :1] / one_row)
+    return np.concatenate([counts, (sums[:, :, :1] - counts * one_row) * (largest / steps), sums[:, :, 1:]], 2)
 
 
 def _best_splits(sums: np.ndarray, tried: int, least_rows: int, rng: np.random.Generator):
@@ -177,33 +189,69 @@ def _best_splits(sums: np.ndarray, tried: int, least_rows: int, rng: np.random.G
     return feature, split, np.where(found[..., None], left[at], every[..., 0, 0]), np.where(found[..., None], right[at], 0.0)
 
 
-def grow_forest(blocks: RDD, trees: int, depth: int, share: float, least_rows: int, response: Callable, seed: int) -> Forest:
-    """Trees fitted side by side to ``response(label, total)``, each on a bootstrap sample of the rows.
+class _Growing:
+    """The trees of one fit while they grow, level by level, from the sums of its rows."""
 
-    ``response`` returns the first derivative of the loss, downhill, and unless it is 1 everywhere the second one.
-    Each split tries a random ``share`` of the features.
-    """
-    rng = np.random.default_rng(seed)
-    forest = Forest(np.zeros((trees, (1 << depth) - 1), np.int16), np.full((trees, (1 << depth) - 1), BINS, np.int16), np.zeros((trees, 1 << depth)))
-    slots, sums, small_left = np.zeros((trees, 1), np.int64), None, None
-    for level in range(depth):
-        measure = lambda b, level=level, slots=slots: _node_sums(b, forest, level, slots, response, seed)
-        # Sums of many nodes are first added up among the tasks, so that few of them reach the driver at once.
-        measured = blocks.map(measure).treeReduce(np.add, 2 if blocks.getNumPartitions() << level > 256 else 1)
+    def __init__(self, trees: int, depth: int, share: float, least_rows: int, seed: int):
+        self.share, self.least_rows, self.rng = share, least_rows, np.random.default_rng(seed)
+        nodes = (trees, (1 << depth) - 1)
+        self.forest = Forest(np.zeros(nodes, np.int16), np.full(nodes, BINS, np.int16), np.zeros((trees, 1 << depth)))
+        self.slots, self.sums, self.small_left = np.zeros((trees, 1), np.int64), None, None
+
+    def split(self, level: int, measured: np.ndarray) -> None:
+        """Splits the nodes of ``level`` by the sums that ``slots`` asked for."""
+        trees = len(self.slots)
         if level:
-            rest, here = sums - measured, small_left[..., None, None, None]
-            sums = np.stack([np.where(here, measured, rest), np.where(here, rest, measured)], 2).reshape(trees, 1 << level, *sums.shape[2:])
+            rest, here = self.sums - measured, self.small_left[..., None, None, None]
+            pair = np.stack([np.where(here, measured, rest), np.where(here, rest, measured)], 2)
+            self.sums = pair.reshape(trees, 1 << level, *measured.shape[2:])
         else:
-            sums = measured
-        tried = max(1, int(np.ceil(share * sums.shape[3])))
-        feature, split, left, right = _best_splits(sums, tried, least_rows, rng)
+            self.sums = measured
+        tried = max(1, int(np.ceil(self.share * self.sums.shape[3])))
+        feature, split, left, right = _best_splits(self.sums, tried, self.least_rows, self.rng)
         nodes = slice((1 << level) - 1, (2 << level) - 1)
-        forest.feature[:, nodes], forest.split[:, nodes] = feature, split
+        self.forest.feature[:, nodes], self.forest.split[:, nodes] = feature, split
         # A node without a split passes all its rows to the left.
-        small_left = (left[..., 0] <= right[..., 0]) & (split < BINS)
+        self.small_left = (left[..., 0] <= right[..., 0]) & (split < BINS)
         parent = np.where(split < BINS, np.arange(1 << level), -1)
-        slots = np.stack([np.where(small_left, parent, -1), np.where(small_left, -1, parent)], 2).reshape(trees, -1)
-    ends = np.stack([left, right], 2).reshape(trees, 1 << depth, -1)
-    weight = ends[..., -1 if ends.shape[-1] == 3 else 0]
-    forest.value = np.divide(ends[..., 1], weight, out=np.zeros_like(weight), where=weight > 0)
-    return forest
+        self.slots = np.stack([np.where(self.small_left, parent, -1), np.where(self.small_left, -1, parent)], 2).reshape(trees, -1)
+        ends = np.stack([left, right], 2).reshape(trees, 2 << level, -1)
+        weight = ends[..., -1 if ends.shape[-1] == 3 else 0]
+        if self.forest.value.shape[1] == 2 << level:
+            self.forest.value = np.divide(ends[..., 1], weight, out=np.zeros_like(weight), where=weight > 0)
+
+
+def _added(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    return sums | {fit: sums[fit] + found if fit in sums else found for fit, found in more.items()}
+
+
+def grow_forests(
+    blocks: RDD, owners: list[int], trees: int, depth: int, share: float, least_rows: int, response: Callable, seed: int
+) -> list[Forest]:
+    """Per fit, trees fitted side by side to ``response(label, total)``, each on a bootstrap sample of the fit's rows.
+
+    ``owners`` names the fit, from 0, that each partition of ``blocks`` belongs to.  ``response`` returns the first
+    derivative of the loss, downhill, and unless it is 1 everywhere the second one.  Each split tries a random
+    ``share`` of the features.
+    """
+    fits = [_Growing(trees, depth, share, least_rows, seed) for _ in range(max(owners) + 1)]
+    for level in range(depth):
+        asked = [(fit.forest, fit.slots) for fit in fits]
+
+        def measure(part, found, level=level, asked=asked):
+            sums = None
+            for block in found:
+                more = _node_sums(block, asked[owners[part]][0], level, asked[owners[part]][1], response, seed)
+                sums = more if sums is None else np.add(sums, more, out=sums)
+            return [] if sums is None else [{owners[part]: sums}]
+
+        # Sums of many nodes are first added up among the tasks, so that few of them reach the driver at once.
+        measured = blocks.mapPartitionsWithIndex(measure).treeReduce(_added, 2 if len(owners) << level > 256 else 1)
+        for number, fit in enumerate(fits):
+            fit.split(level, measured[number])
+    return [fit.forest for fit in fits]
+
+
+def grow_forest(blocks: RDD, trees: int, depth: int, share: float, least_rows: int, response: Callable, seed: int) -> Forest:
+    """The forest of a single fit, see ``grow_forests``."""
+    return grow_forests(blocks, [0] * blocks.getNumPartitions(), trees, depth, share, least_rows, response, seed)[0]

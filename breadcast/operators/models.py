@@ -11,7 +11,7 @@ A round grows up to ``TREES_PER_ROUND`` trees side by side, with one pass over t
 binned rows per level whatever their number (see ``boosting``), so a model of 1,000 trees
 takes 50 short series of passes instead of 1,000.  Trees of one round differ by their bootstrap
 sample of rows and by the ``colsample_bytree`` share of features tried at each
-split.  ``k`` trees of a round are averaged and move the prediction by
+split.  Models with equal parameters on different rows may be fitted together, and then share the passes.  ``k`` trees of a round are averaged and move the prediction by
 ``1 - (1 - learning_rate)**k`` of the way, as far as ``k`` steps one after the
 other towards the same response would.
 
@@ -25,14 +25,16 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breadcast.operators.boosting import TREES_BETWEEN_TOTALS, Forest, binned_blocks, grow_forest, split_points, to_bins, with_totals
+from breadcast.operators.boosting import TREES_BETWEEN_TOTALS, Forest, binned_blocks, grow_forests, split_points, to_bins, with_totals
 
 # Smallest number of rows in a tree leaf.
 MIN_LEAF_ROWS = 20
@@ -131,46 +133,77 @@ class BoostedTrees:
         return F.exp(total) if self.log_link else total
 
 
+@dataclass
+class _Loss:
+    """What a booster needs to know of its loss: where it starts for a mean label, and the derivatives it follows."""
+
+    start: Callable[[float], float]
+    response: Callable
+    log_link: bool = False
+    value: Callable | None = None
+
+
+def _tweedie(power: float) -> _Loss:
+    a, b = 1.0 - power, 2.0 - power
+
+    def response(y, f):
+        up, down = np.exp(f * b), y * np.exp(f * a)
+        return down - up, up * b - down * a
+
+    start = lambda mean: math.log(mean if mean > 0 else 1e-6)
+    return _Loss(start, response, True, lambda y, f: np.exp(f * b) / b - y * np.exp(f * a) / a)
+
+
+_SQUARED = _Loss(float, lambda y, f: (y - f,))
+
+
 def _boost(
-    train: DataFrame,
-    feature_cols: list[str],
-    label: str,
-    params: TreeParams,
-    start: Callable[[float], float],
-    response: Callable,
-    seed: int,
-    log_link: bool = False,
-    loss: Callable | None = None,
-    losses: list | None = None,
-) -> BoostedTrees:
-    """Boosts forests on ``train`` from ``start`` of the mean label; ``response`` is that of ``grow_forest``."""
-    n, mean = train.agg(F.count(F.lit(1)), F.avg(F.col(label).cast("double"))).first()
-    base, points = start(mean or 0.0), split_points(train, feature_cols, n, seed)
-    blocks, trees, fresh = binned_blocks(train, feature_cols, label, points, n, base), None, None
-    stale, wanted, per_round = None, int(params.n_estimators), params.trees_per_round
-    note = lambda: losses is not None and losses.append(with_totals(blocks, fresh).map(lambda b: loss(b[2], b[3]).sum()).sum() / n)
+    trains: list[DataFrame], feature_cols: list[str], label: str, params: TreeParams, loss: _Loss, seed: int, losses: list | None = None
+) -> list[BoostedTrees]:
+    """Boosts one model on each of ``trains``, all in the same passes; ``losses`` is for a single one."""
+
+    def binned(train: DataFrame):
+        n, mean = train.agg(F.count(F.lit(1)), F.avg(F.col(label).cast("double"))).first()
+        base, points = loss.start(mean or 0.0), split_points(train, feature_cols, n, seed)
+        return n, base, points, binned_blocks(train, feature_cols, label, points, n, base, len(trains))
+
+    with ThreadPoolExecutor(max_workers=min(8, len(trains))) as pool:
+        starts = list(pool.map(binned, trains))
+    first_blocks = [start[-1] for start in starts]
+    owners = [fit for fit, found in enumerate(first_blocks) for _ in range(found.getNumPartitions())]
+    blocks = first_blocks[0] if len(trains) == 1 else trains[0].sparkSession.sparkContext.union(first_blocks)
+    kept, stale, trees, fresh = first_blocks, [], None, None
+    wanted, per_round = int(params.n_estimators), params.trees_per_round
+    joined = lambda olds, news: [old.joined(new) for old, new in zip(olds, news)] if olds else news
+    note = lambda: losses is not None and losses.append(
+        with_totals(blocks, owners, fresh).map(lambda b: loss.value(b[2], b[3]).sum()).sum() / starts[0][0]
+    )
     for number, first in enumerate(range(0, wanted, per_round), 1):
         note()
         k = min(per_round, wanted - first)
-        forest = grow_forest(
-            with_totals(blocks, fresh), k, params.depth, min(1.0, params.colsample_bytree), MIN_LEAF_ROWS, response, seed + number
+        share = min(1.0, params.colsample_bytree)
+        forests = grow_forests(
+            with_totals(blocks, owners, fresh), owners, k, params.depth, share, MIN_LEAF_ROWS, loss.response, seed + number
         )
-        if stale:  # the passes have read `blocks`, which no longer depend on the ones before
-            stale.unpersist()
-            stale = None
-        forest.value *= (1.0 - (1.0 - params.learning_rate) ** k) / k
-        trees, fresh = (old.joined(forest) if old else forest for old in (trees, fresh))
-        if len(fresh.value) >= TREES_BETWEEN_TOTALS:
-            stale, blocks, fresh = blocks, with_totals(blocks, fresh).persist(blocks.getStorageLevel()), None
+        while stale:  # the passes have read `blocks`, which no longer depend on the ones before
+            stale.pop().unpersist()
+        for forest in forests:
+            forest.value *= (1.0 - (1.0 - params.learning_rate) ** k) / k
+        trees, fresh = joined(trees, forests), joined(fresh, forests)
+        if len(fresh[0].value) >= TREES_BETWEEN_TOTALS:
+            blocks = with_totals(blocks, owners, fresh).persist(StorageLevel.MEMORY_AND_DISK)
+            stale, kept, fresh = kept, [blocks], None
     note()
-    for kept in filter(None, (stale, blocks)):
-        kept.unpersist()
-    return BoostedTrees(list(feature_cols), params, points, trees, base, log_link)
+    for held in (*stale, *kept):
+        held.unpersist()
+    return [
+        BoostedTrees(list(feature_cols), params, points, forest, base, loss.log_link) for (_, base, points, _), forest in zip(starts, trees)
+    ]
 
 
 def fit_squared_trees(train: DataFrame, feature_cols: list[str], label: str, params: TreeParams, seed: int = 42) -> BoostedTrees:
     """Boosted trees with squared loss on every training row."""
-    return _boost(train, feature_cols, label, params, float, lambda y, f: (y - f,), seed)
+    return _boost([train], feature_cols, label, params, _SQUARED, seed)[0]
 
 
 def fit_tweedie_trees(
@@ -187,22 +220,20 @@ def fit_tweedie_trees(
     ``losses``, when given, receives the mean Tweedie deviance of the training rows (up to a constant in the
     label) before each round and after the last.
     """
-    a, b = 1.0 - power, 2.0 - power
+    return _boost([train.where(F.col(label) >= 0)], feature_cols, label, params, _tweedie(power), seed, losses)[0]
 
-    def response(y, f):
-        up, down = np.exp(f * b), y * np.exp(f * a)
-        return down - up, up * b - down * a
 
-    return _boost(
-        train.where(F.col(label) >= 0), feature_cols, label, params, lambda mean: math.log(mean if mean > 0 else 1e-6), response, seed,
-        log_link=True, loss=lambda y, f: np.exp(f * b) / b - y * np.exp(f * a) / a, losses=losses,
-    )
+def fit_trees(train: DataFrame, feature_cols: list[str], label: str, params: TreeParams, seed: int = 42) -> BoostedTrees:
+    return fit_trees_together([train], feature_cols, label, params, seed)[0]
 
 
-def fit_trees(train: DataFrame, feature_cols: list[str], label: str, params: TreeParams, seed: int = 42) -> BoostedTrees:
+def fit_trees_together(
+    trains: list[DataFrame], feature_cols: list[str], label: str, params: TreeParams, seed: int = 42
+) -> list[BoostedTrees]:
+    """One model per table of ``trains``, each as ``fit_trees`` fits it, in as many Spark jobs as the largest alone would take."""
     if params.objective == "tweedie":
-        return fit_tweedie_trees(train, feature_cols, label, params, seed=seed)
-    return fit_squared_trees(train, feature_cols, label, params, seed=seed)
+        return _boost([train.where(F.col(label) >= 0) for train in trains], feature_cols, label, params, _tweedie(1.5), seed)
+    return _boost(trains, feature_cols, label, params, _SQUARED, seed)
 
 
 def mean_absolute_errors(scored: DataFrame, label: str, predictions: list[str]) -> list[float]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from breadcast.operators import boosting, models
 from breadcast.operators.boosting import BINS, Forest, grow_forest
-from breadcast.operators.models import TreeParams, fit_trees
+from breadcast.operators.models import TreeParams, fit_trees, fit_trees_together
 
 
 def steps(spark):
@@ -30,6 +30,17 @@ def test_a_round_takes_one_job_per_level(spark):
     assert more - fewer == 10 * 3
 
 
+def test_models_fitted_together_take_the_jobs_of_one_and_equal_those_fitted_alone(spark):
+    rows = steps(spark).cache()
+    parts = [rows.where("a < 6"), rows.where("b > 0"), rows]
+    params = lambda trees: TreeParams(max_depth=3, n_estimators=trees, learning_rate=0.3, colsample_bytree=0.5)
+    fewer, more = (jobs_of(spark, lambda: fit_trees_together(parts, ["a", "b"], "y", params(n))) for n in (200, 400))
+    assert more - fewer == 10 * 3
+    for part, model in zip(parts, fit_trees_together(parts, ["a", "b"], "y", params(50))):
+        alone = fit_trees(part, ["a", "b"], "y", params(50))
+        assert np.array_equal(model.trees.split, alone.trees.split) and np.allclose(model.trees.value, alone.trees.value)
+
+
 def test_trees_find_the_steps_and_missing_values_go_right(spark):
     rows = steps(spark)
     model = fit_trees(rows, ["a", "b"], "y", TreeParams(max_depth=2, n_estimators=60, learning_rate=0.5))
