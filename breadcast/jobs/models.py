@@ -246,9 +246,7 @@ def forecast_ranges(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF,
     params = stored_or_default(spark, tables_dir, "sale")
     target = _causal_target(h)
     recent = F.col("date") >= F.to_date(F.lit(cutoff))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        fits = [pool.submit(fit_trees, rows, target.feature_cols, "sale", params) for rows in (target.table.where(~recent), target.table)]
-        past, present = [fit.result() for fit in fits]
+    past, present = fit_trees_together([target.table.where(~recent), target.table], target.feature_cols, "sale", params)
     errors = past.predict(target.table.where(recent)).withColumn("error", F.col("sale") - F.col("prediction"))
     ranges = decode(error_ranges(errors, share), h.dictionaries)
     quantity = F.col("prediction")
