@@ -11,7 +11,7 @@ segment is added to the automaton.
 Anchors that occur more than once are looked up in a bitset of at most ``MOST_BITS`` bits, which is
 broadcast.  A false hit there only shuffles a segment for nothing.  Anchors that occur more than
 ``CROWDED`` times would make a shard outgrow its task: their windows are reduced to a hash each, and all
-but the first of equal ones are marked by an aggregation, which combines them before the shuffle.
+but the first of equal ones are marked, first among texts that are read together, then by an aggregation.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breadcast.llm.bitsets import MOST_BITS, bitset, has
 from breadcast.llm.words import grams, word_hashes
 from breadcast.session import cut_lineage
 
 ANCHOR_WORDS = 6
-MOST_BITS = 1 << 27
 CROWDED = 5_000
 _TEXTS_AT_ONCE = 500
 
@@ -112,19 +112,24 @@ def _batches(batches):
             yield part.column(0), [t or "" for t in part.column(1).to_pylist()]
 
 
-def _bitset(anchors: DataFrame, bits: int) -> np.ndarray:
-    """Bit ``anchor mod bits`` of each row, gathered from the cluster in at most ``bits / 64`` words."""
-    place = F.pmod("anchor", F.lit(bits))
-    bit = F.expr(f"shiftleft(1L, cast(pmod(anchor, {bits}) % 64 as int))")
-    words = anchors.groupBy((place / 64).cast("long").alias("word")).agg(F.bit_or(bit).alias("value")).toArrow()
-    found = np.zeros(bits // 64, np.int64)
-    found[words.column("word").to_numpy()] = words.column("value").to_numpy()
-    return found.view(np.uint8)
+def _told_apart(words: np.ndarray, doc_id: np.ndarray, start: np.ndarray, window: int) -> pa.RecordBatch:
+    """``words, doc_id, start, end``: the first of each equal windows, and without ``words`` the stretches of all others.
 
-
-def _has(bitset: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    place = anchors % np.uint64(len(bitset) * 8)
-    return (bitset[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    Those others repeat the first one wherever else it stands, so copies that are read together are one from here on.
+    """
+    order = np.lexsort((start, doc_id, words))
+    words, doc_id, start = words[order], doc_id[order], start[order]
+    new = np.append(True, words[1:] != words[:-1])[: len(words)]
+    leader = np.maximum.accumulate(np.where(new, np.arange(len(words)), 0))
+    again = np.flatnonzero((doc_id != doc_id[leader]) | (start != start[leader]))
+    again = again[np.lexsort((start[again], doc_id[again]))]
+    same_run = (doc_id[again][1:] == doc_id[again][:-1]) & (np.diff(start[again]) <= 1)
+    opens, closes = np.append(True, ~same_run)[: len(again)], np.append(~same_run, True)[: len(again)]
+    starts, ends = np.append(start[new], start[again][opens]), np.append(start[new], start[again][closes]) + window
+    owners, known = np.append(doc_id[new], doc_id[again][opens]), np.arange(len(starts)) >= new.sum()
+    hashes = pa.array(np.append(words[new], np.zeros(known.sum(), np.int64)), mask=known)
+    columns = [hashes, *(pa.array(c.astype(np.int64)) for c in (owners, starts, ends))]
+    return pa.RecordBatch.from_arrays(columns, ["words", "doc_id", "start", "end"])
 
 
 def _earlier(rows, window: int):
@@ -163,15 +168,15 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     counted = texts.mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     counted = cut_lineage(counted)
     bits = min(MOST_BITS, 1 << max(10, (16 * counted.count()).bit_length()))
-    repeated = docs.sparkSession.sparkContext.broadcast(_bitset(counted, bits))
-    crowded = docs.sparkSession.sparkContext.broadcast(_bitset(counted.where(F.col("n") > CROWDED), min(bits, 1 << 20)))
+    repeated = docs.sparkSession.sparkContext.broadcast(bitset(counted, "anchor", bits))
+    crowded = docs.sparkSession.sparkContext.broadcast(bitset(counted.where(F.col("n") > CROWDED), "anchor", min(bits, 1 << 20)))
 
     def segments(batches):
         for ids, part in _batches(batches):
             anchor, owner, at, n, hashes, first = _anchors(part, window)
-            hit = _has(repeated.value, anchor)
+            hit = has(repeated.value, anchor)
             anchor, owner, at, n = anchor[hit], owner[hit], at[hit], n[hit]
-            alone = ~_has(crowded.value, anchor)
+            alone = ~has(crowded.value, anchor)
             anchor, owner, at, n = anchor[alone], owner[alone], at[alone], n[alone]
             short = hashes.astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
@@ -187,13 +192,10 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     def single_windows(batches):
         for ids, part in _batches(batches):
             anchor, owner, at, n, hashes, first = _anchors(part, window)
-            hit = _has(repeated.value, anchor) & _has(crowded.value, anchor)
+            hit = has(repeated.value, anchor) & has(crowded.value, anchor)
             owner, at, n = np.repeat(owner[hit], n[hit]), at[hit], n[hit]
             at = np.repeat(at - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams(hashes, window)[at].view(np.int64)), ids.take(pa.array(owner)), pa.array((at - first[owner]).astype(np.int64))],
-                ["words", "doc_id", "start"],
-            )
+            yield _told_apart(grams(hashes, window)[at].view(np.int64), ids.to_numpy()[owner], at - first[owner], window)
 
     def mark(batches):
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -212,13 +214,15 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     if counted.where(F.col("n") > CROWDED).isEmpty():
         return found
-    windows = cut_lineage(texts.mapInArrow(single_windows, "words long, doc_id long, start long"))
+    told_apart = cut_lineage(texts.mapInArrow(single_windows, "words long, doc_id long, start long, end long"))
+    known = told_apart.where("words is null").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    windows = told_apart.where("words is not null")
     first = windows.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
     first = first.groupBy("doc_id").agg(F.collect_set("start").alias("first"))
     starts = windows.groupBy("doc_id").agg(F.collect_set("start").alias("starts")).join(first, "doc_id", "left")
     later = F.array_except("starts", F.coalesce("first", F.array().cast("array<long>")))
     span = lambda start: F.struct(start.alias("start"), (start + window).alias("end"))
-    both = found.unionByName(starts.select("doc_id", F.transform(later, span).alias("spans")))
+    both = found.unionByName(known).unionByName(starts.select("doc_id", F.transform(later, span).alias("spans")))
     return both.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 

@@ -240,3 +240,11 @@ def test_toxicity_finds_words_of_toxic_samples(spark):
     docs = documents(spark, [text(901, 1), text(902, 0), *ODD_TEXTS])
     scores = [row["score"] for row in toxicity.score(docs, model).orderBy("doc_id").collect()]
     assert scores[0] > 0.5 and max(scores[1:]) < 0.3
+
+
+def test_copies_that_are_read_together_leave_one_window_each():
+    words, doc_id, start = np.array([7, 8, 9, 7, 8, 9, 7]), np.array([5, 5, 5, 3, 3, 3, 3]), np.array([0, 1, 2, 0, 1, 2, 0])
+    rows = repeated_passages._told_apart(words, doc_id, start, 20).to_pylist()
+    assert [tuple(r.values()) for r in rows] == [(7, 3, 0, 20), (8, 3, 1, 21), (9, 3, 2, 22), (None, 5, 0, 22)]
+    nothing = np.array([], np.int64)
+    assert repeated_passages._told_apart(nothing, nothing, nothing, 20).num_rows == 0
