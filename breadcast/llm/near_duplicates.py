@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breadcast.llm.bitsets import MOST_BITS, bitset, has
 from breadcast.llm.components import connected_components
 from breadcast.llm.words import grams, mix, word_hashes
 from breadcast.session import cut_lineage
@@ -94,11 +95,22 @@ def summaries(docs: DataFrame, n_words: int) -> DataFrame:
     )
 
 
-def _sets(docs: DataFrame, n_words: int) -> DataFrame:
-    """``id, items``: each document's sorted shingles as bytes."""
+def _sets(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
+    """``id, items``: the sorted shingles, as bytes, of each document in ``wanted`` (``id``), and of a few others.
+
+    Documents are told apart where they are read, so the texts of those that have nothing to be compared with stay there.
+    """
+    bits = min(MOST_BITS, 1 << max(10, (16 * wanted.count()).bit_length()))
+    sought = docs.sparkSession.sparkContext.broadcast(bitset(wanted, "id", bits))
+
+    def chosen(batches):
+        for batch in batches:
+            batch = batch.filter(batch.column(0).is_valid())
+            # Both kinds of remainder agree, as the number of bits is a power of two.
+            yield batch.filter(pa.array(has(sought.value, batch.column(0).to_numpy().view(np.uint64))))
 
     def collect(batches):
-        for ids, texts in _parts(batches):
+        for ids, texts in _parts(chosen(batches)):
             items, starts = shingle_sets(texts, n_words)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([items[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())], ["id", "items"]
@@ -225,8 +237,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     firsts = cut_lineage(distinct.agg(F.min(F.struct("doc_id", "minwise")).alias("f")).select("f.doc_id", "f.minwise", "set_id", "n_shingles"))
 
     members = candidate_blocks(firsts)
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = cut_lineage(_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), n_words).dropDuplicates(["id"]))
+    sets = cut_lineage(_sets(docs, members.select("id").distinct(), n_words).dropDuplicates(["id"]))
     links = cut_lineage(_links(members.select(F.xxhash64("node", "block").alias("key"), "id"), sets, percent))
     found = connected_components(links)
     more = cut_lineage(_links(_apart(members, found), sets, percent))

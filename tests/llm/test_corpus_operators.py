@@ -248,3 +248,9 @@ def test_copies_that_are_read_together_leave_one_window_each():
     assert [tuple(r.values()) for r in rows] == [(7, 3, 0, 20), (8, 3, 1, 21), (9, 3, 2, 22), (None, 5, 0, 22)]
     nothing = np.array([], np.int64)
     assert repeated_passages._told_apart(nothing, nothing, nothing, 20).num_rows == 0
+
+
+def test_only_documents_with_something_to_compare_leave_their_place(spark):
+    texts = [words(k, 8) for k in range(40)]
+    sets = near_duplicates._sets(documents(spark, texts), spark.createDataFrame([(3,), (17,)], "id long"), 3)
+    assert sorted(row["id"] for row in sets.collect()) == [3, 17]
