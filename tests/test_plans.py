@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from breadcast.jobs import features, forecast, inputs, loading, reports
+from breadcast.operators.features import latest_rows
+from breadcast.operators.forecast import write_forecast_documents
 
 JOBS = [
     (inputs, "prepared_days"),
@@ -48,3 +51,22 @@ def test_incomplete_rows_are_dropped_at_the_scan(spark, data_root):
 def test_returns_match_deliveries_without_a_join(spark, data_root):
     plan = inputs.prepared_days(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"\bJoin ", plan)) <= 2  # only the catalog, at most once for each source
+
+
+def test_daily_totals_are_hashed_not_sorted(spark, data_root):
+    assert "SortAggregate(key=[delivery_point_id" not in _plan(inputs.prepared_days(spark, str(data_root / "sf0.001")))
+
+
+def test_scoring_features_read_only_the_latest_rows_of_a_series(spark, data_root):
+    h = features.history(spark, str(data_root / "sf0.001"))
+    rows = latest_rows(h.common(), h.cfg).groupBy("delivery_point_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("scoring"), 1)).alias("scoring")
+    )
+    assert rows.agg(F.max("n"), F.min("scoring"), F.max("scoring")).first()[:] == (31, 1, 1)
+
+
+def test_documents_are_written_by_several_tasks(spark, tmp_path):
+    documents = spark.range(40).select(F.col("id").cast("string").alias("delivery_point_id"), F.lit("{}").alias("document")).coalesce(1)
+    write_forecast_documents(documents, str(tmp_path / "documents"))
+    files = [f.name for f in (tmp_path / "documents").glob("*/part-*")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
