@@ -25,7 +25,7 @@ from breadcast.operators import folds as fold_ops
 from breadcast.operators import forecast as ops
 from breadcast.operators.forecast import assemble_forecast
 from breadcast.operators.features import scoring_frame
-from breadcast.session import job_folder, stored
+from breadcast.session import cut_lineage, job_folder, stored
 
 def standin(h: History) -> DataFrame:
     scored = scoring_frame(h.common(), h.dictionaries, h.cfg)
@@ -52,7 +52,7 @@ def forecast_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expanding_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity feature rows assigned to four expanding folds by row position."""
-    folded = fold_ops.expanding_folds(history(spark, tables_dir).quantity())
+    folded = fold_ops.expanding_folds(cut_lineage(history(spark, tables_dir).quantity().select(*fold_ops.ROW_ORDER)))
     return folded.select(*SERIES_KEY, "date", "position", "test_fold")
 
 
@@ -64,10 +64,13 @@ def expanding_date_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standin_fold_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-in MAE on each expanding fold, for both targets."""
     h = history(spark, tables_dir)
-    sale = fold_ops.fold_errors(fold_ops.expanding_folds(h.quantity()), "sale", "mean_sales_7day")
-    gap = fold_ops.fold_errors(
-        fold_ops.expanding_folds(h.gap()), "days_until_next_date", "mean_num_days_20day"
-    )
+
+    def errors(features: DataFrame, label: str, prediction: str) -> DataFrame:
+        rows = cut_lineage(features.select(*fold_ops.ROW_ORDER, label, prediction))
+        return fold_ops.fold_errors(fold_ops.expanding_folds(rows), label, prediction)
+
+    sale = errors(h.quantity(), "sale", "mean_sales_7day")
+    gap = errors(h.gap(), "days_until_next_date", "mean_num_days_20day")
     return sale.select(F.lit("sale").alias("target"), "fold", "test_rows", "mae").unionByName(
         gap.select(F.lit("days_until_next_date").alias("target"), "fold", "test_rows", "mae")
     )

@@ -150,3 +150,16 @@ def test_forecast_documents(spark):
                "estimated delivery date if the store is closed on holidays": "2019-01-03",
                "estimated quantity": None},
     }
+
+
+def test_expanding_folds_read_their_rows_once_to_order_and_once_to_number_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    rows = spark.range(50).select(*[F.col("id").alias(c) for c in ("delivery_point_id", "product_id", "date")])
+    assert expanding_folds(rows.where(counted("date"))).where("test_fold = 3").count() == 10
+    assert read.value <= 100
