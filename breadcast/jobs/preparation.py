@@ -14,6 +14,10 @@ from breadcast.jobs.inputs import (
 )
 from breadcast.operators import preparation as ops
 from breadcast.session import job_folder, stored
+from breadcast.sources.tables import read_events
+
+# Event rows for each task that credits late returns.
+ROWS_PER_TASK = 250_000
 
 
 def daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +127,8 @@ def credit_late_returns(spark: SparkSession, tables_dir: str, days: int = 1) ->
     The whole prepared table with these corrections is written to ``prepared`` in a new job folder.
     """
     folder = job_folder(spark, "credited")
-    credited = stored(ops.credit_late_returns(loaded_events(spark, tables_dir), days), f"{folder}/days")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-read_events(spark, tables_dir).count() // ROWS_PER_TASK))
+    credited = stored(ops.credit_late_returns(loaded_events(spark, tables_dir), days, tasks=tasks), f"{folder}/days")
     ops.with_net_sales(credited).select(*ops.PREPARED_COLUMNS).write.parquet(f"{folder}/prepared")
     return ops.late_return_effect(credited)
 

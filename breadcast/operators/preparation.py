@@ -116,24 +116,27 @@ def prepare_series(loaded: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFram
     return series_days(loaded, cfg).select(*PREPARED_COLUMNS)
 
 
-def credit_late_returns(loaded: DataFrame, days: int = 1, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+def credit_late_returns(
+    loaded: DataFrame, days: int = 1, cfg: ForecastConfig = DEFAULT, tasks: int | None = None
+) -> DataFrame:
     """Delivery days of frequent series, with return totals dated up to ``days`` later credited to them.
 
     A return total is late when its series has no delivery on its day; it goes to the latest delivery before.
     Columns: those of ``day_totals`` that ``with_net_sales`` reads, with ``raw_returns`` corrected, and its parts
     ``same_day_returns`` and ``late_returns`` (null where there are none).  A series has one row per day at most,
-    so the window over it is bounded, and the last grouping needs no further shuffle.
+    so the window over it is bounded, and the last grouping needs no further shuffle.  ``tasks`` sets how many tasks share
+    the series: sort, window and grouping hold a task's rows at the same time, so large tables need many.
     """
     series, delivered = Window.partitionBy(*SERIES_KEY), F.col("delivery_rows") > 0
-    totals = day_totals(loaded).select(
+    by_day = day_totals(loaded)
+    totals = (by_day.repartition(tasks, *SERIES_KEY) if tasks else by_day).select(
         "*",
         F.count(F.when(delivered, 1)).over(series).alias("_days"),
         F.last(F.when(delivered, F.col("date")), ignorenulls=True).over(series.orderBy("date")).alias("_delivered_on"),
     )
     counted = totals.where((F.col("_days") > cfg.min_series_days) & (delivered | (F.datediff("date", "_delivered_on") <= days)))
-    credited = counted.groupBy(*SERIES_KEY, F.col("_delivered_on").alias("date")).agg(
+    credited = counted.groupBy(*SERIES_KEY, F.col("_delivered_on").alias("date"), "category_description").agg(
         F.max(F.when(delivered, F.col("deliveries"))).alias("deliveries"),
-        F.max("category_description").alias("category_description"),
         F.sum(F.when(delivered, F.col("raw_returns"))).alias("same_day_returns"),
         F.sum(F.when(~delivered, F.col("raw_returns"))).alias("late_returns"),
     )

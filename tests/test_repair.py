@@ -72,3 +72,14 @@ def test_plan_and_uplift_add_up(spark):
         "category_description string, sale_without_increase double, prediction double")
     assert rows_of(uplift_effect(scored, "prediction")) == [
         ("Dnevni hleb", 2, 1.03, 210.0, 3.0, 7.0, 0.0, 10.0), ("Rezani hlebovi", 1, 1.04, 50.0, 54.0, 0.0, 50.0, 0.0)]
+
+
+def test_late_returns_are_shared_by_as_many_tasks_as_asked_for(spark):
+    events = spark.range(700).select(
+        F.lit("delivery").alias("source"), (F.col("id") % 10).cast("string").alias("delivery_point_id"),
+        (F.col("id") % 2).cast("string").alias("product_id"),
+        F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("date"), F.lit(2.0).alias("quantity"),
+        F.lit("Dnevni hleb").alias("category_description"),
+    )
+    credited = credit_late_returns(events, tasks=11)
+    assert credited.rdd.getNumPartitions() == 11 and credited.count() == 700
