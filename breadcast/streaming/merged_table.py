@@ -51,8 +51,9 @@ class MergedTable:
             kept = spark.read.parquet(*stored).withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
             arriving = arriving.unionByName(kept.select(arriving.columns))
         folder = f"{self.path}/data/{batch_id:012d}-{uuid.uuid4().hex}"
-        merged = self.derive(merge_totals(arriving, ["bucket", *self.key]))
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        # Dealt by bucket before they are merged, the rows are where they are written: the table is shuffled once.
+        merged = self.derive(merge_totals(arriving.repartition("bucket"), ["bucket", *self.key]))
+        merged.write.partitionBy("bucket").parquet(folder)
         self._publish(spark, batch_id, folders | dict.fromkeys(touched, folder))
 
     def _publish(self, spark: SparkSession, batch_id: int, folders: dict[int, str]) -> None:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from breadcast.streaming import merged_table
 from breadcast.streaming.merged_table import MergedTable
 
 
@@ -39,6 +40,22 @@ def test_a_stop_before_the_manifest_loses_and_repeats_nothing(spark, tmp_path, m
     assert rows(table.current(spark)) == {1: 4, 2: 6}
 
 
+def test_a_merge_shuffles_the_table_once(spark, tmp_path, monkeypatch):
+    plans, merge = [], merged_table.merge_totals
+
+    def noted(totals, key):
+        merged = merge(totals, key)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    monkeypatch.setattr(merged_table, "merge_totals", noted)
+    table = MergedTable(str(tmp_path), ["k"], buckets=4)
+    table.write_batch(spark.createDataFrame([(k, 1) for k in range(40)], "k int, n long"), 0)
+    assert plans[0].count("Exchange hashpartitioning(bucket") == 1 and "hashpartitioning(bucket#" in plans[0]
+    assert ", k#" not in plans[0].split("Exchange hashpartitioning(")[1].split(")")[0]
+    assert len(list(tmp_path.glob("data/*/bucket=*/part-*"))) == 4
+
+
 def test_an_empty_table_has_no_rows_to_give(spark, tmp_path):
     with pytest.raises(ValueError):
         MergedTable(str(tmp_path), ["k"]).current(spark)
