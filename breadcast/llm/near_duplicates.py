@@ -95,13 +95,10 @@ def summaries(docs: DataFrame, n_words: int) -> DataFrame:
     )
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
-    """``id, items``: the sorted shingles, as bytes, of each document in ``wanted`` (``id``), and of a few others.
-
-    Documents are told apart where they are read, so the texts of those that have nothing to be compared with stay there.
-    """
+def _chosen(wanted: DataFrame):
+    """Keeps the rows of record batches whose first column is an ``id`` of ``wanted``, and a few others."""
     bits = min(MOST_BITS, 1 << max(10, (16 * wanted.count()).bit_length()))
-    sought = docs.sparkSession.sparkContext.broadcast(bitset(wanted, "id", bits))
+    sought = wanted.sparkSession.sparkContext.broadcast(bitset(wanted, "id", bits))
 
     def chosen(batches):
         for batch in batches:
@@ -109,6 +106,16 @@ def _sets(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
             # Both kinds of remainder agree, as the number of bits is a power of two.
             yield batch.filter(pa.array(has(sought.value, batch.column(0).to_numpy().view(np.uint64))))
 
+    return chosen
+
+
+def _sets(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
+    """``id, items``: the sorted shingles, as bytes, of each document in ``wanted`` (``id``), and of a few others.
+
+    Documents are told apart where they are read, so the texts of those that have nothing to be compared with stay there.
+    """
+    chosen = _chosen(wanted)
+
     def collect(batches):
         for ids, texts in _parts(chosen(batches)):
             items, starts = shingle_sets(texts, n_words)
@@ -210,12 +217,15 @@ def _nodes(rows: DataFrame) -> DataFrame:
 def candidate_blocks(firsts: DataFrame) -> DataFrame:
     """``node, id, n_blocks, block``: documents (``doc_id, minwise``) that are to be compared with those of their block."""
     path = lambda t: F.xxhash64(F.lit(t), *[F.col("minwise")[t * DEPTH + k] for k in range(DEPTH)])
-    rows = firsts.select(F.col("doc_id").alias("id"), "minwise", F.posexplode(F.array(*[path(t) for t in range(TREES)])).alias("tree", "node"))
+    own = firsts.select(F.col("doc_id").alias("id"), "minwise", F.xxhash64("doc_id", "minwise").alias("row"))
+    rows = own.select("id", "row", F.posexplode(F.array(*[path(t) for t in range(TREES)])).alias("tree", "node"))
     nodes = cut_lineage(_nodes(rows))
     large = nodes.where(F.col("n") > BLOCK).select("node", "n")
     rows_below = rows.select("node", "id")
     if not large.isEmpty():
-        below = cut_lineage(_branch_again(cut_lineage(rows.join(large, "node"))))
+        # The shingles are fetched for the rows of large nodes alone: with every row they would be most of the shuffle.
+        crowded = rows.join(large, "node").drop("id").join(own, "row").drop("row")
+        below = cut_lineage(_branch_again(cut_lineage(crowded)))
         nodes = nodes.where(F.col("n") <= BLOCK).unionByName(_nodes(below))
         rows_below = rows_below.join(large, "node", "left_anti").unionByName(below)
     nodes = nodes.groupBy("n", "who").agg(F.min("node").alias("node"))  # trees often find the same few documents
@@ -240,9 +250,12 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     sets = cut_lineage(_sets(docs, members.select("id").distinct(), n_words).dropDuplicates(["id"]))
     links = cut_lineage(_links(members.select(F.xxhash64("node", "block").alias("key"), "id"), sets, percent))
     found = connected_components(links)
-    more = cut_lineage(_links(_apart(members, found), sets, percent))
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+    apart = cut_lineage(_apart(members, found))
+    if not apart.isEmpty():
+        few = sets.mapInArrow(_chosen(apart.select("id").distinct()), sets.schema)
+        more = cut_lineage(_links(apart, few, percent))
+        if not more.isEmpty():
+            found = connected_components(links.unionByName(more))
 
     named = firsts.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "set_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

@@ -70,3 +70,24 @@ def test_work_grows_with_the_number_of_texts_that_share_boilerplate(spark):
         return blocks.agg(F.sum(F.col("count") * F.col("count"))).first()[0]
 
     assert pairs(16_000) < 6 * pairs(4_000)
+
+
+def test_shingles_are_sent_for_the_documents_of_large_nodes_only(spark, monkeypatch):
+    """Before a large node branches, rows are matched with nodes by their numbers alone."""
+    rng = random.Random(4)
+    shared = words(rng, 110)
+    texts = [" ".join([*shared, *words(rng, 10)]) for _ in range(600)] + [" ".join(words(rng, 120)) for _ in range(600)]
+    firsts = cut_lineage(nd.summaries(table(spark, texts), 3))
+    plans, branched = [], []
+
+    def noted(df):
+        if not branched:
+            plans.append(df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+        return cut_lineage(df)
+
+    branch_again = nd._branch_again
+    monkeypatch.setattr(nd, "cut_lineage", noted)
+    monkeypatch.setattr(nd, "_branch_again", lambda crowded: branched.append(1) or branch_again(crowded))
+    nd.candidate_blocks(firsts)
+    sent = [step for plan in plans for step in plan.split("\n\n") if ") Exchange" in step and "hashpartitioning(node" in step]
+    assert branched and sent and not [step for step in sent if "minwise" in step]
